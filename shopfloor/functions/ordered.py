@@ -28,22 +28,49 @@ def order_range(order_col: str, width: int) -> Column:
     return ((value - F.pmod(value, F.lit(int(width)))) / F.lit(int(width))).cast("long")
 
 
-def running_total(df: DataFrame, keys: Sequence[str], order_col: str, value: Column,
-                  out_col: str, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
-    """Add ``out_col``: the sum of ``value`` over rows with equal ``keys`` and
-    ``order_col`` at most this row's, including it.
+_COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
 
-    ``order_col`` must be an integer column, unique within each key and not
-    null, and the keys must not be null.
+
+def running_aggregate(df: DataFrame, keys: Sequence[str], order_col: str, value: Column,
+                      out_col: str, how: str = "sum", descending: bool = False,
+                      width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+    """Add ``out_col``: ``how`` ("sum", "min" or "max") of ``value`` over rows with
+    equal ``keys`` whose ``order_col`` comes at or before this row's, in ascending
+    order, or at or after it when ``descending``.
+
+    ``order_col`` must be an integer column without nulls, and the keys must not
+    be null. Rows tied on ``order_col`` within a key are taken in an arbitrary
+    order, so ties should carry values that do not change the result.
     """
     keys = list(keys)
+    combine = _COMBINE[how]
+    direction = (lambda c: F.col(c).desc()) if descending else (lambda c: F.col(c).asc())
     df = df.withColumns({"_range": order_range(order_col, width), "_value": value})
-    sums = df.groupBy(*keys, "_range").agg(F.sum("_value").alias("_range_sum"))
-    earlier = (W.partitionBy(*keys) if keys else W).orderBy("_range").rowsBetween(W.unboundedPreceding, -1)
-    offsets = sums.select(*keys, "_range", F.coalesce(F.sum("_range_sum").over(earlier), F.lit(0)).alias("_offset"))
-    within = W.partitionBy(*keys, "_range").orderBy(order_col).rowsBetween(W.unboundedPreceding, W.currentRow)
+    parts = df.groupBy(*keys, "_range").agg(combine("_value").alias("_range_part"))
+    earlier = (W.partitionBy(*keys) if keys else W).orderBy(direction("_range")).rowsBetween(
+        W.unboundedPreceding, -1)
+    offsets = parts.select(*keys, "_range", combine("_range_part").over(earlier).alias("_offset"))
+    within = W.partitionBy(*keys, "_range").orderBy(direction(order_col)).rowsBetween(
+        W.unboundedPreceding, W.currentRow)
+    local = combine("_value").over(within)
+    if how == "sum":
+        total = F.coalesce(F.col("_offset"), F.lit(0)) + local
+    else:
+        pick = F.least if how == "min" else F.greatest
+        total = pick(F.col("_offset"), local)
     return (
         df.join(offsets, [*keys, "_range"])
-        .withColumn(out_col, F.col("_offset") + F.sum("_value").over(within))
+        .withColumn(out_col, total)
         .drop("_range", "_value", "_offset")
     )
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order_col: str, value: Column,
+                  out_col: str, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over rows with equal ``keys`` and
+    ``order_col`` at most this row's, including it.
+
+    ``order_col`` must be an integer column, unique within each key and not
+    null, and the keys must not be null.
+    """
+    return running_aggregate(df, keys, order_col, value, out_col, "sum", False, width)

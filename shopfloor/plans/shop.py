@@ -135,3 +135,11 @@ def delivery_band_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_item_totals(spark: SparkSession, folder: str) -> DataFrame:
     return billing.ledger_item_totals(read_table(spark, folder, "ledger_history"))
+
+
+def stock_manager_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the whole change feed to the stock table and write the new stock to a new folder."""
+    from shopfloor.operators.stock_manager import stock_manager_apply as apply_feed
+
+    stock = apply_feed(*read_tables(spark, folder, "stock_items", "stock_changes"))
+    return write_table(stock, f"{new_work_dir(spark, 'stock_manager_apply')}/stock")
