@@ -295,31 +295,34 @@ def loyalty_report(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
     )
 
 
-def approx_visit_days(purchases: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    """Estimated distinct visit days per customer, from a HyperLogLog++ sketch.
+def approx_visit_days(purchases: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct visit days per customer, from a HyperLogLog sketch.
 
-    Each task builds one small sketch per customer and only sketches cross the
-    shuffle, so a customer with millions of rows costs one sketch. At
-    ``relative_sd`` 0.02 the sketch has 4,096 registers, which counts a few
-    thousand days almost exactly; repeated rows never raise the estimate.
+    Each task builds one compact binary sketch per customer (Apache DataSketches,
+    ``2**lg_config_k`` buckets) and only sketches cross the shuffle, so a
+    customer with millions of rows costs one sketch. Small counts are kept
+    almost exactly; repeated rows never raise the estimate.
     """
+    days = F.unix_date("order_date")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(days, lg_config_k))
     return (
         purchases.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.approx_count_distinct("order_date", relative_sd).alias("est_visit_days"))
+        .agg(F.coalesce(estimate, F.lit(0).cast("bigint")).alias("est_visit_days"))
     )
 
 
-def approx_customers_per_month(purchases: DataFrame, relative_sd: float = 0.004) -> DataFrame:
+def approx_customers_per_month(purchases: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Estimated distinct customers per calendar month (first day of the month).
 
-    There are few months, so each gets a large sketch (65,536 registers at the
-    default ``relative_sd``), keeping every month within a few tenths of a percent.
+    There are few months, so each gets a large sketch (65,536 buckets at the
+    default, a relative error near 0.4%).
     """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
     return (
         purchases.where(F.col("order_date").isNotNull())
         .groupBy(F.trunc("order_date", "month").alias("month"))
-        .agg(F.approx_count_distinct("customer_id", relative_sd).alias("est_customers"))
+        .agg(F.coalesce(estimate, F.lit(0).cast("bigint")).alias("est_customers"))
     )
 
 

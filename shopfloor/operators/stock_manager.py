@@ -26,12 +26,10 @@ minimum taken over depletes after p; both come from ``running_aggregate``.
 
 from __future__ import annotations
 
-import heapq
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.functions.folds import fold_structure
 from shopfloor.functions.ordered import DEFAULT_RANGE_WIDTH, running_aggregate
 from shopfloor.operators.inventory import ITEM_COLUMNS, changes_of
 from shopfloor.session import checkpoint_root
@@ -58,52 +56,6 @@ def _structural_events(items: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _fold_structure(batches):
-    """Replay adds, inserts and removes in order; yield the items alive at the end."""
-    items: dict[int, list] = {}
-    alive_ids: dict[int, int] = {}
-    names: dict[str, int] = {}
-    top: list[int] = []
-    created = 0
-
-    def highest():
-        while top and alive_ids.get(-top[0], 0) == 0:
-            heapq.heappop(top)
-        return -top[0] if top else 0
-
-    def create(item_id, name, born, quantity, cost):
-        nonlocal created
-        created += 1
-        items[created] = [created, item_id, name, born, quantity, cost]
-        alive_ids[item_id] = alive_ids.get(item_id, 0) + 1
-        heapq.heappush(top, -item_id)
-        if name is not None:
-            names[name] = names.get(name, 0) + 1
-
-    by_id: dict[int, list[int]] = {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            op = row.op
-            if op == "start" or (op == "add" and names.get(row.item_name, 0) == 0):
-                create(int(row.item_id), row.item_name, int(row.seq), row.quantity, row.per_item_cost)
-                by_id.setdefault(int(row.item_id), []).append(created)
-            elif op == "insert":
-                new_id = highest() + 1
-                create(new_id, row.item_name, int(row.seq), row.quantity, row.per_item_cost)
-                by_id.setdefault(new_id, []).append(created)
-            elif op == "remove":
-                for key in by_id.pop(int(row.item_id), []):
-                    item_id, name = items[key][1], items[key][2]
-                    alive_ids[item_id] -= 1
-                    if name is not None:
-                        names[name] -= 1
-                    del items[key]
-    if items:
-        out = pd.DataFrame(list(items.values()),
-                           columns=["_item", "item_id", "item_name", "born", "base_quantity", "per_item_cost"])
-        yield out.astype({"_item": "int64", "item_id": "int64", "born": "int64", "base_quantity": "int32"})
-
-
 def item_structure(items: DataFrame, changes: DataFrame) -> DataFrame:
     """Items alive after the feed's adds, inserts and removes, with a creation
     number ``_item``, the position they were created at and their starting quantity.
@@ -117,7 +69,7 @@ def item_structure(items: DataFrame, changes: DataFrame) -> DataFrame:
         .repartition(1)
         .sortWithinPartitions(F.col("seq"), F.col("op").asc_nulls_first(),
                               F.col("item_id").asc_nulls_first(), F.col("item_name").asc_nulls_first())
-        .mapInPandas(_fold_structure, STRUCTURE_SCHEMA)
+        .mapInPandas(fold_structure, STRUCTURE_SCHEMA)
         .checkpoint(eager=True)
     )
 

@@ -14,52 +14,17 @@ A micro-batch bounds how many rows one item brings at a time.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from shopfloor.operators.checkout import ACCEPTED, INSUFFICIENT_STOCK, INVALID_QUANTITY, ITEM_NOT_FOUND
+from shopfloor.functions.folds import serve_item
 
 OUTCOME_SCHEMA = "seq long, cart_id long, item_id long, quantity int, status string, stock_after int"
 STATE_SCHEMA = "remaining long"
 
 
-def _serve(key, batches, state):
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    first = rows["_known"].iloc[0]
-    known = first is not None and first == first and bool(first)
-    remaining = None
-    if known:
-        remaining = int(state.get[0]) if state.exists else int(rows["_opening"].iloc[0])
-    statuses, after = [], []
-    for qty in rows["quantity"].tolist():
-        if not known:
-            statuses.append(ITEM_NOT_FOUND)
-            after.append(None)
-        elif qty is None or qty != qty or qty <= 0:
-            statuses.append(INVALID_QUANTITY)
-            after.append(None)
-        elif qty <= remaining:
-            remaining -= int(qty)
-            statuses.append(ACCEPTED)
-            after.append(remaining)
-        else:
-            statuses.append(INSUFFICIENT_STOCK)
-            after.append(remaining)
-    if known:
-        state.update((remaining,))
-    yield pd.DataFrame({
-        "seq": rows["seq"].astype("int64"),
-        "cart_id": rows["cart_id"].astype("int64"),
-        "item_id": rows["item_id"].astype("Int64"),
-        "quantity": rows["quantity"].astype("Int32"),
-        "status": statuses,
-        "stock_after": pd.array(after, dtype="Int32"),
-    })
-
-
 def start_checkout_stream(requests: DataFrame, items: DataFrame, sink: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Start serving the request stream; outcomes are appended to Parquet at ``sink``."""
@@ -68,7 +33,7 @@ def start_checkout_stream(requests: DataFrame, items: DataFrame, sink: str, chec
         requests.select("seq", "cart_id", "item_id", "quantity")
         .join(stock, "item_id", "left")
         .groupBy("item_id")
-        .applyInPandasWithState(_serve, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(serve_item, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
     writer = (served.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
