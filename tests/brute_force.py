@@ -16,8 +16,9 @@ def apply_changes(items: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
                   total_quantity=_none(r.total_quantity), per_item_cost=_none(r.per_item_cost))
              for r in items.itertuples(index=False)]
     rows = changes.drop_duplicates()
-    rows = rows.assign(_op=rows["op"].fillna(""), _id=rows["item_id"].fillna(-(1 << 62)),
-                       _name=rows["item_name"].fillna(""))
+    rows = rows.assign(_op=rows["op"].map(lambda v: _none(v) or ""),
+                       _id=rows["item_id"].map(lambda v: -(1 << 62) if _none(v) is None else v),
+                       _name=rows["item_name"].map(lambda v: _none(v) or ""))
     rows = rows.sort_values(["seq", "_op", "_id", "_name"], kind="stable")
     for r in rows.itertuples(index=False):
         op, item_id, name, qty, cost = r.op, _none(r.item_id), _none(r.item_name), _none(r.quantity), _none(r.per_item_cost)
