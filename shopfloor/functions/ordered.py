@@ -41,27 +41,34 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order_col: str, value:
     ``order_col`` must be an integer column without nulls, and the keys must not
     be null. Rows tied on ``order_col`` within a key are taken in an arbitrary
     order, so ties should carry values that do not change the result.
+
+    The input is shuffled once, by (keys, range). Both the local running value
+    and each range's total come from windows over that one shuffle; the range
+    totals, one row per (key, range), are reduced to offsets and joined back.
     """
     keys = list(keys)
     combine = _COMBINE[how]
     direction = (lambda c: F.col(c).desc()) if descending else (lambda c: F.col(c).asc())
-    df = df.withColumns({"_range": order_range(order_col, width), "_value": value})
-    parts = df.groupBy(*keys, "_range").agg(combine("_value").alias("_range_part"))
+    per_range = W.partitionBy(*keys, "_range")
+    local = (
+        df.withColumns({"_range": order_range(order_col, width), "_value": value})
+        .withColumn("_local", combine("_value").over(
+            per_range.orderBy(direction(order_col)).rowsBetween(W.unboundedPreceding, W.currentRow)))
+        .withColumn("_range_part", combine("_value").over(per_range))
+    )
+    parts = local.groupBy(*keys, "_range").agg(F.first("_range_part").alias("_range_part"))
     earlier = (W.partitionBy(*keys) if keys else W).orderBy(direction("_range")).rowsBetween(
         W.unboundedPreceding, -1)
     offsets = parts.select(*keys, "_range", combine("_range_part").over(earlier).alias("_offset"))
-    within = W.partitionBy(*keys, "_range").orderBy(direction(order_col)).rowsBetween(
-        W.unboundedPreceding, W.currentRow)
-    local = combine("_value").over(within)
     if how == "sum":
-        total = F.coalesce(F.col("_offset"), F.lit(0)) + local
+        total = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")
     else:
         pick = F.least if how == "min" else F.greatest
-        total = pick(F.col("_offset"), local)
+        total = pick(F.col("_offset"), F.col("_local"))
     return (
-        df.join(offsets, [*keys, "_range"])
+        local.join(offsets, [*keys, "_range"])
         .withColumn(out_col, total)
-        .drop("_range", "_value", "_offset")
+        .drop("_range", "_value", "_local", "_range_part", "_offset")
     )
 
 
