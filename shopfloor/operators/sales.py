@@ -253,45 +253,63 @@ def member_conversion(purchases: DataFrame, menu: DataFrame, members: DataFrame)
     )
 
 
-def loyalty_report(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def loyalty_report(purchases: DataFrame, menu: DataFrame, members: DataFrame,
+                   bonus_products: Sequence[str] = BONUS_PRODUCTS, rate: int = POINTS_RATE,
+                   multiplier: int = BONUS_MULTIPLIER, days_after_join: int = WELCOME_DAYS,
+                   cutoff: str = PROMO_CUTOFF) -> DataFrame:
     """All per-customer loyalty answers in one table, one row per known customer.
 
-    Customers come from purchases and members; each answer is null where its
-    query has no row for the customer. The member-side answers share one
-    collapsed purchases table, so the big table is scanned twice: once
-    collapsed per day and product, once for the plain spend and visit counts.
+    Customers come from purchases and members; each answer equals its own
+    query's value and is null where that query has no row for the customer.
+    The big table is read once: purchases collapse to one row per (customer,
+    day, product) with a count, meet the menu and the join date, and one
+    aggregation with conditional aggregates produces every column.
     """
-    customers = (
-        purchases.select("customer_id").union(members.select("customer_id"))
-        .where(F.col("customer_id").isNotNull())
-        .distinct()
+    price = F.col("price").cast("bigint")
+    units = F.col("units")
+    date, joined = F.col("order_date"), F.col("join_date")
+    on_menu = F.col("_on_menu")
+    before = on_menu & (date < joined)
+    welcome = date.between(joined, F.date_add(joined, days_after_join))
+    points = _points(F.col("price"), F.col("product_name"), bonus_products, rate, multiplier) * units
+    promo = _points(F.col("price"), F.col("product_name"), bonus_products, rate, multiplier, welcome) * units
+    menu_side = menu.select("product_id", "product_name", "price", F.lit(True).alias("_on_menu"))
+    rows = (
+        daily_purchase_counts(purchases)
+        .join(join_dates(members), "customer_id", "left")
+        .join(menu_side, "product_id", "left")
+        .withColumn("_on_menu", F.coalesce(on_menu, F.lit(False)))
+    )
+    dated = date.isNotNull()
+    per_customer = rows.groupBy("customer_id").agg(
+        F.sum(F.when(on_menu, price * units)).alias("total_amount"),
+        F.count_distinct("order_date").alias("visit_days"),
+        F.min(F.when(on_menu & dated, F.struct("order_date", "product_id", "product_name"))).alias("_first"),
+        F.min(F.when(dated & F.col("product_id").isNotNull() & (date >= joined),
+                     F.struct("order_date", "product_id", "_on_menu", "product_name"))).alias("_member_first"),
+        F.max(F.when(before, F.struct("order_date", (-F.col("product_id")).alias("neg_product"),
+                                      "product_name"))).alias("_last"),
+        F.sum(F.when(before, units)).alias("items_before_joining"),
+        F.sum(F.when(before, price * units)).alias("amount_before_joining"),
+        F.sum(F.when(before, points)).alias("points"),
+        F.sum(F.when(on_menu & joined.isNotNull() & (date <= F.lit(cutoff).cast("date")), promo))
+        .alias("promo_points"),
+    )
+    listed = (
+        members.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.max(F.col("join_date").isNotNull()).alias("_member"))
     )
-    membership = join_dates(members).select("customer_id", F.lit(True).alias("is_member"))
-    parts = [
-        customer_spend(purchases, menu),
-        visit_days(purchases),
-        first_purchase(purchases, menu).select("customer_id", F.col("product_name").alias("first_product")),
-        first_purchase_as_member(purchases, menu, members).select(
-            "customer_id", F.col("product_name").alias("first_member_product")),
-        last_purchase_before_joining(purchases, menu, members).select(
-            "customer_id", F.col("product_name").alias("last_product_before_joining")),
-        spend_before_joining(purchases, menu, members).select(
-            "customer_id", F.col("total_items").alias("items_before_joining"),
-            F.col("total_amount_spent").alias("amount_before_joining")),
-        loyalty_points(purchases, menu, members).select(
-            "customer_id", F.col("total_points").alias("points")),
-        promo_points(purchases, menu, members).select(
-            "customer_id", F.col("total_points").alias("promo_points")),
-    ]
-    report = customers.join(membership, "customer_id", "left")
-    for part in parts:
-        report = report.join(part, "customer_id", "left")
-    return report.select(
+    member_first = F.col("_member_first")
+    return per_customer.join(listed, "customer_id", "full").select(
         "customer_id",
-        F.coalesce(F.col("is_member"), F.lit(False)).alias("is_member"),
-        "total_amount", "visit_days", "first_product", "first_member_product",
-        "last_product_before_joining", "items_before_joining", "amount_before_joining",
-        "points", "promo_points",
+        F.coalesce(F.col("_member"), F.lit(False)).alias("is_member"),
+        "total_amount",
+        "visit_days",
+        F.col("_first.product_name").alias("first_product"),
+        F.when(member_first["_on_menu"], member_first["product_name"]).alias("first_member_product"),
+        F.col("_last.product_name").alias("last_product_before_joining"),
+        "items_before_joining", "amount_before_joining", "points", "promo_points",
     )
 
 
