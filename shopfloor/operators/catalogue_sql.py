@@ -45,3 +45,12 @@ SELECT *, string_split(product_number, '_')[1] AS storeid,
             ELSE 'Extra Large' END AS product_size
 FROM products
 """
+
+SIZE_PIVOT_SQL = f"""
+SELECT product_category,
+       CAST(NULLIF(COUNT(*) FILTER (WHERE product_size = 'Small'), 0) AS BIGINT) AS "Small",
+       CAST(NULLIF(COUNT(*) FILTER (WHERE product_size = 'Medium'), 0) AS BIGINT) AS "Medium",
+       CAST(NULLIF(COUNT(*) FILTER (WHERE product_size = 'Large'), 0) AS BIGINT) AS "Large",
+       CAST(NULLIF(COUNT(*) FILTER (WHERE product_size = 'Extra Large'), 0) AS BIGINT) AS "Extra Large"
+FROM ({SIZE_BUCKETS_SQL}) GROUP BY product_category
+"""
