@@ -29,12 +29,20 @@ DELIVERY_TIERS: tuple[tuple[int, str, str], ...] = (
 )
 
 
-def bill_lines(ledger: DataFrame) -> DataFrame:
+def distinct_lines(ledger: DataFrame) -> DataFrame:
+    """The ledger with repeated (cart, item, quantity, unit price) lines kept once, at their first ``seq``."""
+    return ledger.groupBy("cart_id", "item_name", "quantity", "per_item_cost").agg(F.min("seq").alias("seq"))
+
+
+def bill_lines(ledger: DataFrame, distinct: bool = False) -> DataFrame:
     """One numbered line per ledger row: quantity times unit price.
 
     Lines are numbered within a cart by ``seq``, then item name, quantity and
-    unit price, nulls first. Rows with a null cart form one cart.
+    unit price, nulls first. Rows with a null cart form one cart. With
+    ``distinct`` a line repeated within a cart is billed once.
     """
+    if distinct:
+        ledger = distinct_lines(ledger)
     order = W.partitionBy("cart_id").orderBy(
         F.col("seq").asc_nulls_first(), F.col("item_name").asc_nulls_first(),
         F.col("quantity").asc_nulls_first(), F.col("per_item_cost").asc_nulls_first())
@@ -68,18 +76,25 @@ def delivery_charges(carts: DataFrame, tiers: Sequence[tuple[int, str, str]] = D
     )
 
 
-def items_totals(ledger: DataFrame) -> DataFrame:
-    """Sum of line totals per cart, null line totals skipped."""
+def items_totals(ledger: DataFrame, distinct: bool = False) -> DataFrame:
+    """Sum of line totals per cart, null line totals skipped.
+
+    With ``distinct`` repeated lines count once and equal line totals are
+    summed once, as a bill kept as a set of amounts would be.
+    """
     line_total = (F.col("quantity") * F.col("per_item_cost")).cast(MONEY_TOTAL)
+    if distinct:
+        return distinct_lines(ledger).groupBy("cart_id").agg(
+            F.sum_distinct(line_total).cast(MONEY_TOTAL).alias("_items_total"))
     return ledger.groupBy("cart_id").agg(F.sum(line_total).cast(MONEY_TOTAL).alias("_items_total"))
 
 
-def bill_totals(ledger: DataFrame, carts: DataFrame) -> DataFrame:
+def bill_totals(ledger: DataFrame, carts: DataFrame, distinct: bool = False) -> DataFrame:
     """Each cart's bill: items total (0.00 for an empty cart) plus delivery charge."""
     zero = F.lit(0).cast(MONEY_TOTAL)
     return (
         delivery_charges(carts)
-        .join(items_totals(ledger), "cart_id", "left")
+        .join(items_totals(ledger, distinct), "cart_id", "left")
         .select(
             "cart_id", "customer_name", "address",
             F.coalesce(F.col("_items_total"), zero).alias("items_total"),

@@ -111,7 +111,10 @@ def deplete_stock(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RAN
         "per_item_cost")
 
 
-def remove_items(items: DataFrame, changes: DataFrame) -> DataFrame:
-    """Drop items named by ``remove`` rows; unknown ids do nothing."""
-    gone = changes_of(changes, "remove", "item_id").select("item_id")
-    return _items(items.join(gone, "item_id", "left_anti"))
+def remove_items(items: DataFrame, changes: DataFrame, on: str = "item_id") -> DataFrame:
+    """Drop items named by ``remove`` rows, by id or (``on="item_name"``) by exact
+    name; unknown keys do nothing and repeats act once."""
+    if on not in ("item_id", "item_name"):
+        raise ValueError("on must be item_id or item_name")
+    gone = changes_of(changes, "remove", on).select(on)
+    return _items(items.join(gone, on, "left_anti"))

@@ -181,8 +181,16 @@ def spend_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFra
 
 def loyalty_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                    bonus_products: Sequence[str] = BONUS_PRODUCTS, rate: int = POINTS_RATE,
-                   multiplier: int = BONUS_MULTIPLIER) -> DataFrame:
-    """Points per member for menu purchases made before joining, bonus products multiplied."""
+                   multiplier: int = BONUS_MULTIPLIER, scope: str = "before_joining") -> DataFrame:
+    """Points per member for menu purchases made before joining, bonus products multiplied.
+
+    ``scope="all"`` counts every customer's menu purchases instead
+    (``loyalty_points_all``).
+    """
+    if scope == "all":
+        return loyalty_points_all(purchases, menu, bonus_products, rate, multiplier)
+    if scope != "before_joining":
+        raise ValueError("scope must be before_joining or all")
     pts = _points(F.col("price"), F.col("product_name"), bonus_products, rate, multiplier)
     return (
         _on_menu(_member_purchases(purchases, members), menu)

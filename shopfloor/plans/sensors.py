@@ -52,3 +52,17 @@ def sensor_log_report(spark: SparkSession, folder: str) -> DataFrame:
     report = write_table(ops.sensor_report(readings), f"{out}/report")
     report.agg(F.max("max_temp").alias("max_temp")).write.parquet(f"{out}/overall_max")
     return report
+
+
+def sensor_files_report(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """The whole sensor job over raw log files: number each file's lines, parse,
+    quarantine bad lines and report per sensor."""
+    from shopfloor.sources.text_logs import read_log_lines
+
+    out = out_dir or new_work_dir(spark, "sensor_files_report")
+    parsed = write_table(ops.parse_lines(read_log_lines(spark, path)), f"{out}/parsed")
+    parsed.where(F.col("temp").isNull()).select("source_file", "line_no", "line").write.parquet(f"{out}/quarantine")
+    readings = parsed.where(F.col("temp").isNotNull())
+    report = write_table(ops.sensor_report(readings), f"{out}/report")
+    report.agg(F.max("max_temp").alias("max_temp")).write.parquet(f"{out}/overall_max")
+    return report

@@ -64,3 +64,22 @@ def load_tables(spark: SparkSession, database: str, sources: Mapping[str, DataFr
 def read_database_tables(spark: SparkSession, database: str, tables: Sequence[str]) -> list[DataFrame]:
     """Read tables from ``database``, cast to their declared schemas."""
     return [schemas.conform(spark.table(f"`{database}`.`{t}`"), schemas.TABLES[t]) for t in tables]
+
+
+def load_table(df: DataFrame, schema, table: str, database: str | None = None, url: str | None = None,
+               properties: Mapping[str, str] | None = None) -> None:
+    """Cast raw columns to the declared ``schema`` and append them to a table,
+    creating it when absent: a catalog table ``database.table``, or a database
+    table over JDBC when ``url`` is given."""
+    typed = schemas.conform(df, schema)
+    if url is not None:
+        from shopfloor.sources.jdbc import write_jdbc_table
+
+        write_jdbc_table(typed, url, table, properties)
+        return
+    spark = df.sparkSession
+    if database is None:
+        raise ValueError("give a catalog database or a JDBC url")
+    ensure_database(spark, database)
+    ensure_table(spark, database, table, schema)
+    append_rows(typed, database, table, schema)

@@ -154,3 +154,19 @@ def test_approx_quantiles_within_rank_error(spark, sf_mid):
             hi = np.searchsorted(temps, value, "right")
             assert value in temps
             assert hi >= q * n - 0.01 * n - 1 and lo <= q * n + 0.01 * n + 1
+
+
+def test_log_files_are_numbered_per_file(spark, scratch):
+    from shopfloor.plans.sensors import sensor_files_report
+    from shopfloor.sources.text_logs import read_log_lines
+
+    for name, body in {"a.csv": LOG, "b.csv": ["# t", "h", "s9,2016-01-01,99.0", "s9,2016-01-02,1.5"]}.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(body) + "\n")
+    lines = read_log_lines(spark, scratch)
+    got = {(r.source_file.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
+    assert got[("a.csv", 1)] == "# Sensor export" and got[("a.csv", 15)] == "s6,2016-01-04,1e999"
+    assert got[("b.csv", 3)] == "s9,2016-01-01,99.0" and len(got) == len(LOG) + 4
+    report = {r.sensor_id: (r.max_temp, r.hot_readings)
+              for r in sensor_files_report(spark, scratch, f"{scratch}/out").collect()}
+    assert report["s9"] == (99.0, 1) and report["s1"] == (60.2, 2)

@@ -182,3 +182,35 @@ CASES = ["screen_requests", "checkout", "remaining_stock", "append_ledger", "ref
 @pytest.mark.parametrize("name", CASES)
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     assert_same(getattr(shop, name)(spark, odd), getattr(shop_sql, f"{name.upper()}_SQL"), odd)
+
+
+def test_distinct_bill_collapses_repeats_and_equal_totals(shop_tables):
+    items, requests, carts = shop_tables
+    outcomes = checkout.checkout(items, requests)
+    ledger = checkout.append_ledger(items.sparkSession.createDataFrame([], schemas.LEDGER), outcomes, items)
+    assert billing.bill_lines(ledger, distinct=True).where("cart_id = 1").count() == 3
+    totals = {r.cart_id: r.items_total for r in billing.bill_totals(ledger, carts, distinct=True).collect()}
+    assert totals[1] == D("941.00")
+
+
+def test_remove_by_name(spark):
+    items = spark.createDataFrame(ITEMS, schemas.STOCK_ITEMS)
+    changes = spark.createDataFrame([(1, "remove", None, "Cereals", None, None, None)], schemas.STOCK_CHANGES)
+    got = sorted(r.item_id for r in inventory.remove_items(items, changes, on="item_name").collect())
+    assert got == [1, 3]
+
+
+def test_typed_load_into_catalog_and_database(spark, sf_small):
+    import uuid
+
+    from shopfloor.sources.catalog import load_table
+    from shopfloor.sources.jdbc import read_jdbc_table
+    from shopfloor.sources.tables import read_table
+
+    ledger = read_table(spark, sf_small, "ledger_history")
+    raw = ledger.select(*[ledger[c].cast("string").alias(c) for c in ledger.columns])
+    load_table(raw, schemas.LEDGER, "ledger", database="typed_load_test")
+    assert spark.table("typed_load_test.ledger").schema == schemas.LEDGER
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    load_table(raw, schemas.LEDGER, "LEDGER", url=url)
+    assert read_jdbc_table(spark, url, "LEDGER", schema=schemas.LEDGER).count() == raw.count()
