@@ -8,11 +8,14 @@ every current item of that name, never below zero; ``remove`` deletes an id.
 Rows missing a field their op needs, ``view`` and unknown ops do nothing;
 exact replays count once.
 
-The work splits in two. *Which items exist* (adds, inserts, removes) is a
-global ordered fold: an insert's id depends on every earlier structural change.
-Only those rows enter the fold, which runs once over a single sorted stream
-with bounded state per item; this is the one serial step, and its input is the
-structural part of the feed, not the quantity changes.
+The work splits in two. *Which items exist* (adds, inserts, removes) looks
+like a global ordered fold, since an insert's id depends on every earlier
+structural change. ``item_structure`` resolves it in parallel: deaths are a
+join, add acceptance is a fold per name, and insert ids are a running count
+and a running maximum, iterated until they agree. It then verifies the one
+assumption behind the closed form (no remove deletes the highest live id)
+and otherwise replays the structural rows in one ordered pass, which is exact
+in every case.
 
 *What each item holds* is computed in parallel and exactly. Every quantity op
 is a function x -> max(x + c, d): restock is (a, -inf), deplete is (-b, 0), set
@@ -29,7 +32,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.folds import fold_structure
+from shopfloor.functions.folds import fold_name_presence, fold_structure
 from shopfloor.functions.ordered import DEFAULT_RANGE_WIDTH, running_aggregate
 from shopfloor.operators.inventory import ITEM_COLUMNS, changes_of
 from shopfloor.session import checkpoint_root
@@ -56,13 +59,9 @@ def _structural_events(items: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def item_structure(items: DataFrame, changes: DataFrame) -> DataFrame:
-    """Items alive after the feed's adds, inserts and removes, with a creation
-    number ``_item``, the position they were created at and their starting quantity.
-
-    The result is checkpointed: it is read several times and comes from the
-    one serial step, which should run once.
-    """
+def serial_item_structure(items: DataFrame, changes: DataFrame) -> DataFrame:
+    """Items alive after the feed's adds, inserts and removes, replayed in one
+    ordered pass over the structural rows (the exact fallback)."""
     checkpoint_root(items.sparkSession)
     return (
         _structural_events(items, changes)
@@ -70,10 +69,108 @@ def item_structure(items: DataFrame, changes: DataFrame) -> DataFrame:
         .sortWithinPartitions(F.col("seq"), F.col("op").asc_nulls_first(),
                               F.col("item_id").asc_nulls_first(), F.col("item_name").asc_nulls_first())
         .mapInPandas(fold_structure, STRUCTURE_SCHEMA)
+        .withColumn("_item", F.concat(F.lit("f"), F.col("_item").cast("string")))
         .checkpoint(eager=True)
     )
 
 
+def _first_removal(identities: DataFrame, removes: DataFrame) -> DataFrame:
+    """Add ``_death``: the first remove of the identity's id after it was created."""
+    deaths = (
+        identities.select("_item", "item_id", "born").join(removes, "item_id")
+        .where(F.col("_removed_at") > F.col("born"))
+        .groupBy("_item").agg(F.min("_removed_at").alias("_death"))
+    )
+    return identities.join(deaths, "_item", "left")
+
+
+def item_structure(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RANGE_WIDTH,
+                   max_rounds: int = 6) -> DataFrame:
+    """Items alive after the feed's adds, inserts and removes, with a key
+    ``_item``, the position they were created at and their starting quantity.
+
+    Three facts decide the structure. An item dies at the first ``remove`` of
+    its id after its creation. An ``add`` is accepted when no item of its name
+    is alive, which a fold per name decides from births and deaths. An
+    ``insert`` gets the highest live id plus one; as long as no remove deletes
+    the item holding the highest id, that is C + max(M0, max over accepted
+    adds j of (id_j - C_j)), C counting inserts so far, M0 the highest starting
+    id: a running count and a running maximum. Acceptance and insert ids
+    depend on each other only through removes of inserted ids, so they are
+    iterated until acceptance no longer changes. If that does not settle, or
+    a remove does delete the highest id, the structure is replayed by the
+    exact serial fold instead.
+    """
+    spark = items.sparkSession
+    checkpoint_root(spark)
+    removes = changes_of(changes, "remove", "item_id").select(
+        "item_id", F.col("seq").alias("_removed_at"))
+    starts = _first_removal(items.select(
+        F.concat(F.lit("s"), F.col("item_id").cast("string")).alias("_item"), "item_id", "item_name",
+        F.lit(BEFORE_FEED).alias("born"), F.col("total_quantity").alias("base_quantity"), "per_item_cost"),
+        removes)
+    adds = _first_removal(changes_of(changes, "add", "item_id", "item_name", "quantity").select(
+        F.concat(F.lit("a"), F.col("seq").cast("string")).alias("_item"), "item_id", "item_name",
+        F.col("seq").alias("born"), F.col("quantity").alias("base_quantity"), "per_item_cost"),
+        removes).checkpoint(eager=True)
+    inserts = changes_of(changes, "insert", "item_name", "quantity").select(
+        F.concat(F.lit("i"), F.col("seq").cast("string")).alias("_item"), "item_name",
+        F.col("seq").alias("born"), F.col("quantity").alias("base_quantity"), "per_item_cost")
+    highest_start = F.coalesce(items.select(F.max("item_id")).scalar(), F.lit(0).cast("long"))
+
+    # Inserts so far (``_c``, inclusive) at every add, insert and remove.
+    timeline = running_aggregate(
+        adds.select(F.col("born").alias("seq"), F.lit(0).cast("long").alias("_ins"), "_item")
+        .unionByName(inserts.select(F.col("born").alias("seq"), F.lit(1).cast("long").alias("_ins"), "_item"))
+        .unionByName(removes.select(F.col("_removed_at").alias("seq"), F.lit(0).cast("long").alias("_ins"),
+                                    F.concat(F.lit("r"), F.col("_removed_at").cast("string")).alias("_item"))),
+        [], "seq", F.col("_ins"), "_c", "sum", False, width,
+    ).checkpoint(eager=True)
+
+    accepted = spark.createDataFrame([], "seq long")
+    insert_ids = None
+    for _ in range(max_rounds):
+        gained = adds.join(accepted.select(F.col("seq").alias("born")), "born", "left_semi")
+        peaks = running_aggregate(
+            timeline.join(gained.select("_item", "item_id"), "_item", "left")
+            .withColumn("_v", F.col("item_id") - F.col("_c")).drop("item_id"),
+            [], "seq", F.col("_v"), "_p", "max", False, width)
+        top = F.col("_c") + F.greatest(highest_start, F.coalesce(F.col("_p"), highest_start))
+        moments = peaks.select("_item", "seq", top.alias("_top"), "_ins").checkpoint(eager=True)
+        insert_ids = moments.where(F.col("_ins") == 1).select("_item", F.col("_top").alias("item_id"))
+        placed = _first_removal(inserts.join(insert_ids, "_item"), removes)
+        births = starts.unionByName(placed.select(*starts.columns))
+        name_rows = (
+            births.where(F.col("item_name").isNotNull())
+            .select("item_name", F.col("born").alias("seq"), F.lit("birth").alias("_kind"), "_death")
+            .unionByName(adds.select("item_name", F.col("born").alias("seq"), F.lit("add").alias("_kind"),
+                                     "_death"))
+        )
+        decided = (
+            name_rows.repartition("item_name")
+            .sortWithinPartitions("item_name", "seq", F.col("_kind").desc())
+            .mapInPandas(fold_name_presence, "seq long")
+            .checkpoint(eager=True)
+        )
+        changed = decided.exceptAll(accepted).count() + accepted.exceptAll(decided).count()
+        accepted = decided
+        if changed == 0:
+            break
+    else:
+        return serial_item_structure(items, changes)
+
+    gained = adds.join(accepted.select(F.col("seq").alias("born")), "born", "left_semi")
+    alive = starts.unionByName(placed.select(*starts.columns)).unionByName(gained.select(*starts.columns))
+    highest_removed = (
+        alive.select("item_id", "_death").where(F.col("_death").isNotNull())
+        .join(moments.select(F.col("seq").alias("_death"), "_top"), "_death")
+        .where(F.col("item_id") >= F.col("_top"))
+    )
+    if highest_removed.limit(1).count():
+        return serial_item_structure(items, changes)
+    return alive.where(F.col("_death").isNull()).drop("_death").checkpoint(eager=True)
+
+
 def stock_manager_apply(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
     """The stock table after every change in the feed, applied in ``seq`` order."""
     alive = item_structure(items, changes)
@@ -100,7 +197,7 @@ def stock_manager_apply(items: DataFrame, changes: DataFrame, width: int = DEFAU
     markers = based.where(F.col("item_name").isNotNull()).select(
         "item_name", F.col("_from").alias("seq"), F.lit(0).cast("long").alias("_c"),
         F.lit(False).alias("_floor"), "_item")
-    stream = name_ops.withColumn("_item", F.lit(None).cast("long")).unionByName(markers)
+    stream = name_ops.withColumn("_item", F.lit(None).cast("string")).unionByName(markers)
     summed = running_aggregate(stream, ["item_name"], "seq", F.col("_c"), "_s", "sum", False, width)
     lowest = running_aggregate(summed, ["item_name"], "seq", F.when(F.col("_floor"), F.col("_s")),
                                "_s_min", "min", True, width)

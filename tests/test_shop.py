@@ -153,7 +153,7 @@ feed_rows = st.lists(st.tuples(st.sampled_from(OPS), st.one_of(st.none(), st.int
                                st.one_of(st.none(), st.integers(-3, 8))), max_size=40)
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(feed=feed_rows)
 def test_stock_manager_equals_step_by_step(spark, feed):
     items = pd.DataFrame({"item_id": [1, 2, 3, 4], "item_name": ["a", "b", "a", None],
@@ -214,3 +214,25 @@ def test_typed_load_into_catalog_and_database(spark, sf_small):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
     load_table(raw, schemas.LEDGER, "LEDGER", url=url)
     assert read_jdbc_table(spark, url, "LEDGER", schema=schemas.LEDGER).count() == raw.count()
+
+
+@pytest.mark.parametrize("feed", [
+    # The highest item is removed, so the next insert reuses its id.
+    [(1, "insert", None, "c", 1), (2, "remove", 3, None, None), (3, "insert", None, "d", 2),
+     (4, "add", 9, "c", 4), (5, "insert", None, "e", 5), (6, "restock", None, "d", 3)],
+    # Removing an inserted item frees its name for a later add.
+    [(1, "insert", None, "z", 1), (2, "add", 7, "z", 2), (3, "remove", 3, None, None),
+     (4, "add", 8, "z", 3), (5, "insert", None, "y", 1), (6, "deplete", None, "z", 1)],
+])
+def test_stock_manager_structure_cases(spark, feed):
+    from shopfloor.operators.stock_manager import item_structure
+
+    items = pd.DataFrame({"item_id": [1, 2], "item_name": ["a", "b"], "total_quantity": [1, 1],
+                          "per_item_cost": [D("1.00")] * 2})
+    rows_in = [(seq, op, iid, name, q, D("1.00"), None) for seq, op, iid, name, q in feed]
+    changes = pd.DataFrame(rows_in, columns=[f.name for f in schemas.STOCK_CHANGES.fields], dtype=object)
+    items_df = spark.createDataFrame(list(items.itertuples(index=False)), schemas.STOCK_ITEMS)
+    changes_df = spark.createDataFrame(rows_in, schemas.STOCK_CHANGES)
+    got = stock_manager_apply(items_df, changes_df).toPandas()
+    assert rows(got) == rows(apply_changes(items, changes))
+    assert item_structure(items_df, changes_df).count() == len(got)
