@@ -3,6 +3,7 @@ stock upkeep over feeds, and CSV parts ingested as they land.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job restarts
 where it left off without losing or repeating input. Keyed results are written
-per micro-batch to ``<sink>/batch=<id>``, replacing any earlier attempt of the
-same batch, and read back as the latest row per key (``latest_rows``).
+per micro-batch to a new folder ``<sink>/batch=<id>/attempt=<uuid>``; a batch
+replayed after a restart adds an identical attempt, readers take one completed
+attempt per batch and then the latest row per key (``latest_rows``).
 """

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shopfloor import schemas
 
@@ -37,23 +38,37 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def keyed_batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's updated rows to ``sink/batch=<id>``.
+def attempt_path(root: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id`` under ``root``.
 
-    A replayed batch overwrites its own folder, so writes are idempotent.
+    A batch replayed after a restart writes a second, identical attempt beside
+    the first; readers take one completed attempt per batch, so nothing is
+    ever overwritten or deleted.
     """
+    return f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+
+
+def keyed_batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch's updated rows to a new attempt folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        batch.write.parquet(attempt_path(sink, batch_id))
     return write
 
 
+def one_attempt_per_batch(rows: DataFrame) -> DataFrame:
+    """Keep the rows of one completed attempt (the greatest name) of each batch."""
+    chosen = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch", "attempt"], "left_semi")
+
+
 def latest_rows(spark: SparkSession, sink: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """The latest written row per key across all batches of a keyed sink."""
     values = [f.name for f in schema.fields if f.name not in keys]
-    full = StructType(list(schema.fields) + [StructField("batch", LongType())])
+    full = StructType(list(schema.fields) + [StructField("batch", LongType()),
+                                              StructField("attempt", StringType())])
     if not is_directory(spark, sink):
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(full).parquet(sink)
+    rows = one_attempt_per_batch(spark.read.schema(full).parquet(sink))
     return (
         rows.groupBy(*keys)
         .agg(F.max_by(F.struct(*values), "batch").alias("_latest"))

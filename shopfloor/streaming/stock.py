@@ -2,9 +2,10 @@
 
 Each micro-batch applies its changes to the stock as it stood after the
 previous batch (``stock_manager_apply``) and writes the result as a new
-snapshot, ``<state>/batch=<id>``, beside the older ones. A replayed batch
-recomputes from the same earlier snapshot and overwrites its own, so no change
-is applied twice. The feed arrives in ascending ``seq``; a row at or below the
+snapshot, ``<state>/batch=<id>/attempt=<uuid>``, beside the older ones. A
+replayed batch recomputes from the same earlier snapshot and writes an
+identical attempt; readers take one completed attempt per batch, so no change
+is applied twice and nothing is overwritten. The feed arrives in ascending ``seq``; a row at or below the
 last applied ``seq`` is a replay and is skipped. The current stock is the
 newest complete snapshot.
 """
@@ -17,55 +18,69 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopfloor import schemas
 from shopfloor.operators.stock_manager import stock_manager_apply
+from shopfloor.streaming.sinks import attempt_path
 
 SEED = -1
 
 
-def _snapshots(spark: SparkSession, state: str) -> list[int]:
+def _listing(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(state)
+    root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jvm, fs, root
+
+
+def _completed(spark: SparkSession, state: str) -> dict[int, str]:
+    """Completed snapshot attempts: batch id -> attempt folder (the greatest name)."""
+    jvm, fs, root = _listing(spark, state)
+    done: dict[int, str] = {}
     if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
-
-
-def _read_snapshot(spark: SparkSession, state: str, batch: int) -> tuple[DataFrame, DataFrame]:
-    stock = spark.read.schema(schemas.STOCK_ITEMS).parquet(f"{state}/batch={batch}")
-    last = spark.read.parquet(f"{state}/applied/batch={batch}")
+        return done
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not name.startswith("batch="):
+            continue
+        for attempt in fs.listStatus(batch.getPath()):
+            marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "applied/_SUCCESS")
+            if attempt.getPath().getName().startswith("attempt=") and fs.exists(marker):
+                key = int(name.split("=", 1)[1])
+                path = attempt.getPath().toString()
+                done[key] = max(done.get(key, path), path)
+    return done
+
+
+def _read_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    stock = spark.read.schema(schemas.STOCK_ITEMS).parquet(f"{folder}/stock")
+    last = spark.read.parquet(f"{folder}/applied")
     return stock, last
 
 
 def current_stock(spark: SparkSession, state: str) -> DataFrame:
     """The stock after the last completed batch."""
-    return _read_snapshot(spark, state, _snapshots(spark, state)[-1])[0]
+    done = _completed(spark, state)
+    return _read_snapshot(spark, done[max(done)])[0]
 
 
 def start_stock_changes_stream(changes: DataFrame, items: DataFrame, state: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
     """Start applying the change stream; ``items`` seeds the state on the first run."""
     spark = items.sparkSession
-    if SEED not in _snapshots(spark, state):
-        items.select(*schemas.STOCK_ITEMS.fieldNames()).write.mode("overwrite").parquet(f"{state}/batch={SEED}")
-        spark.createDataFrame([(None,)], "last_seq long").write.mode("overwrite").parquet(
-            f"{state}/applied/batch={SEED}")
+    if SEED not in _completed(spark, state):
+        seed = attempt_path(state, SEED)
+        items.select(*schemas.STOCK_ITEMS.fieldNames()).write.parquet(f"{seed}/stock")
+        spark.createDataFrame([(None,)], "last_seq long").write.parquet(f"{seed}/applied")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = [b for b in _snapshots(spark, state) if b < batch_id]
-        stock, last = _read_snapshot(spark, state, earlier[-1])
+        done = _completed(spark, state)
+        stock, last = _read_snapshot(spark, done[max(b for b in done if b < batch_id)])
         last_seq = last.first()["last_seq"]
         fresh = batch if last_seq is None else batch.where(F.col("seq") > F.lit(last_seq))
-        updated = stock_manager_apply(stock, fresh)
-        updated.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        target = attempt_path(state, batch_id)
+        stock_manager_apply(stock, fresh).write.parquet(f"{target}/stock")
         seen = batch.agg(F.max("seq").alias("last_seq"))
         if last_seq is not None:
             seen = seen.select(F.greatest(F.col("last_seq"), F.lit(last_seq)).alias("last_seq"))
-        seen.write.mode("overwrite").parquet(f"{state}/applied/batch={batch_id}")
+        seen.write.parquet(f"{target}/applied")
 
     writer = (changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
     if available_now:

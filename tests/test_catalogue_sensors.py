@@ -10,6 +10,7 @@ from shopfloor.operators import catalogue, catalogue_sql, sensors, sensors_sql
 from shopfloor.plans import catalogue as catalogue_jobs
 from shopfloor.plans import sensors as sensor_jobs
 
+# Made-up catalogue rows reaching each edge: missing or extra pieces, edges of the buckets, nulls.
 PRODUCTS = [
     ("S1_P1", "2019 Desk", "office", 999, 10),
     ("S1_P2", "Lamp 2020", "office", 2000, 500),
@@ -66,6 +67,7 @@ def test_tie_at_rank_two_returns_all(spark):
     assert got == ["b", "c"]
 
 
+# A made-up log file with deliberately broken lines (missing field, n/a, blank, repeated header, overflow).
 LOG = ["# Sensor export", "SensorId,Date,Temp", "s1,2016-01-01,20.5", "s2,2016-01-01,30.1",
        "s1,2016-01-02,60.2", "s2,2016-01-02,20.4", "s1,2016-01-03,55.5", "s2,2016-01-03,52.5",
        "s3,2016-01-03,50.0", "s4,2016-01-03,n/a", "", "SensorId,Date,Temp", "s5,2016-01-04",

@@ -17,6 +17,7 @@ def d(month_day: str) -> dt.date:
     return dt.date(2021, int(m), int(day))
 
 
+# Made-up sales of three customers over a three-dish menu.
 SALES = {
     "A": ["01-01:1", "01-01:2", "01-07:2", "01-10:3", "01-11:3", "01-11:3"],
     "B": ["01-01:2", "01-02:2", "01-04:1", "01-11:1", "01-16:3", "02-01:3"],

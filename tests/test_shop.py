@@ -18,6 +18,7 @@ from shopfloor.operators.stock_manager import stock_manager_apply
 from shopfloor.plans import shop
 
 D = decimal.Decimal
+# Made-up stock, requests and carts (names and addresses are invented for the test).
 ITEMS = [(1, "Biscuits", 5, D("20.50")), (2, "Cereals", 10, D("90.00")), (3, "Chicken", 20, D("100.00"))]
 REQUESTS = [(1, 1, 1, 2), (2, 1, 1, 4), (3, 1, 1, 2), (4, 1, 2, 10), (5, 1, 3, 9),
             (6, 2, 9, 0), (7, 2, 3, 0), (8, 3, 3, 1)]
