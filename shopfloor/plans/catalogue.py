@@ -35,7 +35,8 @@ def nth_longest(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     return ops.nth_longest(read_table(spark, folder, "products"), n)
 
 
-def clean_catalogue_file(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+def clean_catalogue_file(spark: SparkSession, csv_path: str, out_dir: str | None = None,
+                         schema=schemas.PRODUCTS) -> DataFrame:
     """The whole catalogue job on a product CSV file with a header line.
 
     Reads the file with the declared schema, writes the outlier report, the
@@ -43,7 +44,7 @@ def clean_catalogue_file(spark: SparkSession, csv_path: str, out_dir: str | None
     table under ``out_dir``, and returns the cleaned table as written.
     """
     out_dir = out_dir or new_work_dir(spark, "catalogue_cleaning")
-    products = read_csv(spark, csv_path, schemas.PRODUCTS)
+    products = read_csv(spark, csv_path, schema)
     cleaned = write_table(ops.clean_catalogue(products), f"{out_dir}/cleaned")
     ops.dimension_outliers(cleaned.select(*ops.PRODUCT_COLUMNS)).write.parquet(f"{out_dir}/outliers")
     ops.size_pivot(cleaned).write.parquet(f"{out_dir}/size_pivot")

@@ -54,6 +54,13 @@ def sensor_log_report(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def read_sensor_files(spark: SparkSession, path: str, skip_lines: int = ops.PREAMBLE_LINES) -> DataFrame:
+    """Typed readings from raw log files: each file's first ``skip_lines`` lines are skipped."""
+    from shopfloor.sources.text_logs import read_log_lines
+
+    return ops.read_sensor_log(read_log_lines(spark, path), skip_lines)
+
+
 def sensor_files_report(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """The whole sensor job over raw log files: number each file's lines, parse,
     quarantine bad lines and report per sensor."""

@@ -172,3 +172,11 @@ def test_log_files_are_numbered_per_file(spark, scratch):
     report = {r.sensor_id: (r.max_temp, r.hot_readings)
               for r in sensor_files_report(spark, scratch, f"{scratch}/out").collect()}
     assert report["s9"] == (99.0, 1) and report["s1"] == (60.2, 2)
+
+
+def test_sensor_files_read_to_readings(spark, scratch):
+    from shopfloor.plans.sensors import read_sensor_files
+
+    with open(f"{scratch}/a.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(LOG) + "\n")
+    assert read_sensor_files(spark, scratch).count() == 8

@@ -130,3 +130,13 @@ def test_jdbc_write_failure_raises(spark):
     bad = spark.createDataFrame([(1,)], "x long")
     with pytest.raises(Exception):
         write_jdbc_table(bad, "jdbc:derby:memory:missing_db_without_create", "T")
+
+
+def test_jdbc_query_read(spark, sf_small):
+    from shopfloor.sources.jdbc import read_jdbc_query
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    staff = read_table(spark, sf_small, "staff_records")
+    write_jdbc_table(staff, url, "STAFF")
+    back = read_jdbc_query(spark, url, 'SELECT "emp_id", "dept" FROM STAFF WHERE "emp_id" < 50', fetch_size=3)
+    assert back.count() == staff.where("emp_id < 50").count()
