@@ -10,7 +10,11 @@ from shopfloor.sources.tables import read_table
 
 
 def validate_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.validate_fields(read_table(spark, folder, "form_entries"))
+    """Type every form entry and flag its invalid fields; rows with errors are
+    written, with their original text and error list, to a quarantine folder."""
+    entries = read_table(spark, folder, "form_entries")
+    ops.split_valid(entries)[1].write.parquet(f"{new_work_dir(spark, 'validate_fields')}/quarantine")
+    return ops.validate_fields(entries)
 
 
 def load_validated(entries: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
