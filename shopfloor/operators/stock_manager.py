@@ -91,7 +91,9 @@ def item_structure(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RA
 
     Three facts decide the structure. An item dies at the first ``remove`` of
     its id after its creation. An ``add`` is accepted when no item of its name
-    is alive, which a fold per name decides from births and deaths. An
+    is alive: a running count per name finds the adds that no starting or
+    inserted item blocks, and only those go through a fold per name, which
+    lets an accepted add block later ones until it is removed. An
     ``insert`` gets the highest live id plus one; as long as no remove deletes
     the item holding the highest id, that is C + max(M0, max over accepted
     adds j of (id_j - C_j)), C counting inserts so far, M0 the highest starting
@@ -139,16 +141,25 @@ def item_structure(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RA
         moments = peaks.select("_item", "seq", top.alias("_top"), "_ins").checkpoint(eager=True)
         insert_ids = moments.where(F.col("_ins") == 1).select("_item", F.col("_top").alias("item_id"))
         placed = _first_removal(inserts.join(insert_ids, "_item"), removes)
-        births = starts.unionByName(placed.select(*starts.columns))
-        name_rows = (
-            births.where(F.col("item_name").isNotNull())
-            .select("item_name", F.col("born").alias("seq"), F.lit("birth").alias("_kind"), "_death")
-            .unionByName(adds.select("item_name", F.col("born").alias("seq"), F.lit("add").alias("_kind"),
-                                     "_death"))
+        births = starts.unionByName(placed.select(*starts.columns)).where(F.col("item_name").isNotNull())
+        # Items present before the feed or inserted, alive at each add: an add
+        # they block is refused whatever the other adds did.
+        presence = (
+            births.select("item_name", F.col("born").alias("seq"), F.lit(1).cast("long").alias("_step"),
+                          F.lit(None).cast("long").alias("_death"))
+            .unionByName(births.where(F.col("_death").isNotNull()).select(
+                "item_name", F.col("_death").alias("seq"), F.lit(-1).cast("long").alias("_step"),
+                F.lit(None).cast("long").alias("_death")))
+            .withColumn("_kind", F.lit("birth"))
+            .unionByName(adds.select("item_name", F.col("born").alias("seq"), F.lit(0).cast("long").alias("_step"),
+                                     "_death", F.lit("add").alias("_kind")))
         )
+        open_adds = running_aggregate(presence, ["item_name"], "seq", F.col("_step"), "_present",
+                                      "sum", False, width).where((F.col("_kind") == "add") & (F.col("_present") == 0))
         decided = (
-            name_rows.repartition("item_name")
-            .sortWithinPartitions("item_name", "seq", F.col("_kind").desc())
+            open_adds.select("item_name", "seq", "_kind", "_death")
+            .repartition("item_name")
+            .sortWithinPartitions("item_name", "seq")
             .mapInPandas(fold_name_presence, "seq long")
             .checkpoint(eager=True)
         )
