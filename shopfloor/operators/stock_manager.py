@@ -129,41 +129,51 @@ def item_structure(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RA
         [], "seq", F.col("_ins"), "_c", "sum", False, width,
     ).checkpoint(eager=True)
 
-    accepted = spark.createDataFrame([], "seq long")
-    insert_ids = None
-    for _ in range(max_rounds):
-        gained = adds.join(accepted.select(F.col("seq").alias("born")), "born", "left_semi")
-        peaks = running_aggregate(
-            timeline.join(gained.select("_item", "item_id"), "_item", "left")
-            .withColumn("_v", F.col("item_id") - F.col("_c")).drop("item_id"),
-            [], "seq", F.col("_v"), "_p", "max", False, width)
-        top = F.col("_c") + F.greatest(highest_start, F.coalesce(F.col("_p"), highest_start))
-        moments = peaks.select("_item", "seq", top.alias("_top"), "_ins").checkpoint(eager=True)
-        insert_ids = moments.where(F.col("_ins") == 1).select("_item", F.col("_top").alias("item_id"))
-        placed = _first_removal(inserts.join(insert_ids, "_item"), removes)
-        births = starts.unionByName(placed.select(*starts.columns)).where(F.col("item_name").isNotNull())
-        # Items present before the feed or inserted, alive at each add: an add
-        # they block is refused whatever the other adds did.
+    def accepted_adds(births: DataFrame) -> DataFrame:
+        """Adds accepted given the items that are not adds (with their deaths)."""
+        named = births.where(F.col("item_name").isNotNull())
         presence = (
-            births.select("item_name", F.col("born").alias("seq"), F.lit(1).cast("long").alias("_step"),
-                          F.lit(None).cast("long").alias("_death"))
-            .unionByName(births.where(F.col("_death").isNotNull()).select(
+            named.select("item_name", F.col("born").alias("seq"), F.lit(1).cast("long").alias("_step"),
+                         F.lit(None).cast("long").alias("_death"))
+            .unionByName(named.where(F.col("_death").isNotNull()).select(
                 "item_name", F.col("_death").alias("seq"), F.lit(-1).cast("long").alias("_step"),
                 F.lit(None).cast("long").alias("_death")))
             .withColumn("_kind", F.lit("birth"))
             .unionByName(adds.select("item_name", F.col("born").alias("seq"), F.lit(0).cast("long").alias("_step"),
                                      "_death", F.lit("add").alias("_kind")))
         )
+        # Adds that no starting or inserted item blocks; only these need the fold.
         open_adds = running_aggregate(presence, ["item_name"], "seq", F.col("_step"), "_present",
                                       "sum", False, width).where((F.col("_kind") == "add") & (F.col("_present") == 0))
-        decided = (
+        return (
             open_adds.select("item_name", "seq", "_kind", "_death")
             .repartition("item_name")
             .sortWithinPartitions("item_name", "seq")
             .mapInPandas(fold_name_presence, "seq long")
             .checkpoint(eager=True)
         )
-        changed = decided.exceptAll(accepted).count() + accepted.exceptAll(decided).count()
+
+    # First guess: inserted items are never removed, so their ids do not matter.
+    accepted = accepted_adds(starts.unionByName(
+        inserts.select("_item", F.lit(None).cast("long").alias("item_id"), "item_name", "born",
+                       "base_quantity", "per_item_cost", F.lit(None).cast("long").alias("_death"))))
+    for _ in range(max_rounds):
+        gained = adds.join(accepted.select(F.col("seq").alias("born")), "born", "left_semi")
+        peaks = running_aggregate(
+            timeline.join(gained.select("_item", "item_id"), "_item", "left")
+            .withColumn("_v", F.col("item_id") - F.col("_c")).drop("item_id"),
+            [], "seq", F.col("_v"), "_p", "max", False, width)
+        top = F.col("_c") + F.greatest(highest_start, F.coalesce(F.col("_p"), highest_start))
+        moments = peaks.select("_item", "seq", top.alias("_top"), "_ins").checkpoint(eager=True)
+        insert_ids = moments.where(F.col("_ins") == 1).select("_item", F.col("_top").alias("item_id"))
+        placed = _first_removal(inserts.join(insert_ids, "_item"), removes)
+        decided = accepted_adds(starts.unionByName(placed.select(*starts.columns)))
+        changed = (
+            decided.withColumn("_new", F.lit(True))
+            .join(accepted.withColumn("_old", F.lit(True)), "seq", "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+            .limit(1).count()
+        )
         accepted = decided
         if changed == 0:
             break
