@@ -2,7 +2,7 @@
 
 Tables are created once with their declared column types; every later run
 appends. Values are cast explicitly, because Spark refuses an implicit
-string-to-number insert, and the declared schema is the contract.
+string-to-number insert, and the declared schema is what the table promises.
 """
 
 from __future__ import annotations
