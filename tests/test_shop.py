@@ -237,3 +237,30 @@ def test_stock_manager_structure_cases(spark, feed):
     got = stock_manager_apply(items_df, changes_df).toPandas()
     assert rows(got) == rows(apply_changes(items, changes))
     assert item_structure(items_df, changes_df).count() == len(got)
+
+
+def test_checkout_with_one_item_holding_a_third_of_requests(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up stock and requests: item 1 gets a third of 3,000 requests and sells out early.
+    stock = [(i, f"i{i}", rng.randint(0, 40) if i > 1 else 900, D("1.00")) for i in range(1, 41)]
+    reqs = [(s, s // 4, 1 if s % 3 == 0 else rng.randint(1, 45), rng.choice([1, 1, 2, 3, 5, 19, 0, None]), None)
+            for s in range(1, 3001)]
+    items_df = spark.createDataFrame(stock, schemas.STOCK_ITEMS)
+    req_df = spark.createDataFrame(reqs, schemas.CART_REQUESTS)
+    got = checkout.checkout(items_df, req_df, width=128).toPandas()
+    want = serve_requests(pd.DataFrame(stock, columns=["item_id", "item_name", "total_quantity", "per_item_cost"]),
+                          pd.DataFrame([r[:4] for r in reqs], columns=["seq", "cart_id", "item_id", "quantity"],
+                                       dtype=object))
+    assert rows(got) == rows(want)
+    hot = got[(got.item_id == 1) & (got.status == "insufficient_stock")]
+    assert len(hot) > 100
+
+
+def test_feed_filters_reach_the_scan(spark, sf_small):
+    from shopfloor.sources.tables import read_tables
+
+    items, changes = read_tables(spark, sf_small, "stock_items", "stock_changes")
+    plan = inventory.set_stock(items, changes)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(op,set)" in plan and "IsNotNull(item_id)" in plan
