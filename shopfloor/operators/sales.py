@@ -370,3 +370,17 @@ def approx_top_products(purchases: DataFrame, menu: DataFrame, share: float = 0.
         .where(F.col("est_count") >= F.col("_total") * F.lit(share))
         .select("product_name", "est_count")
     )
+
+
+def monthly_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per calendar month (first day) of dated menu purchases: rows sold, distinct
+    known customers and revenue (menu price summed, null prices adding nothing)."""
+    return (
+        _on_menu(purchases.where(F.col("order_date").isNotNull()), menu)
+        .groupBy(F.trunc("order_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("units"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum(F.col("price").cast("bigint")).alias("revenue"),
+        )
+    )

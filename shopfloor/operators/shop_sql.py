@@ -213,3 +213,13 @@ REMOVE_ITEMS_SQL = """
 SELECT * FROM stock_items
 WHERE item_id NOT IN (SELECT item_id FROM stock_changes WHERE op = 'remove' AND item_id IS NOT NULL)
 """
+
+CART_FILL_RATES_SQL = f"""
+SELECT cart_id, CAST(COUNT(*) AS BIGINT) AS requests,
+       CAST(COALESCE(SUM(quantity) FILTER (WHERE status IN ('accepted', 'insufficient_stock')), 0) AS BIGINT)
+         AS units_requested,
+       CAST(COALESCE(SUM(quantity) FILTER (WHERE status = 'accepted'), 0) AS BIGINT) AS units_accepted,
+       CAST(SUM(quantity) FILTER (WHERE status = 'accepted') AS DOUBLE)
+         / NULLIF(SUM(quantity) FILTER (WHERE status IN ('accepted', 'insufficient_stock')), 0) AS fill_rate
+FROM ({CHECKOUT_SQL}) GROUP BY cart_id
+"""

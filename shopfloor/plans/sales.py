@@ -58,6 +58,10 @@ def member_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return ops.member_conversion(*read_tables(spark, folder, "purchases", "menu", "members"))
 
 
+def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.monthly_sales(*read_tables(spark, folder, "purchases", "menu"))
+
+
 def approx_visit_days(spark: SparkSession, folder: str) -> DataFrame:
     return ops.approx_visit_days(read_table(spark, folder, "purchases"))
 

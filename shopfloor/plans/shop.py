@@ -51,6 +51,10 @@ def refusal_rates_by_item(spark: SparkSession, folder: str) -> DataFrame:
     return co.refusal_rates_by_item(_outcomes(spark, folder, "refusal_rates")[1])
 
 
+def cart_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return co.cart_fill_rates(_outcomes(spark, folder, "cart_fill_rates")[1])
+
+
 def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     items, outcomes, _ = _outcomes(spark, folder, "stock_reconciliation")
     return co.stock_reconciliation(items, outcomes)

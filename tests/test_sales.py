@@ -117,6 +117,7 @@ CASES = {
     "promo_points": (jobs.promo_points, sales_sql.PROMO_POINTS_SQL),
     "member_conversion": (jobs.member_conversion, sales_sql.MEMBER_CONVERSION_SQL),
     "loyalty_report": (jobs.loyalty_report, sales_sql.LOYALTY_REPORT_SQL),
+    "monthly_sales": (jobs.monthly_sales, sales_sql.MONTHLY_SALES_SQL),
 }
 
 

@@ -175,6 +175,7 @@ def test_stock_manager_matches_brute_force_on_odd_tables(spark, odd):
 
 
 CASES = ["screen_requests", "checkout", "remaining_stock", "append_ledger", "refusal_rates_by_item",
+         "cart_fill_rates",
          "stock_reconciliation", "sold_out_items", "undeliverable_carts", "checkout_run",
          "add_items_if_absent", "append_items", "set_stock", "restock", "deplete_stock", "remove_items",
          "bill_lines", "delivery_charges", "bill_totals", "delivery_band_summary", "ledger_item_totals"]
