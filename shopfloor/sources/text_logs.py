@@ -1,10 +1,12 @@
 """Read text log files into numbered lines: (source_file, line_no, line).
 
-Line numbers start at 1 in each file. Spark splits a large file into blocks;
-lines keep their order through the file's block offset and their position
-within the block, and a window per file turns that order into numbers. Each
-file is numbered in one task, so files, not the whole input, are the unit of
-work. The sensor parser then skips each file's preamble by line number.
+Line numbers start at 1 in each file. Spark reads a large file as several
+blocks (splits), each in its own task, and each line belongs to the block it
+starts in. Lines are numbered within their block, ordered by their position in
+the block; each block's line count, one row per block, gives the block's
+offset within its file from a window over that file's few blocks. So a file
+of any size is numbered in parallel, one task per block, and no task holds
+more than one block's lines.
 """
 
 from __future__ import annotations
@@ -22,5 +24,15 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    order = W.partitionBy("source_file").orderBy("_block", "_pos")
-    return raw.select("source_file", F.row_number().over(order).cast("long").alias("line_no"), "line")
+    block = W.partitionBy("source_file", "_block")
+    numbered = raw.select(
+        "source_file", "_block", "line",
+        F.row_number().over(block.orderBy("_pos")).alias("_in_block"),
+        F.count(F.lit(1)).over(block).alias("_block_lines"),
+    )
+    blocks = numbered.groupBy("source_file", "_block").agg(F.first("_block_lines").alias("_block_lines"))
+    earlier = W.partitionBy("source_file").orderBy("_block").rowsBetween(W.unboundedPreceding, -1)
+    offsets = blocks.select("source_file", "_block",
+                            F.coalesce(F.sum("_block_lines").over(earlier), F.lit(0)).alias("_offset"))
+    return numbered.join(offsets, ["source_file", "_block"]).select(
+        "source_file", (F.col("_offset") + F.col("_in_block")).cast("long").alias("line_no"), "line")

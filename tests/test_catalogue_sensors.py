@@ -180,3 +180,22 @@ def test_sensor_files_read_to_readings(spark, scratch):
     with open(f"{scratch}/a.csv", "w", encoding="utf-8") as fh:
         fh.write("\n".join(LOG) + "\n")
     assert read_sensor_files(spark, scratch).count() == 8
+
+
+def test_large_log_file_numbered_across_blocks(spark, scratch):
+    from shopfloor.sources.text_logs import read_log_lines
+
+    with open(f"{scratch}/big.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(f"s{i % 7},2016-01-01,{i}.5" for i in range(1, 20001)) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = read_log_lines(spark, f"{scratch}/big.csv")
+        assert lines.rdd.getNumPartitions() >= 1
+        got = {r.line_no: r.line for r in lines.collect()}
+        blocks = spark.read.text(f"{scratch}/big.csv").select("_metadata.file_block_start").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert blocks > 10
+    assert sorted(got) == list(range(1, 20001))
+    assert all(got[n] == f"s{n % 7},2016-01-01,{n}.5" for n in (1, 2, 5000, 12345, 20000))
