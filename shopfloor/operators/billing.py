@@ -6,8 +6,8 @@ partitions are summed. Delivery is priced by distance tiers: up to 15 km costs
 distance) cannot be delivered: their charge, label and bill total are null.
 An empty cart still pays delivery.
 
-Scale notes. Lines are numbered with a window per cart; a cart holds a
-handful of lines, so windows stay small. Totals are aggregates joined to the
+Scale notes. Lines are numbered by a running count over ranges of ``seq``
+within each cart, so no task holds a whole cart. Totals are aggregates joined to the
 cart table; receipts gather each cart's formatted lines with ``collect_list``,
 bounded by the cart's size.
 """
@@ -17,9 +17,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from shopfloor.functions.ordered import DEFAULT_RANGE_WIDTH, running_aggregate
 from shopfloor.schemas import MONEY_TOTAL
 
 # (upper distance in km, inclusive; charge; label), nearest tier first.
@@ -34,21 +34,24 @@ def distinct_lines(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("cart_id", "item_name", "quantity", "per_item_cost").agg(F.min("seq").alias("seq"))
 
 
-def bill_lines(ledger: DataFrame, distinct: bool = False) -> DataFrame:
+def bill_lines(ledger: DataFrame, distinct: bool = False, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
     """One numbered line per ledger row: quantity times unit price.
 
     Lines are numbered within a cart by ``seq``, then item name, quantity and
     unit price, nulls first. Rows with a null cart form one cart. With
-    ``distinct`` a line repeated within a cart is billed once.
+    ``distinct`` a line repeated within a cart is billed once. Numbering is a
+    running count over ranges of ``seq``, so even a cart with a large share of
+    the ledger is numbered by many tasks.
     """
     if distinct:
         ledger = distinct_lines(ledger)
-    order = W.partitionBy("cart_id").orderBy(
-        F.col("seq").asc_nulls_first(), F.col("item_name").asc_nulls_first(),
-        F.col("quantity").asc_nulls_first(), F.col("per_item_cost").asc_nulls_first())
-    return ledger.select(
+    ties = [F.col("item_name").asc_nulls_first(), F.col("quantity").asc_nulls_first(),
+            F.col("per_item_cost").asc_nulls_first()]
+    numbered = running_aggregate(ledger, ["cart_id"], "seq", F.lit(1).cast("long"), "_line",
+                                 "sum", False, width, ties)
+    return numbered.select(
         "cart_id",
-        F.row_number().over(order).cast("int").alias("line_no"),
+        F.col("_line").cast("int").alias("line_no"),
         "item_name",
         "quantity",
         (F.col("quantity") * F.col("per_item_cost")).cast(MONEY_TOTAL).alias("line_total"),

@@ -265,3 +265,15 @@ def test_feed_filters_reach_the_scan(spark, sf_small):
     items, changes = read_tables(spark, sf_small, "stock_items", "stock_changes")
     plan = inventory.set_stock(items, changes)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(op,set)" in plan and "IsNotNull(item_id)" in plan
+
+
+def test_bill_lines_number_a_huge_cart_across_ranges(spark):
+    # Made-up ledger: one cart holds every line, with repeated seqs broken by name.
+    ledger = spark.createDataFrame(
+        [(s // 2, 7, f"n{s % 2}", 1, D("1.00")) for s in range(2000)] + [(5, None, "x", 1, D("2.00"))],
+        schemas.LEDGER)
+    got = billing.bill_lines(ledger, width=64).collect()
+    cart = sorted((r.line_no, r.item_name) for r in got if r.cart_id == 7)
+    assert [n for n, _ in cart] == list(range(1, 2001))
+    assert cart[:4] == [(1, "n0"), (2, "n1"), (3, "n0"), (4, "n1")]
+    assert [(r.line_no, r.item_name) for r in got if r.cart_id is None] == [(1, "x")]
