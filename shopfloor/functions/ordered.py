@@ -33,15 +33,17 @@ _COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order_col: str, value: Column,
                       out_col: str, how: str = "sum", descending: bool = False,
-                      width: int = DEFAULT_RANGE_WIDTH, tie_order: Sequence[Column] = ()) -> DataFrame:
+                      width: int = DEFAULT_RANGE_WIDTH, tie_order: Sequence[Column] = (),
+                      null_keys: bool = False) -> DataFrame:
     """Add ``out_col``: ``how`` ("sum", "min" or "max") of ``value`` over rows with
     equal ``keys`` whose ``order_col`` comes at or before this row's, in ascending
     order, or at or after it when ``descending``.
 
-    ``order_col`` must be an integer column without nulls; null keys form one
-    group each. Rows tied on ``order_col`` within a key are taken in the order
-    of ``tie_order``, else arbitrarily, so untied ties should carry values that
-    do not change the result.
+    ``order_col`` must be an integer column without nulls. Keys must not be
+    null unless ``null_keys`` is set, which makes null a group of its own at
+    the price of a null-safe join. Rows tied on ``order_col`` within a key are
+    taken in the order of ``tie_order``, else arbitrarily, so untied ties
+    should carry values that do not change the result.
 
     The input is shuffled once, by (keys, range). Both the local running value
     and each range's total come from windows over that one shuffle; the range
@@ -60,20 +62,23 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order_col: str, value:
     parts = local.groupBy(*keys, "_range").agg(F.first("_range_part").alias("_range_part"))
     earlier = (W.partitionBy(*keys) if keys else W).orderBy(direction("_range")).rowsBetween(
         W.unboundedPreceding, -1)
-    offsets = parts.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
-                           F.col("_range").alias("_offset_range"),
-                           combine("_range_part").over(earlier).alias("_offset"))
+    offset = combine("_range_part").over(earlier).alias("_offset")
     if how == "sum":
         total = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")
     else:
         pick = F.least if how == "min" else F.greatest
         total = pick(F.col("_offset"), F.col("_local"))
-    same = [local[k].eqNullSafe(offsets[f"_key_{i}"]) for i, k in enumerate(keys)]
-    joined = local.join(offsets, same + [local["_range"] == offsets["_offset_range"]])
+    if null_keys:
+        offsets = parts.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+                               F.col("_range").alias("_offset_range"), offset)
+        same = [local[k].eqNullSafe(offsets[f"_key_{i}"]) for i, k in enumerate(keys)]
+        joined = local.join(offsets, same + [local["_range"] == offsets["_offset_range"]]).drop(
+            "_offset_range", *[f"_key_{i}" for i in range(len(keys))])
+    else:
+        joined = local.join(parts.select(*keys, "_range", offset), [*keys, "_range"])
     return (
         joined.withColumn(out_col, total)
-        .drop("_range", "_value", "_local", "_range_part", "_offset", "_offset_range",
-              *[f"_key_{i}" for i in range(len(keys))])
+        .drop("_range", "_value", "_local", "_range_part", "_offset")
     )
 
 

@@ -48,7 +48,7 @@ def bill_lines(ledger: DataFrame, distinct: bool = False, width: int = DEFAULT_R
     ties = [F.col("item_name").asc_nulls_first(), F.col("quantity").asc_nulls_first(),
             F.col("per_item_cost").asc_nulls_first()]
     numbered = running_aggregate(ledger, ["cart_id"], "seq", F.lit(1).cast("long"), "_line",
-                                 "sum", False, width, ties)
+                                 "sum", False, width, ties, null_keys=True)
     return numbered.select(
         "cart_id",
         F.col("_line").cast("int").alias("line_no"),
