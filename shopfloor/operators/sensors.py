@@ -85,12 +85,13 @@ def sensor_report(readings: DataFrame, threshold: float = HOT_THRESHOLD) -> Data
     )
 
 
-def approx_sensor_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_sensor_quantiles(readings: DataFrame, accuracy: int = 500) -> DataFrame:
     """Approximate median and 95th percentile of temperature per sensor.
 
     Each value is a recorded temperature whose rank is within about
-    ``1 / accuracy`` of the asked rank; the per-sensor sketches merge across
-    tasks like any partial aggregate.
+    ``n / accuracy`` of the asked rank (0.2% of a sensor's readings at the
+    default). The per-sensor summaries stay a few kilobytes however many
+    readings a sensor has, and merge across tasks like any partial aggregate.
     """
     q = F.percentile_approx("temp", [0.5, 0.95], accuracy)
     return (
