@@ -71,6 +71,8 @@ def start_stock_changes_stream(changes: DataFrame, items: DataFrame, state: str,
         spark.createDataFrame([(None,)], "last_seq long").write.parquet(f"{seed}/applied")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # The feed logic reads the batch many times; keep it cached for this call.
+        batch = batch.persist()
         done = _completed(spark, state)
         stock, last = _read_snapshot(spark, done[max(b for b in done if b < batch_id)])
         last_seq = last.first()["last_seq"]
@@ -81,6 +83,7 @@ def start_stock_changes_stream(changes: DataFrame, items: DataFrame, state: str,
         if last_seq is not None:
             seen = seen.select(F.greatest(F.col("last_seq"), F.lit(last_seq)).alias("last_seq"))
         seen.write.parquet(f"{target}/applied")
+        batch.unpersist()
 
     writer = (changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
     if available_now:
