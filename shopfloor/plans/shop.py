@@ -17,11 +17,19 @@ from shopfloor.session import new_work_dir
 from shopfloor.sources.tables import read_table, read_tables, write_table
 
 
-def _outcomes(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, DataFrame, str]:
-    """Run checkout over the folder's requests; write the outcomes table and return it."""
+def _outcomes(spark: SparkSession, folder: str, job: str,
+              written: bool = True) -> tuple[DataFrame, DataFrame, str]:
+    """Run checkout over the folder's requests and return the outcomes.
+
+    With ``written`` the outcomes table is written and read back, for jobs that
+    record it or read it more than once; a job reading it once consumes it
+    directly (checkout already checkpoints its own intermediate).
+    """
     work = new_work_dir(spark, job)
     items, requests = read_tables(spark, folder, "stock_items", "cart_requests")
-    outcomes = write_table(co.checkout(items, requests), f"{work}/outcomes")
+    outcomes = co.checkout(items, requests)
+    if written:
+        outcomes = write_table(outcomes, f"{work}/outcomes")
     return items, outcomes, work
 
 
@@ -34,13 +42,13 @@ def checkout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remaining_stock(spark: SparkSession, folder: str) -> DataFrame:
-    items, outcomes, work = _outcomes(spark, folder, "remaining_stock")
+    items, outcomes, work = _outcomes(spark, folder, "remaining_stock", written=False)
     return write_table(co.remaining_stock(items, outcomes), f"{work}/stock")
 
 
 def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the ledger to a new table, then append this checkout's accepted lines to it."""
-    items, outcomes, work = _outcomes(spark, folder, "append_ledger")
+    items, outcomes, work = _outcomes(spark, folder, "append_ledger", written=False)
     ledger_path = f"{work}/ledger"
     read_table(spark, folder, "ledger_history").write.parquet(ledger_path)
     co.ledger_lines(outcomes, items).write.mode("append").parquet(ledger_path)
@@ -48,11 +56,11 @@ def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refusal_rates_by_item(spark: SparkSession, folder: str) -> DataFrame:
-    return co.refusal_rates_by_item(_outcomes(spark, folder, "refusal_rates")[1])
+    return co.refusal_rates_by_item(_outcomes(spark, folder, "refusal_rates", written=False)[1])
 
 
 def cart_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return co.cart_fill_rates(_outcomes(spark, folder, "cart_fill_rates")[1])
+    return co.cart_fill_rates(_outcomes(spark, folder, "cart_fill_rates", written=False)[1])
 
 
 def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +74,7 @@ def sold_out_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def undeliverable_carts(spark: SparkSession, folder: str) -> DataFrame:
-    _, outcomes, _ = _outcomes(spark, folder, "undeliverable_carts")
+    _, outcomes, _ = _outcomes(spark, folder, "undeliverable_carts", written=False)
     carts = read_table(spark, folder, "delivery_carts")
     return billing.undeliverable_carts(carts, co.accepted_per_cart(outcomes))
 
