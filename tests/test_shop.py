@@ -6,6 +6,7 @@ from __future__ import annotations
 import decimal
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 from brute_force import apply_changes, serve_requests
 from hypothesis import HealthCheck, given, settings
@@ -277,3 +278,20 @@ def test_bill_lines_number_a_huge_cart_across_ranges(spark):
     assert [n for n, _ in cart] == list(range(1, 2001))
     assert cart[:4] == [(1, "n0"), (2, "n1"), (3, "n0"), (4, "n1")]
     assert [(r.line_no, r.item_name) for r in got if r.cart_id is None] == [(1, "x")]
+
+
+def test_receipts_cover_every_deliverable_cart(spark, odd):
+    from shopfloor.sources.tables import read_tables
+
+    ledger, carts = read_tables(spark, odd, "ledger_history", "delivery_carts")
+    docs = billing.receipts(ledger, carts)
+    deliverable = billing.delivery_charges(carts).where("deliverable")
+    assert docs.count() == deliverable.count()
+    assert docs.join(deliverable, "cart_id", "left_anti").count() == 0
+    one_line = deliverable.where(~F.col("address").contains("\n") & ~F.col("customer_name").contains("\n")
+                                 & ~F.coalesce(F.col("address"), F.lit("")).contains("\r"))
+    lines = billing.bill_lines(ledger).where(~F.coalesce(F.col("item_name"), F.lit("")).contains("\n"))
+    lines = lines.join(one_line.select("cart_id"), "cart_id").groupBy("cart_id").count()
+    printed = docs.select("cart_id", (F.size(F.split("receipt", "\n")) - 6).alias("n"))
+    checked = lines.join(printed, "cart_id")
+    assert checked.count() > 0 and checked.where("count <> n").count() == 0
