@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 from shopfloor.functions.ordered import DEFAULT_RANGE_WIDTH, running_aggregate
 from shopfloor.schemas import MONEY_TOTAL
 
+# Column layout of a printed bill line (number, item, quantity, line total) and its header labels.
+RECEIPT_LINE_FORMAT = "%-8d %-12s %-12d %-12.2f"
+RECEIPT_HEADER_FORMAT = "%-8s %-12s %-12s %-12s"
+RECEIPT_HEADER = ("Sr.No", "Item", "Quantity", "Cost/Item")
+
 # (upper distance in km, inclusive; charge; label), nearest tier first.
 DELIVERY_TIERS: tuple[tuple[int, str, str], ...] = (
     (15, "50.00", "up to 15 km"),
@@ -147,14 +152,13 @@ def receipts(ledger: DataFrame, carts: DataFrame) -> DataFrame:
     """
     lines = bill_lines(ledger).select(
         "cart_id", "line_no",
-        F.format_string("%-8d %-12s %-12d %-12.2f", F.col("line_no"), F.coalesce(F.col("item_name"), F.lit("")),
+        F.format_string(RECEIPT_LINE_FORMAT, F.col("line_no"), F.coalesce(F.col("item_name"), F.lit("")),
                         F.coalesce(F.col("quantity"), F.lit(0)),
                         F.coalesce(F.col("line_total"), F.lit(0)).cast("double")).alias("text"))
     body = lines.groupBy("cart_id").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "text"))),
                                  lambda s: s["text"]), "\n").alias("_body"))
-    header = F.format_string("%-8s %-12s %-12s %-12s", F.lit("Sr.No"), F.lit("Item"),
-                             F.lit("Quantity"), F.lit("Cost/Item"))
+    header = F.format_string(RECEIPT_HEADER_FORMAT, *[F.lit(label) for label in RECEIPT_HEADER])
     totals = bill_totals(ledger, carts).where(F.col("delivery_charge").isNotNull())
     doc = F.concat_ws(
         "\n",
