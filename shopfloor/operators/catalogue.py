@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+# Allowed length and width, both ends included.
 LENGTH_BOUNDS = (0, 10000)
 WIDTH_BOUNDS = (0, 500)
 # Upper edges of the Small, Medium and Large buckets; longer is Extra Large.

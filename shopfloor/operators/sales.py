@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+# Loyalty rules: bonus dishes, points per currency unit, the bonus multiplier,
+# the welcome window in days after joining, and the promotion's last date.
 BONUS_PRODUCTS = ("sushi",)
 POINTS_RATE = 10
 BONUS_MULTIPLIER = 2

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.parsing import parse_double
 
+# Lines opening each log file (a title and a header), and the temperature a
+# reading must exceed to count as hot.
 PREAMBLE_LINES = 2
 HOT_THRESHOLD = 50.0
 
