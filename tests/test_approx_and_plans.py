@@ -55,7 +55,7 @@ PLAIN_JOBS = [
     sales_jobs.customer_spend, sales_jobs.visit_days, sales_jobs.first_purchase, sales_jobs.top_products,
     sales_jobs.favourite_products, sales_jobs.first_purchase_as_member, sales_jobs.last_purchase_before_joining,
     sales_jobs.spend_before_joining, sales_jobs.loyalty_points, sales_jobs.loyalty_points_all,
-    sales_jobs.promo_points, sales_jobs.member_conversion, sales_jobs.approx_visit_days,
+    sales_jobs.promo_points, sales_jobs.member_conversion, sales_jobs.monthly_sales, sales_jobs.approx_visit_days,
     sales_jobs.approx_customers_per_month, sales_jobs.approx_top_products,
     catalogue_jobs.dimension_outliers, catalogue_jobs.split_product_number, catalogue_jobs.extract_year,
     catalogue_jobs.size_buckets, catalogue_jobs.nth_longest, catalogue_jobs.size_pivot,
