@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import line_dedup
+from shopfloor.llm import line_dedup, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +21,10 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     kept = line_dedup.line_keeps(_table(spark, folder, "documents").select("doc_id", "text"))
     text = line_dedup.keep_lines(F.col("text"), F.col("keep_runs"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"), "keep_runs")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures of every document and whether it is good enough to train on."""
+    documents = _table(spark, folder, "documents")
+    model = quality.train_quality_model(documents, _table(spark, folder, "labels"))
+    return quality.rate_documents(documents, model)
