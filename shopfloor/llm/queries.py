@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import line_dedup, quality
+from shopfloor.llm import line_dedup, quality, secret_scan
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     model = quality.train_quality_model(documents, _table(spark, folder, "labels"))
     return quality.rate_documents(documents, model)
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts per kind, and where they stand."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.findings_by_path(documents, secret_scan.scan_new_blobs(documents))
+    spans = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f["rule"], f["begin"], f["end"])), ",")
+    counts = [F.size(F.array_remove(F.transform("findings", lambda f: f["rule"] == r.kind), False)).cast("long")
+              .alias(f"n_{r.kind}") for r in secret_scan.RULES]
+    return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
