@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import line_dedup, quality, secret_scan
+from shopfloor.llm import line_dedup, quality, secret_scan, substring_dedup, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +38,14 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.array_remove(F.transform("findings", lambda f: f["rule"] == r.kind), False)).cast("long")
               .alias(f"n_{r.kind}") for r in secret_scan.RULES]
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule if any."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Words per document, how many stand in passages of an earlier document, and a digest of the rest."""
+    cut = substring_dedup.cut_repeated_passages(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
