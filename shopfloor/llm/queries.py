@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import line_dedup, quality, secret_scan, substring_dedup, url_filter
+from shopfloor.llm import line_dedup, near_duplicates, quality, secret_scan, substring_dedup, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Words per document, how many stand in passages of an earlier document, and a digest of the rest."""
     cut = substring_dedup.cut_repeated_passages(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
