@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import line_dedup, near_duplicates, quality, secret_scan, substring_dedup, url_filter
+from shopfloor.llm import (
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    quality,
+    secret_scan,
+    substring_dedup,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +62,8 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, also slightly edited, with the edits counted."""
+    return decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
