@@ -167,3 +167,10 @@ def rate_documents(documents: DataFrame, model: QualityModel | None, threshold:
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("quality") >= threshold))
     )
+
+
+def drop_bad_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, all columns, that pass the base rules and a classifier trained on ``labels``."""
+    model = train_quality_model(documents, labels)
+    kept = rate_documents(documents, model).where("kept").select("doc_id")
+    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm import (
     decontamination,
     line_dedup,
+    mixture,
     near_duplicates,
     quality,
     secret_scan,
@@ -67,3 +68,23 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents hold, also slightly edited, with the edits counted."""
     return decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+WEB_SOURCE = "src0"
+MIXTURE_LEVELS = ("domain", "lang", "source")
+MIXTURE_WEIGHTS = {
+    ("web",): 0.4, ("curated",): 0.6,
+    ("web", "en"): 0.5, ("web", "de"): 0.2, ("web", "fr"): 0.2, ("web", "es"): 0.1,
+    ("curated", "en"): 0.4, ("curated", "de"): 0.2, ("curated", "fr"): 0.2, ("curated", "es"): 0.2,
+}
+
+
+def mix_documents(documents: DataFrame) -> DataFrame:
+    """Documents mixed from the web crawl and curated sources, each with its share of languages."""
+    domain = F.when(F.col("source") == WEB_SOURCE, "web").otherwise("curated")
+    return mixture.mix_sources(documents.withColumn("domain", domain), MIXTURE_LEVELS, MIXTURE_WEIGHTS)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents chosen for the training mix, once per epoch they appear in."""
+    return mix_documents(_table(spark, folder, "documents")).drop("text", "n_chars")
