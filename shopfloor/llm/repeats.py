@@ -14,6 +14,8 @@ import pyarrow as pa
 
 from shopfloor.llm import text_arrays as ta
 
+NONE = np.zeros(0, np.uint64)
+
 
 def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A block as words: their hashes, and each row's first (plus the end)."""
@@ -54,8 +56,9 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def anchor_rows(split, length: int, gram: int):
-    """Arrow function: doc_id, text -> doc_id, anchor, places (how often in the document)."""
+def anchor_rows(split, length: int, gram: int, common: np.ndarray = NONE):
+    """Arrow function: doc_id, text -> doc_id, anchor, places (how often in the
+    document), common (whether the anchor is among ``common``)."""
     def run(batches):
         for block in ta.text_blocks(batches, "text"):
             items, first_item = split(*ta.text_bytes(block.column(1)))
@@ -66,14 +69,14 @@ def anchor_rows(split, length: int, gram: int):
             key = ta.mix(anchor[new] + row.astype(np.uint64))
             _, at, places = np.unique(key, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [block.column(0).take(pa.array(row[at])), _signed(anchor[new][at]), pa.array(places.astype(np.int32))],
-                ["doc_id", "anchor", "places"])
+                [block.column(0).take(pa.array(row[at])), _signed(anchor[new][at]), pa.array(places.astype(np.int32)),
+                 pa.array(np.isin(anchor[new][at], common))], ["doc_id", "anchor", "places", "common"])
     return run
 
 
-def window_rows(split, length: int, gram: int):
+def window_rows(split, length: int, gram: int, common: np.ndarray = NONE):
     """Arrow function: doc_id, text, anchors -> doc_id, window (its hash), start,
-    for the windows under the given anchors."""
+    common (as for anchors), for the windows under the given anchors."""
     def run(batches):
         for block in ta.text_blocks(batches, "text"):
             items, first_item = split(*ta.text_bytes(block.column(1)))
@@ -83,8 +86,9 @@ def window_rows(split, length: int, gram: int):
             wanted = lists.flatten().to_numpy().view(np.uint64)
             owner = np.repeat(np.arange(block.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
             chosen = np.isin(ta.mix(anchor + row.astype(np.uint64)), ta.mix(wanted + owner.astype(np.uint64)))
-            starts, row = starts[chosen], row[chosen]
+            starts, row, anchor = starts[chosen], row[chosen], anchor[chosen]
             yield pa.RecordBatch.from_arrays(
                 [block.column(0).take(pa.array(row)), _signed(ta.span_hashes(sums, starts, starts + length)),
-                 pa.array((starts - first_item[row]).astype(np.int32))], ["doc_id", "window", "start"])
+                 pa.array((starts - first_item[row]).astype(np.int32)), pa.array(np.isin(anchor, common))],
+                ["doc_id", "window", "start", "common"])
     return run

@@ -28,20 +28,45 @@ def first_copies(documents: DataFrame) -> DataFrame:
     return content.join(groups, "content").select("doc_id", "first_doc", "copies")
 
 
-def repeated_windows(texts: DataFrame, length: int, gram: int) -> DataFrame:
+def common_anchors(documents: DataFrame, length: int, gram: int, sample_rows: int = 1000) -> np.ndarray:
+    """Anchors found in at least 1 % of a sample of about ``sample_rows`` documents.
+
+    They only steer how rows are dealt to tasks, never what is found. There are at
+    most a hundred times as many as a document has anchors.
+    """
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    every = max(documents.count() // sample_rows, 1)
+    sample = documents.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    rows = sample.mapInArrow(repeats.anchor_rows(repeats.words, length, gram), f"doc_id {id_type}, anchor long, places int, common boolean")
+    often = rows.groupBy("anchor").count().where(F.col("count") >= max(sample_rows // 100, 2)).collect()
+    return np.array(sorted(r.anchor for r in often), np.int64).view(np.uint64)
+
+
+def repeated_windows(texts: DataFrame, length: int, gram: int, common: np.ndarray, salts: int = 256) -> DataFrame:
     """Starts (in words from 0) of windows that a document with a smaller id holds too.
 
-    ``texts`` has doc_id and text, and no text twice. Returns doc_id, starts (array).
+    ``texts`` has doc_id and text, and no text twice. Rows under a ``common`` anchor
+    are dealt out by a salt as well, so none of them piles up in one task. Returns
+    doc_id, starts (array).
     """
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    anchors = texts.mapInArrow(repeats.anchor_rows(repeats.words, length, gram), f"doc_id {id_type}, anchor long, places int")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("docs")).where("docs > 1").select("anchor")
-    by_doc = anchors.select("doc_id", "anchor").join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    salt = F.when(F.col("common"), 1 + F.pmod(F.xxhash64("doc_id"), F.lit(salts))).otherwise(0).alias("salt")
+
+    anchors = texts.mapInArrow(
+        repeats.anchor_rows(repeats.words, length, gram, common), f"doc_id {id_type}, anchor long, places int, common boolean"
+    ).select("doc_id", "anchor", salt).repartition("anchor", "salt")
+    shared = anchors.groupBy("anchor", "salt").agg(F.count("*").alias("docs")).where("docs > 1 or salt > 0").drop("docs")
+    by_doc = anchors.join(shared, ["anchor", "salt"]).groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+
     windows = texts.join(by_doc, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
-        repeats.window_rows(repeats.words, length, gram), f"doc_id {id_type}, window long, start int")
-    owners = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
+        repeats.window_rows(repeats.words, length, gram, common), f"doc_id {id_type}, window long, start int, common boolean"
+    ).select("doc_id", "window", "start", salt).repartition("window", "salt")
+    held = windows.groupBy("window", "salt").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    salted = held.where("salt > 0")
+    over_salts = salted.groupBy("window").agg(F.min("owner").alias("owner"), F.max("last").alias("last"))
+    owners = held.where("salt = 0").unionByName(salted.select("window", "salt").join(over_salts, "window"))
     return (
-        windows.join(owners.drop("last"), "window").where("doc_id > owner")
+        windows.join(owners.where("owner < last").drop("last"), ["window", "salt"]).where("doc_id > owner")
         .groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     )
 
@@ -83,7 +108,7 @@ def cut_repeated_passages(documents: DataFrame, length: int = 13, gram: int = 6)
     id_type = documents.schema["doc_id"].dataType.simpleString()
     # one exchange of the texts, by id, serves all steps
     texts = documents.select("doc_id", "text").where("doc_id is not null").repartition("doc_id").join(first_copies(documents), "doc_id")
-    repeated = repeated_windows(texts.where("doc_id = first_doc").select("doc_id", "text"), length, gram)
+    repeated = repeated_windows(texts.where("doc_id = first_doc").select("doc_id", "text"), length, gram, common_anchors(documents, length, gram))
     return (
         texts.join(repeated, "doc_id", "left").select("doc_id", "text", (F.col("doc_id") > F.col("first_doc")).alias("copy"), "starts")
         .mapInArrow(_cut(length), f"doc_id {id_type}, n_words long, n_removed long, kept string")
