@@ -6,17 +6,20 @@ weighted sampling draws samples that two texts share as often as their weighted
 Jaccard similarity; bands of samples bring candidates together, and the exact
 similarity decides.
 
-Equal texts are collapsed first. In a bucket of candidates each text is
-compared with one leader, another one in each band. Only texts that are then
-still apart from others in their bucket are compared with those, so a group of
-a million near copies costs a few million comparisons and no link is lost.
+Equal texts are collapsed first. In a bucket of candidates every text is
+compared with two leaders: the one that shares most buckets with others, which
+is the likeliest original of a family of copies, and one drawn anew in each
+band. In buckets of up to ``SMALL_BUCKET`` texts those still apart are then
+compared with each other too. So the work grows with the number of texts and
+not with the square of a family's size; in larger families two texts are linked
+if a chain of leaders links them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm import text_arrays as ta
@@ -27,6 +30,7 @@ from shopfloor.sources.tables import write_table
 SHINGLE = 5
 DF_BITS = 16
 BANDS, BAND_ROWS = 16, 4
+SMALL_BUCKET = 16
 
 
 def _shingles(block: pa.RecordBatch):
@@ -156,9 +160,13 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
         .mapInArrow(_sign(rarity), f"doc_id {id_type}, content binary, bands array<long>"), f"{work}/signatures")
     texts = signed.groupBy("content").agg(F.min("doc_id").alias("text_id"), F.min_by("bands", "doc_id").alias("bands"))
     buckets = texts.select("text_id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(
-        F.min_by("text_id", F.xxhash64("bucket", "text_id")).alias("leader"), F.count("*").alias("members")).where("members > 1")
-    members = write_table(buckets.join(shared.drop("members"), "bucket"), f"{work}/members")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    crowded = write_table(buckets.join(shared, "bucket"), f"{work}/crowded")
+    central = crowded.groupBy("text_id").agg(F.sum("size").alias("centrality"))
+    leaders = crowded.join(central, "text_id").groupBy("bucket").agg(
+        F.max_by("text_id", F.struct("centrality", -F.col("text_id"))).alias("leader"),
+        F.min_by("text_id", F.xxhash64("bucket", "text_id")).alias("second"))
+    members = write_table(crowded.join(leaders, "bucket"), f"{work}/members")
     ids = members.select(F.col("text_id").alias("doc_id")).distinct()
     sets = write_table(
         documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
@@ -170,17 +178,17 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
         both = pairs.distinct().join(side("a"), "a").join(side("b"), "b").select("a", "b", "ha", "wa", "hb", "wb")
         return both.mapInArrow(_compare(threshold), f"a {id_type}, b {id_type}")
 
-    def ordered(x: str, y: str) -> DataFrame:
+    def ordered(x: str, y: str) -> list[Column]:
         return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
-    led = linked(members.where("text_id <> leader").select(*ordered("text_id", "leader")))
+    led = linked(members.select("text_id", F.explode(F.array("leader", "second")).alias("other"))
+                 .where("text_id <> other").select(*ordered("text_id", "other")))
     roots = connected_components(led, f"{work}/led")
     rooted = members.join(roots, F.col("text_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "text_id"))
-    main = rooted.where("text_id = leader").select("bucket", F.col("root").alias("main"))
-    rooted = write_table(rooted.join(main, "bucket").select("bucket", "text_id", "leader", "root", "main"), f"{work}/rooted")
-    apart = rooted.where("root <> main").select("bucket", F.col("text_id").alias("x"), F.col("root").alias("x_root"))
-    rest = apart.join(rooted.where("text_id <> leader"), "bucket").where("x_root <> root and (root = main or x < text_id)")
-    links = linked(rest.select(*ordered("x", "text_id"))).unionAll(roots.select(F.col("root").alias("a"), F.col("node").alias("b")))
+    small = rooted.where(F.col("size") <= SMALL_BUCKET).select("bucket", "text_id", "root")
+    other = small.select("bucket", F.col("text_id").alias("other"), F.col("root").alias("other_root"))
+    rest = small.join(other, "bucket").where("text_id < other and root <> other_root")
+    links = linked(rest.select(*ordered("text_id", "other"))).unionAll(roots.select(F.col("root").alias("a"), F.col("node").alias("b")))
     final = connected_components(links, f"{work}/all")
     classes = texts.select("content", "text_id").join(final, F.col("text_id") == F.col("node"), "left").select(
         "content", F.coalesce("root", "text_id").alias("class_id"))

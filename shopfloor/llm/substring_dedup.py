@@ -22,10 +22,10 @@ from shopfloor.llm import text_arrays as ta
 
 
 def first_copies(documents: DataFrame) -> DataFrame:
-    """For every document the smallest id with exactly the same text, and how many have it."""
+    """For every document whether a smaller id has exactly the same text (copy), and how many share it."""
     content = documents.select("doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("content"))
     groups = content.groupBy("content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"))
-    return content.join(groups, "content").select("doc_id", "first_doc", "copies")
+    return content.join(groups, "content").select("doc_id", (F.col("doc_id") > F.col("first_doc")).alias("copy"), "copies")
 
 
 def common_anchors(documents: DataFrame, length: int, gram: int, sample_rows: int = 1000) -> np.ndarray:
@@ -108,8 +108,8 @@ def cut_repeated_passages(documents: DataFrame, length: int = 13, gram: int = 6)
     id_type = documents.schema["doc_id"].dataType.simpleString()
     # one exchange of the texts, by id, serves all steps
     texts = documents.select("doc_id", "text").where("doc_id is not null").repartition("doc_id").join(first_copies(documents), "doc_id")
-    repeated = repeated_windows(texts.where("doc_id = first_doc").select("doc_id", "text"), length, gram, common_anchors(documents, length, gram))
+    repeated = repeated_windows(texts.where("not copy").select("doc_id", "text"), length, gram, common_anchors(documents, length, gram))
     return (
-        texts.join(repeated, "doc_id", "left").select("doc_id", "text", (F.col("doc_id") > F.col("first_doc")).alias("copy"), "starts")
+        texts.join(repeated, "doc_id", "left").select("doc_id", "text", "copy", "starts")
         .mapInArrow(_cut(length), f"doc_id {id_type}, n_words long, n_removed long, kept string")
     )
