@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import (
+    byte_dedup,
     decontamination,
     line_dedup,
     mixture,
@@ -88,3 +89,9 @@ def mix_documents(documents: DataFrame) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents chosen for the training mix, once per epoch they appear in."""
     return mix_documents(_table(spark, folder, "documents")).drop("text", "n_chars")
+
+
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes per document, how many stand in long strings found elsewhere, and a digest of the rest."""
+    cut = byte_dedup.cut_repeated_bytes(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from shopfloor.llm import text_arrays as ta
 
@@ -92,3 +93,78 @@ def window_rows(split, length: int, gram: int, common: np.ndarray = NONE):
                  pa.array((starts - first_item[row]).astype(np.int32)), pa.array(np.isin(anchor, common))],
                 ["doc_id", "window", "start", "common"])
     return run
+
+
+def phrase_rows(split, length: int, gram: int, common: np.ndarray = NONE):
+    """Arrow function: doc_id, text -> one row per phrase: the stretch of items that
+    neighbouring windows with one anchor place cover.
+
+    Gives doc_id, anchor, phrase (hash of its content), start of its first window,
+    windows (how many), common (whether the anchor is among ``common``)."""
+    def run(batches):
+        for block in ta.text_blocks(batches, "text"):
+            items, first_item = split(*ta.text_bytes(block.column(1)))
+            starts, first, place, anchor, sums = anchored_windows(items, first_item, length, gram)
+            new = np.diff(place, prepend=-1) != 0
+            new[first[:-1][first[:-1] < len(place)]] = True
+            begin = np.flatnonzero(new)
+            end = np.append(begin[1:], len(place)) - 1 if len(begin) else begin
+            row = np.searchsorted(first, begin, "right") - 1
+            phrase = ta.span_hashes(sums, starts[begin], starts[end] + length)
+            yield pa.RecordBatch.from_arrays(
+                [block.column(0).take(pa.array(row)), _signed(anchor[begin]), _signed(phrase),
+                 pa.array((starts[begin] - first_item[row]).astype(np.int32)), pa.array((end - begin + 1).astype(np.int32)),
+                 pa.array(np.isin(anchor[begin], common))], ["doc_id", "anchor", "phrase", "start", "windows", "common"])
+    return run
+
+
+def phrase_windows(split, length: int):
+    """Arrow function: doc_id, text, phrases (start, windows, many, common) -> doc_id,
+    window (its hash), start, many, common, for every window of the given phrases."""
+    def run(batches):
+        for block in ta.text_blocks(batches, "text"):
+            items, first_item = split(*ta.text_bytes(block.column(1)))
+            sums, lists = ta.prefix_hashes(items), block.column(2)
+            start, windows, many, common = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
+            row = np.repeat(np.arange(block.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
+            of = np.repeat(np.arange(len(start)), windows)
+            at = start[of] + np.arange(len(of)) - (np.cumsum(windows) - windows)[of]
+            places = first_item[row[of]] + at
+            yield pa.RecordBatch.from_arrays(
+                [block.column(0).take(pa.array(row[of])), _signed(ta.span_hashes(sums, places, places + length)),
+                 pa.array(at.astype(np.int32)), pa.array(many[of]), pa.array(common[of])],
+                ["doc_id", "window", "start", "many", "common"])
+    return run
+
+
+def common_anchors(documents, split, length: int, gram: int, sample_rows: int = 1000) -> np.ndarray:
+    """Anchors found in at least 1 % of a sample of about ``sample_rows`` documents.
+
+    They only steer how rows are dealt to tasks, never what is found. There are at
+    most a hundred times as many as a document has anchors.
+    """
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    every = max(documents.count() // sample_rows, 1)
+    sample = documents.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    rows = sample.mapInArrow(anchor_rows(split, length, gram), f"doc_id {id_type}, anchor long, places int, common boolean")
+    often = rows.groupBy("anchor").count().where(F.col("count") >= max(sample_rows // 100, 2)).collect()
+    return np.array(sorted(r.anchor for r in often), np.int64).view(np.uint64)
+
+
+def salt_common(salts: int = 256):
+    """A salt that spreads rows marked ``common`` over tasks; 0 for all others."""
+    return F.when(F.col("common"), 1 + F.pmod(F.xxhash64("doc_id"), F.lit(salts))).otherwise(0).alias("salt")
+
+
+def first_copies(documents):
+    """For every document whether a smaller id has exactly the same text (copy), and how many share it."""
+    content = documents.select("doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("content"))
+    groups = content.groupBy("content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"))
+    return content.join(groups, "content").select("doc_id", (F.col("doc_id") > F.col("first_doc")).alias("copy"), "copies")
+
+
+def with_copies(documents):
+    """doc_id, text and the columns of ``first_copies``, dealt by doc_id: one exchange
+    of the texts that all later steps share."""
+    texts = documents.select("doc_id", "text").where("doc_id is not null").repartition("doc_id")
+    return texts.join(first_copies(documents), "doc_id")

@@ -21,28 +21,7 @@ from shopfloor.llm import repeats
 from shopfloor.llm import text_arrays as ta
 
 
-def first_copies(documents: DataFrame) -> DataFrame:
-    """For every document whether a smaller id has exactly the same text (copy), and how many share it."""
-    content = documents.select("doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("content"))
-    groups = content.groupBy("content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"))
-    return content.join(groups, "content").select("doc_id", (F.col("doc_id") > F.col("first_doc")).alias("copy"), "copies")
-
-
-def common_anchors(documents: DataFrame, length: int, gram: int, sample_rows: int = 1000) -> np.ndarray:
-    """Anchors found in at least 1 % of a sample of about ``sample_rows`` documents.
-
-    They only steer how rows are dealt to tasks, never what is found. There are at
-    most a hundred times as many as a document has anchors.
-    """
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    every = max(documents.count() // sample_rows, 1)
-    sample = documents.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    rows = sample.mapInArrow(repeats.anchor_rows(repeats.words, length, gram), f"doc_id {id_type}, anchor long, places int, common boolean")
-    often = rows.groupBy("anchor").count().where(F.col("count") >= max(sample_rows // 100, 2)).collect()
-    return np.array(sorted(r.anchor for r in often), np.int64).view(np.uint64)
-
-
-def repeated_windows(texts: DataFrame, length: int, gram: int, common: np.ndarray, salts: int = 256) -> DataFrame:
+def repeated_windows(texts: DataFrame, length: int, gram: int, common: np.ndarray) -> DataFrame:
     """Starts (in words from 0) of windows that a document with a smaller id holds too.
 
     ``texts`` has doc_id and text, and no text twice. Rows under a ``common`` anchor
@@ -50,7 +29,7 @@ def repeated_windows(texts: DataFrame, length: int, gram: int, common: np.ndarra
     doc_id, starts (array).
     """
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    salt = F.when(F.col("common"), 1 + F.pmod(F.xxhash64("doc_id"), F.lit(salts))).otherwise(0).alias("salt")
+    salt = repeats.salt_common()
 
     anchors = texts.mapInArrow(
         repeats.anchor_rows(repeats.words, length, gram, common), f"doc_id {id_type}, anchor long, places int, common boolean"
@@ -106,9 +85,9 @@ def cut_repeated_passages(documents: DataFrame, length: int = 13, gram: int = 6)
     left, joined by single spaces.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    # one exchange of the texts, by id, serves all steps
-    texts = documents.select("doc_id", "text").where("doc_id is not null").repartition("doc_id").join(first_copies(documents), "doc_id")
-    repeated = repeated_windows(texts.where("not copy").select("doc_id", "text"), length, gram, common_anchors(documents, length, gram))
+    texts = repeats.with_copies(documents)
+    common = repeats.common_anchors(documents, repeats.words, length, gram)
+    repeated = repeated_windows(texts.where("not copy").select("doc_id", "text"), length, gram, common)
     return (
         texts.join(repeated, "doc_id", "left").select("doc_id", "text", "copy", "starts")
         .mapInArrow(_cut(length), f"doc_id {id_type}, n_words long, n_removed long, kept string")
