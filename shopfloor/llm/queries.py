@@ -15,6 +15,7 @@ from shopfloor.llm import (
     line_dedup,
     mixture,
     near_duplicates,
+    ngram_scores,
     quality,
     secret_scan,
     substring_dedup,
@@ -95,3 +96,8 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes per document, how many stand in long strings found elsewhere, and a digest of the rest."""
     cut = byte_dedup.cut_repeated_bytes(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How usual each document's wording is in the corpus, as a mean log score per word."""
+    return ngram_scores.backoff_scores(_table(spark, folder, "documents"))
