@@ -6,15 +6,14 @@ length. They are split by prefixes of variable length: a short gram inside
 each window (its anchor, see ``repeats``) stands for the first split, and only
 groups that hold more than one document are split further, by the whole window.
 A window that ends up in one group with another document's is a node of the
-suffix tree at that depth with several leaves, and so a repeat. Groups are keys
-of ordinary aggregations, so none has to fit a task.
+suffix tree at that depth with several leaves, and so a repeat.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.llm import repeats
@@ -28,26 +27,22 @@ def repeated_windows(texts: DataFrame, length: int, gram: int, common: np.ndarra
     are dealt out by a salt as well, so none of them piles up in one task. Returns
     doc_id, starts (array).
     """
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    salt = repeats.salt_common()
+    id_type, salt = texts.schema["doc_id"].dataType.simpleString(), repeats.salt_common()
 
+    # counted in windows over the dealt rows, so each row is moved once
     anchors = texts.mapInArrow(
         repeats.anchor_rows(repeats.words, length, gram, common), f"doc_id {id_type}, anchor long, places int, common boolean"
-    ).select("doc_id", "anchor", salt).repartition("anchor", "salt")
-    shared = anchors.groupBy("anchor", "salt").agg(F.count("*").alias("docs")).where("docs > 1 or salt > 0").drop("docs")
-    by_doc = anchors.join(shared, ["anchor", "salt"]).groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    ).select("doc_id", "anchor", salt).withColumn("docs", F.count("*").over(Window.partitionBy("anchor", "salt")))
+    by_doc = anchors.where("docs > 1 or salt > 0").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
     windows = texts.join(by_doc, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
         repeats.window_rows(repeats.words, length, gram, common), f"doc_id {id_type}, window long, start int, common boolean"
-    ).select("doc_id", "window", "start", salt).repartition("window", "salt")
-    held = windows.groupBy("window", "salt").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    salted = held.where("salt > 0")
-    over_salts = salted.groupBy("window").agg(F.min("owner").alias("owner"), F.max("last").alias("last"))
-    owners = held.where("salt = 0").unionByName(salted.select("window", "salt").join(over_salts, "window"))
-    return (
-        windows.join(owners.where("owner < last").drop("last"), ["window", "salt"]).where("doc_id > owner")
-        .groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    )
+    ).select("doc_id", "window", "start", salt).withColumn("owner", F.min("doc_id").over(Window.partitionBy("window", "salt")))
+    later = windows.where("doc_id > owner")
+    # the first document of each salt may still come after that of another
+    firsts = windows.where(F.when(F.col("salt") > 0, F.col("doc_id") == F.col("owner")))
+    late_firsts = firsts.withColumn("owner", F.min("doc_id").over(Window.partitionBy("window"))).where("doc_id > owner")
+    return later.unionAll(late_firsts).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
 def _cut(length: int):
