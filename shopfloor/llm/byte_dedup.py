@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.llm import repeats
@@ -29,27 +29,29 @@ def repeated_windows(texts: DataFrame, length: int, gram: int, common: np.ndarra
     phrases = texts.mapInArrow(
         repeats.phrase_rows(repeats.single_bytes, length, gram, common),
         f"doc_id {id_type}, anchor long, phrase long, start int, windows int, common boolean",
-    ).select("doc_id", "anchor", "phrase", "start", "windows", salt).repartition("anchor", "salt")
-    dictionary = phrases.groupBy("anchor", "salt", "phrase").agg(
-        F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "windows")).alias("example"))
-    mixed = dictionary.groupBy("anchor", "salt").agg(F.count("*").alias("kinds")).where("kinds > 1 or salt > 0").drop("kinds")
-    examples = dictionary.join(mixed, ["anchor", "salt"]).groupBy(F.col("example.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(
-        "example.start", "example.windows", (F.col("times") > 1).alias("many"), (F.col("salt") > 0).alias("common"))).alias("phrases"))
+    ).select("doc_id", "anchor", "phrase", "start", "windows", salt)
+    same_trigger, same_phrase = Window.partitionBy("anchor", "salt"), Window.partitionBy("anchor", "salt", "phrase")
+    phrases = phrases.withColumns({
+        "times": F.count("*").over(same_phrase), "nth": F.row_number().over(same_phrase.orderBy("doc_id", "start")),
+        "mixed": F.min("phrase").over(same_trigger) < F.max("phrase").over(same_trigger)})
+    whole = phrases.where("times > 1").select("doc_id", "start", "windows")
+    examples = phrases.where("nth = 1 and (mixed or salt > 0)").groupBy("doc_id").agg(F.collect_list(F.struct(
+        "start", "windows", (F.col("times") > 1).alias("many"), (F.col("salt") > 0).alias("common"))).alias("phrases"))
 
+    same_window = Window.partitionBy("window", "salt")
     windows = texts.join(examples, "doc_id").select("doc_id", "text", "phrases").mapInArrow(
         repeats.phrase_windows(repeats.single_bytes, length),
         f"doc_id {id_type}, window long, start int, many boolean, common boolean",
-    ).select("doc_id", "window", "start", "many", salt).repartition("window", "salt")
-    held = windows.groupBy("window", "salt").agg(F.sum(F.when(F.col("many"), 2).otherwise(1)).alias("times"))
-    salted = held.where("salt > 0")
-    over_salts = salted.groupBy("window").agg(F.sum("times").alias("times"))
-    again = held.where("salt = 0").unionByName(salted.select("window", "salt").join(over_salts, "window")).where("times > 1")
-    parts = windows.where("not many").join(again.drop("times"), ["window", "salt"]).select("doc_id", "start", F.lit(1).alias("windows"))
-    whole = phrases.join(dictionary.where("times > 1").select("anchor", "salt", "phrase"), ["anchor", "salt", "phrase"])
-    return (
-        parts.unionByName(whole.select("doc_id", "start", "windows"))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
-    )
+    ).select("doc_id", "window", "start", "many", salt).withColumns({
+        "times": F.sum(F.when(F.col("many"), 2).otherwise(1)).over(same_window),
+        "nth": F.row_number().over(same_window.orderBy("doc_id", "start"))})
+    again = windows.where("times > 1 and not many")
+    # a window found once under its salt may stand under another
+    one_per_salt = windows.where(F.when(F.col("salt") > 0, F.col("nth") == 1))
+    again_elsewhere = one_per_salt.withColumn("all_times", F.sum("times").over(Window.partitionBy("window"))).where(
+        "times = 1 and all_times > 1")
+    parts = again.select("doc_id", "start").unionAll(again_elsewhere.select("doc_id", "start")).withColumn("windows", F.lit(1))
+    return parts.unionByName(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
 
 
 def _cut(length: int):
