@@ -100,7 +100,7 @@ def _pieces(model: _Model, partitions: int):
 
     What can be scored here already comes as a piece without pairs, in partition -1."""
     def run(batches):
-        for block in ta.text_blocks(batches, "text", 2 << 20):
+        for block in ta.text_blocks(batches, "text"):
             ids = np.array(block.column(0).to_numpy(zero_copy_only=False), np.int64)
             words, first, pairs, rows = _words_and_pairs(block)
             known, at = _known(model.common, pairs)
@@ -144,7 +144,7 @@ def _score_partition(model: _Model):
 
 
 def backoff_scores(documents: DataFrame, discount: float = 0.4, min_count: int = 2, sample_rows: int = 1000,
-                   partition_words: int = 2_000_000) -> DataFrame:
+                   partition_words: int = 1_000_000) -> DataFrame:
     """doc_id, n_words and mean_log_score of every document under the corpus' own counts.
 
     ``documents`` needs doc_id (an integer, unique, not null) and text; other
