@@ -167,7 +167,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
         F.max_by("text_id", F.struct("centrality", -F.col("text_id"))).alias("leader"),
         F.min_by("text_id", F.xxhash64("bucket", "text_id")).alias("second"))
     members = write_table(crowded.join(leaders, "bucket"), f"{work}/members")
-    ids = members.select(F.col("text_id").alias("doc_id")).distinct()
+    # these ids grow with the corpus, so they are never broadcast
+    ids = members.select(F.col("text_id").alias("doc_id")).distinct().hint("merge")
     sets = write_table(
         documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
         .mapInArrow(_weighted_sets(rarity), f"doc_id {id_type}, shingles binary, weights binary"), f"{work}/sets")
