@@ -34,9 +34,12 @@ def repeated_windows(texts: DataFrame, length: int, gram: int, common: np.ndarra
     phrases = phrases.withColumns({
         "times": F.count("*").over(same_phrase), "nth": F.row_number().over(same_phrase.orderBy("doc_id", "start")),
         "mixed": F.min("phrase").over(same_trigger) < F.max("phrase").over(same_trigger)})
-    whole = phrases.where("times > 1").select("doc_id", "start", "windows")
-    examples = phrases.where("nth = 1 and (mixed or salt > 0)").groupBy("doc_id").agg(F.collect_list(F.struct(
-        "start", "windows", (F.col("times") > 1).alias("many"), (F.col("salt") > 0).alias("common"))).alias("phrases"))
+    example = F.expr("nth = 1 and (mixed or salt > 0)")
+    by_doc = phrases.where((F.col("times") > 1) | example).groupBy("doc_id").agg(F.collect_list(F.struct(
+        "start", "windows", (F.col("times") > 1).alias("many"), (F.col("salt") > 0).alias("common"),
+        example.alias("example"))).alias("phrases"))
+    whole = by_doc.select("doc_id", F.inline("phrases")).where("many").select("doc_id", "start", "windows")
+    examples = by_doc.withColumn("phrases", F.filter("phrases", lambda p: p["example"])).where(F.size("phrases") > 0)
 
     same_window = Window.partitionBy("window", "salt")
     windows = texts.join(examples, "doc_id").select("doc_id", "text", "phrases").mapInArrow(

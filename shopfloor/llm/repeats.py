@@ -125,7 +125,7 @@ def phrase_windows(split, length: int):
         for block in ta.text_blocks(batches, "text"):
             items, first_item = split(*ta.text_bytes(block.column(1)))
             sums, lists = ta.prefix_hashes(items), block.column(2)
-            start, windows, many, common = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
+            start, windows, many, common = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten()[:4])
             row = np.repeat(np.arange(block.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
             of = np.repeat(np.arange(len(start)), windows)
             at = start[of] + np.arange(len(of)) - (np.cumsum(windows) - windows)[of]
