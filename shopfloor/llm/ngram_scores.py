@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm import text_arrays as ta
 
-SLOT_BITS = 21
+SLOT_BITS = 20
 SLICE = 1 << 14
 
 
@@ -62,10 +62,9 @@ def _count(common: np.ndarray):
             for slots in _slots(words):
                 np.add.at(counts, slots, 1)
             counts[2 << SLOT_BITS :] += np.bincount(_known(common, pairs)[1], minlength=len(common))
-        slices = range(0, len(counts), SLICE)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([i // SLICE for i in slices]), pa.array([counts[i : i + SLICE].tobytes() for i in slices], pa.binary())],
-            ["slice", "counts"])
+        for at in range(0, len(counts), SLICE):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([at // SLICE]), pa.array([counts[at : at + SLICE].tobytes()], pa.binary())], ["slice", "counts"])
     return run
 
 
@@ -144,7 +143,7 @@ def _score_partition(model: _Model):
 
 
 def backoff_scores(documents: DataFrame, discount: float = 0.4, min_count: int = 2, sample_rows: int = 1000,
-                   partition_words: int = 1_000_000) -> DataFrame:
+                   partition_words: int = 500_000) -> DataFrame:
     """doc_id, n_words and mean_log_score of every document under the corpus' own counts.
 
     ``documents`` needs doc_id (an integer, unique, not null) and text; other
