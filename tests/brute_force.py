@@ -3,6 +3,8 @@ time, used to check the parallel operators on small tables."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 
 
@@ -61,3 +63,34 @@ def serve_requests(items: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
         else:
             out.append((r.seq, r.cart_id, item_id, qty, "insufficient_stock", stock[int(item_id)]))
     return pd.DataFrame(out, columns=["seq", "cart_id", "item_id", "quantity", "status", "stock_after"])
+
+
+def points(purchases: list[dict], menu: list[dict], members: list[dict]) -> dict[str, dict]:
+    """Loyalty points row by row: before joining, over everything, and in the promotion.
+
+    A unit of currency earns ten points, sushi twice that. The promotion runs to the
+    end of January 2021 and doubles everything from the join date to seven days later.
+    A customer whose every amount is unknown has unknown points.
+    """
+    dishes = {m["product_id"]: m for m in menu}
+    joined: dict = {}
+    for m in members:
+        if m["customer_id"] is not None and m["join_date"] is not None:
+            joined[m["customer_id"]] = min(m["join_date"], joined.get(m["customer_id"], m["join_date"]))
+    totals: dict[str, dict] = {"joined": {}, "all": {}, "promo": {}}
+    for p in purchases:
+        customer, day, dish = p["customer_id"], p["order_date"], dishes.get(p["product_id"])
+        if dish is None or customer is None:
+            continue
+        sushi, join = dish["product_name"] == "sushi", joined.get(customer)
+        earned = {"all": 20 if sushi else 10}
+        if join is not None and day is not None:
+            if day < join:
+                earned["joined"] = earned["all"]
+            if day <= dt.date(2021, 1, 31):
+                earned["promo"] = 20 if sushi or 0 <= (day - join).days <= 7 else 10
+        for kind, rate in earned.items():
+            before = totals[kind].setdefault(customer, None)
+            if dish["price"] is not None:
+                totals[kind][customer] = (before or 0) + rate * dish["price"]
+    return totals

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from brute_force import points
 from oracle import assert_same
 
 from shopfloor import schemas
 from shopfloor.operators import sales, sales_sql
 from shopfloor.plans import sales as jobs
+from shopfloor.sources.tables import read_tables
 
 
 def d(month_day: str) -> dt.date:
@@ -112,11 +114,7 @@ CASES = {
     "last_purchase_before_joining": (jobs.last_purchase_before_joining,
                                      sales_sql.LAST_PURCHASE_BEFORE_JOINING_SQL),
     "spend_before_joining": (jobs.spend_before_joining, sales_sql.SPEND_BEFORE_JOINING_SQL),
-    "loyalty_points": (jobs.loyalty_points, sales_sql.LOYALTY_POINTS_SQL),
-    "loyalty_points_all": (jobs.loyalty_points_all, sales_sql.LOYALTY_POINTS_ALL_SQL),
-    "promo_points": (jobs.promo_points, sales_sql.PROMO_POINTS_SQL),
     "member_conversion": (jobs.member_conversion, sales_sql.MEMBER_CONVERSION_SQL),
-    "loyalty_report": (jobs.loyalty_report, sales_sql.LOYALTY_REPORT_SQL),
     "monthly_sales": (jobs.monthly_sales, sales_sql.MONTHLY_SALES_SQL),
 }
 
@@ -127,6 +125,30 @@ def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     assert_same(job(spark, odd), sql, odd)
 
 
+def test_points_match_a_plain_calculation(spark, odd):
+    purchases, menu, members = ([r.asDict() for r in df.collect()] for df in read_tables(spark, odd, "purchases", "menu", "members"))
+    expected = points(purchases, menu, members)
+    for name, job in (("joined", jobs.loyalty_points), ("all", jobs.loyalty_points_all), ("promo", jobs.promo_points)):
+        assert {r.customer_id: r.total_points for r in job(spark, odd).collect()} == expected[name], name
+
+
+def test_loyalty_report_agrees_with_the_single_questions(spark, odd):
+    report = {r.customer_id: r for r in jobs.loyalty_report(spark, odd).collect()}
+    columns = {
+        "total_amount": (jobs.customer_spend, "total_amount"), "visit_days": (jobs.visit_days, "visit_days"),
+        "first_product": (jobs.first_purchase, "product_name"),
+        "first_member_product": (jobs.first_purchase_as_member, "product_name"),
+        "last_product_before_joining": (jobs.last_purchase_before_joining, "product_name"),
+        "items_before_joining": (jobs.spend_before_joining, "total_items"),
+        "amount_before_joining": (jobs.spend_before_joining, "total_amount_spent"),
+        "points": (jobs.loyalty_points, "total_points"), "promo_points": (jobs.promo_points, "total_points"),
+    }
+    for column, (job, answer) in columns.items():
+        single = {r.customer_id: r[answer] for r in job(spark, odd).collect()}
+        assert {c: r[column] for c, r in report.items()} == {c: single.get(c) for c in report}, column
+        assert set(single) <= set(report)
+
+
 def test_load_sales_tables_appends_each_run(spark, sf_small):
     from shopfloor.session import new_work_dir
     from shopfloor.sources.catalog import read_database_tables
