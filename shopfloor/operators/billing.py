@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from shopfloor.functions.ordered import DEFAULT_RANGE_WIDTH, running_aggregate
 from shopfloor.schemas import MONEY_TOTAL
 
-# Column layout of a printed bill line (number, item, quantity, line total) and its header labels.
-RECEIPT_LINE_FORMAT = "%-8d %-12s %-12d %-12.2f"
-RECEIPT_HEADER_FORMAT = "%-8s %-12s %-12s %-12s"
-RECEIPT_HEADER = ("Sr.No", "Item", "Quantity", "Cost/Item")
+# A printed bill line: units and article on the left, the line's amount on the right.
+RECEIPT_LINE_FORMAT = "%4s. %6s x %-30s %14s"
+RECEIPT_COLUMNS = ("Line", "Units", "Article", "Line total")
 
 # (upper distance in km, inclusive; charge; label), nearest tier first.
 DELIVERY_TIERS: tuple[tuple[int, str, str], ...] = (
@@ -146,19 +145,18 @@ def undeliverable_carts(carts: DataFrame, per_cart: DataFrame) -> DataFrame:
 def receipts(ledger: DataFrame, carts: DataFrame) -> DataFrame:
     """One printable bill per deliverable cart.
 
-    The bill lists each line's number, item, quantity and line total in fixed
-    columns, then the items total, the bill total with delivery, and the
+    The bill lists each line's number, units, article and total in fixed columns,
+    blank where unknown, then the items total, the bill total with delivery, and the
     customer's name and address.
     """
     lines = bill_lines(ledger).select(
         "cart_id", "line_no",
-        F.format_string(RECEIPT_LINE_FORMAT, F.col("line_no"), F.coalesce(F.col("item_name"), F.lit("")),
-                        F.coalesce(F.col("quantity"), F.lit(0)),
-                        F.coalesce(F.col("line_total"), F.lit(0)).cast("double")).alias("text"))
+        F.format_string(RECEIPT_LINE_FORMAT, *[F.coalesce(F.col(c).cast("string"), F.lit(""))
+                                               for c in ("line_no", "quantity", "item_name", "line_total")]).alias("text"))
     body = lines.groupBy("cart_id").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "text"))),
                                  lambda s: s["text"]), "\n").alias("_body"))
-    header = F.format_string(RECEIPT_HEADER_FORMAT, *[F.lit(label) for label in RECEIPT_HEADER])
+    header = F.format_string(RECEIPT_LINE_FORMAT.replace(". ", "  ").replace(" x ", "   "), *[F.lit(label) for label in RECEIPT_COLUMNS])
     totals = bill_totals(ledger, carts).where(F.col("delivery_charge").isNotNull())
     doc = F.concat_ws(
         "\n",

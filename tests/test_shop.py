@@ -67,6 +67,10 @@ def test_stock_ledger_and_bills(shop_tables):
     assert set(docs) == {1, 2}
     assert "Biscuits" in docs[1] and "Name: Ann" in docs[1] and "1932.00" in docs[1]
     lines = billing.bill_lines(ledger).where("cart_id = 1").orderBy("line_no").collect()
+    printed = docs[1].split("\n")
+    assert printed[1].split() == ["Line", "Units", "Article", "Line", "total"]
+    assert [p.split()[-1] for p in printed[2:6]] == [str(r.line_total) for r in lines]
+    assert len({len(p) for p in printed[1:6]}) == 1
     assert [r.line_no for r in lines] == [1, 2, 3, 4]
 
 
