@@ -18,7 +18,7 @@ from shopfloor.sources.csv_files import READ_OPTIONS
 def start_csv_ingest(spark: SparkSession, folder: str, schema: StructType, table: str, checkpoint: str,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start appending rows of new CSV files in ``folder`` to the Parquet table at ``table``."""
-    reader = spark.readStream.schema(schema).options(**READ_OPTIONS)
+    reader = spark.readStream.schema(schema).options(**READ_OPTIONS, recursiveFileLookup="true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.csv(folder).writeStream.format("parquet").outputMode("append")

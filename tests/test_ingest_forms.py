@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import subprocess
+import sys
+import time
 import uuid
 
 import pytest
 from oracle import assert_same, rows
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shopfloor import schemas
 from shopfloor.operators import validation, validation_sql
@@ -70,7 +74,9 @@ def test_validation_matches_reference_sql(spark, odd, name, sql):
 
 
 def _data_files(folder):
-    return [os.path.join(folder, f) for f in os.listdir(folder) if not f.startswith(("_", "."))]
+    """CSV files of finished runs."""
+    return [os.path.join(at, f) for at, _, files in os.walk(folder) for f in files
+            if f.endswith(".csv") and "/_" not in at]
 
 
 def test_csv_export_bounds_rows_and_appends(spark, sf_small, scratch):
@@ -89,6 +95,33 @@ def test_csv_export_bounds_rows_and_appends(spark, sf_small, scratch):
     assert read_csv_parts(spark, folder, schemas.STAFF_RECORDS).count() == 2 * staff.count()
 
 
+DYING_EXPORT = """
+import sys, time
+from pyspark.sql import SparkSession, functions as F
+from shopfloor.sources.csv_export import export_csv_parts
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+slow = F.udf(lambda i: time.sleep(120) or i if i == 99 else i, "long")
+export_csv_parts(spark.range(0, 100, 1, 4).select(slow("id").alias("id")), sys.argv[1], 1000)
+"""
+
+
+def test_export_after_a_killed_run_has_every_row_once(spark, scratch):
+    folder = f"{scratch}/parts"
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    child = subprocess.Popen([sys.executable, "-c", DYING_EXPORT, folder], env={**os.environ, "PYTHONPATH": root}, cwd=scratch)
+    for _ in range(600):
+        committed = [d for at, dirs, _ in os.walk(folder) for d in dirs if d.startswith("task_")]
+        if len(committed) >= 3:
+            break
+        time.sleep(0.1)
+    child.kill()
+    child.wait()
+    assert len(committed) >= 3
+    export_csv_parts(spark.range(100), folder, rows_per_file=1000)
+    back = read_csv_parts(spark, folder, StructType([StructField("id", LongType())]))
+    assert sorted(r.id for r in back.collect()) == list(range(100))
+
+
 def test_csv_keeps_awkward_text(spark, scratch):
     # Made-up staff rows with quotes, commas, line breaks, padding and non-Latin text.
     notes = ['said "hi"', "a, b", "line1\nline2", "  padded  ", "naïve 東京", "", None]
