@@ -55,10 +55,20 @@ def keyed_batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def one_attempt_per_batch(rows: DataFrame) -> DataFrame:
-    """Keep the rows of one completed attempt (the greatest name) of each batch."""
-    chosen = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch", "attempt"], "left_semi")
+def finished_attempts(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> dict[int, str]:
+    """One finished attempt per batch: batch id -> folder. An attempt counts once it holds ``marker``."""
+    top, fs = _fs(spark, root)
+    done: dict[int, str] = {}
+    for batch in fs.listStatus(top) if fs.exists(top) else []:
+        name = batch.getPath().getName()
+        if not name.startswith("batch="):
+            continue
+        key = int(name.split("=", 1)[1])
+        for attempt in fs.listStatus(batch.getPath()):
+            path = attempt.getPath().toString()
+            if "/attempt=" in path and fs.exists(_fs(spark, f"{path}/{marker}")[0]):
+                done[key] = max(done.get(key, path), path)
+    return done
 
 
 def latest_rows(spark: SparkSession, sink: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
@@ -66,9 +76,10 @@ def latest_rows(spark: SparkSession, sink: str, schema: StructType, keys: Sequen
     values = [f.name for f in schema.fields if f.name not in keys]
     full = StructType(list(schema.fields) + [StructField("batch", LongType()),
                                               StructField("attempt", StringType())])
-    if not is_directory(spark, sink):
+    finished = finished_attempts(spark, sink)
+    if not finished:
         return spark.createDataFrame([], schema)
-    rows = one_attempt_per_batch(spark.read.schema(full).parquet(sink))
+    rows = spark.read.schema(full).option("basePath", sink).parquet(*finished.values())
     return (
         rows.groupBy(*keys)
         .agg(F.max_by(F.struct(*values), "batch").alias("_latest"))

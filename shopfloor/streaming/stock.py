@@ -18,35 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopfloor import schemas
 from shopfloor.operators.stock_manager import stock_manager_apply
-from shopfloor.streaming.sinks import attempt_path
+from shopfloor.streaming.sinks import attempt_path, finished_attempts
 
 SEED = -1
 
 
-def _listing(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, root
-
-
 def _completed(spark: SparkSession, state: str) -> dict[int, str]:
-    """Completed snapshot attempts: batch id -> attempt folder (the greatest name)."""
-    jvm, fs, root = _listing(spark, state)
-    done: dict[int, str] = {}
-    if not fs.exists(root):
-        return done
-    for batch in fs.listStatus(root):
-        name = batch.getPath().getName()
-        if not name.startswith("batch="):
-            continue
-        for attempt in fs.listStatus(batch.getPath()):
-            marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "applied/_SUCCESS")
-            if attempt.getPath().getName().startswith("attempt=") and fs.exists(marker):
-                key = int(name.split("=", 1)[1])
-                path = attempt.getPath().toString()
-                done[key] = max(done.get(key, path), path)
-    return done
+    """Completed snapshots: batch id -> attempt folder."""
+    return finished_attempts(spark, state, "applied/_SUCCESS")
 
 
 def _read_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -55,6 +55,16 @@ def test_spend_stream_survives_restart(spark, odd, scratch):
     assert rows(got) == rows(want)
 
 
+def test_half_written_attempts_are_not_read(spark, scratch):
+    """A batch whose second attempt was cut short still gives the first one's rows."""
+    whole = spark.createDataFrame([("A", 1), ("B", 2)], streams.SPEND)
+    whole.write.parquet(f"{scratch}/sink/batch=0/attempt=0")
+    whole.limit(1).write.parquet(f"{scratch}/sink/batch=0/attempt=1")
+    os.remove(f"{scratch}/sink/batch=0/attempt=1/_SUCCESS")
+    got = latest_rows(spark, f"{scratch}/sink", streams.SPEND, ["customer_id"])
+    assert {tuple(r) for r in got.collect()} == {("A", 1), ("B", 2)}
+
+
 def test_sensor_streams_survive_restart(spark, odd, scratch):
     def start_all(s):
         sensor_streams.start_quarantine(s, f"{scratch}/bad", f"{scratch}/ck_bad").awaitTermination()
