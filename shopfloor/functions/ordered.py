@@ -28,16 +28,16 @@ def order_range(order_col: str, width: int) -> Column:
     return ((value - F.pmod(value, F.lit(int(width)))) / F.lit(int(width))).cast("long")
 
 
-_COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
+_COMBINE = {"sum": F.sum, "min": F.min, "max": F.max, "last": lambda c: F.last(c, ignorenulls=True)}
 
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order_col: str, value: Column,
                       out_col: str, how: str = "sum", descending: bool = False,
                       width: int = DEFAULT_RANGE_WIDTH, tie_order: Sequence[Column] = (),
                       null_keys: bool = False) -> DataFrame:
-    """Add ``out_col``: ``how`` ("sum", "min" or "max") of ``value`` over rows with
-    equal ``keys`` whose ``order_col`` comes at or before this row's, in ascending
-    order, or at or after it when ``descending``.
+    """Add ``out_col``: ``how`` ("sum", "min", "max" or "last") of ``value`` over rows
+    with equal ``keys`` whose ``order_col`` comes at or before this row's, in ascending
+    order, or at or after it when ``descending``. "last" is the latest non-null value.
 
     ``order_col`` must be an integer column without nulls. Keys must not be
     null unless ``null_keys`` is set, which makes null a group of its own at
@@ -53,11 +53,13 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order_col: str, value:
     combine = _COMBINE[how]
     direction = (lambda c: F.col(c).desc()) if descending else (lambda c: F.col(c).asc())
     per_range = W.partitionBy(*keys, "_range")
+    in_order = per_range.orderBy(direction(order_col), *tie_order)
+    whole = in_order.rowsBetween(W.unboundedPreceding, W.unboundedFollowing) if how == "last" else per_range
     local = (
         df.withColumns({"_range": order_range(order_col, width), "_value": value})
         .withColumn("_local", combine("_value").over(
-            per_range.orderBy(direction(order_col), *tie_order).rowsBetween(W.unboundedPreceding, W.currentRow)))
-        .withColumn("_range_part", combine("_value").over(per_range))
+            in_order.rowsBetween(W.unboundedPreceding, W.currentRow)))
+        .withColumn("_range_part", combine("_value").over(whole))
     )
     parts = local.groupBy(*keys, "_range").agg(F.first("_range_part").alias("_range_part"))
     earlier = (W.partitionBy(*keys) if keys else W).orderBy(direction("_range")).rowsBetween(
@@ -65,6 +67,8 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order_col: str, value:
     offset = combine("_range_part").over(earlier).alias("_offset")
     if how == "sum":
         total = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")
+    elif how == "last":
+        total = F.coalesce(F.col("_local"), F.col("_offset"))
     else:
         pick = F.least if how == "min" else F.greatest
         total = pick(F.col("_offset"), F.col("_local"))

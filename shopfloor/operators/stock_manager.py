@@ -11,11 +11,8 @@ exact replays count once.
 The work splits in two. *Which items exist* (adds, inserts, removes) looks
 like a global ordered fold, since an insert's id depends on every earlier
 structural change. ``item_structure`` resolves it in parallel: deaths are a
-join, add acceptance is a fold per name, and insert ids are a running count
-and a running maximum, iterated until they agree. It then verifies the one
-assumption behind the closed form (no remove deletes the highest live id)
-and otherwise replays the structural rows in one ordered pass, which is exact
-in every case.
+running minimum per id, add acceptance is a fold per name, and insert ids are a
+running count on top of the highest live id, which only few rows can change.
 
 *What each item holds* is computed in parallel and exactly. Every quantity op
 is a function x -> max(x + c, d): restock is (a, -inf), deplete is (-b, 0), set
@@ -32,60 +29,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.folds import fold_name_presence, fold_structure
+from shopfloor.functions.folds import fold_name_presence, track_highest
 from shopfloor.functions.ordered import DEFAULT_RANGE_WIDTH, running_aggregate
 from shopfloor.operators.inventory import ITEM_COLUMNS, changes_of
 from shopfloor.session import checkpoint_root
 
 # Creation position of the items present before the feed starts.
-BEFORE_FEED = -(1 << 63)
+BEFORE_FEED = -(1 << 62)
 
-STRUCTURE_SCHEMA = ("_item long, item_id long, item_name string, born long, base_quantity int, "
-                    "per_item_cost decimal(12,2)")
 
-
-def _structural_events(items: DataFrame, changes: DataFrame) -> DataFrame:
-    def pick(op, *required):
-        return changes_of(changes, op, *required).select(
-            "seq", "op", "item_id", "item_name", "quantity", "per_item_cost")
-
-    start = items.select(
-        F.lit(BEFORE_FEED).alias("seq"), F.lit("start").alias("op"), "item_id", "item_name",
-        F.col("total_quantity").alias("quantity"), "per_item_cost")
-    return (
-        start.unionByName(pick("add", "item_id", "item_name", "quantity"))
-        .unionByName(pick("insert", "item_name", "quantity"))
-        .unionByName(pick("remove", "item_id"))
-    )
-
-
-def serial_item_structure(items: DataFrame, changes: DataFrame) -> DataFrame:
-    """Items alive after the feed's adds, inserts and removes, replayed in one
-    ordered pass over the structural rows (the exact fallback)."""
-    checkpoint_root(items.sparkSession)
-    return (
-        _structural_events(items, changes)
-        .repartition(1)
-        .sortWithinPartitions(F.col("seq"), F.col("op").asc_nulls_first(),
-                              F.col("item_id").asc_nulls_first(), F.col("item_name").asc_nulls_first())
-        .mapInPandas(fold_structure, STRUCTURE_SCHEMA)
-        .withColumn("_item", F.concat(F.lit("f"), F.col("_item").cast("string")))
-        .checkpoint(eager=True)
-    )
-
-
-def _first_removal(identities: DataFrame, removes: DataFrame) -> DataFrame:
+def _first_removal(identities: DataFrame, removes: DataFrame, width: int) -> DataFrame:
     """Add ``_death``: the first remove of the identity's id after it was created."""
-    deaths = (
-        identities.select("_item", "item_id", "born").join(removes, "item_id")
-        .where(F.col("_removed_at") > F.col("born"))
-        .groupBy("_item").agg(F.min("_removed_at").alias("_death"))
+    marked = identities.withColumn("_removed_at", F.lit(None).cast("long")).unionByName(
+        removes.withColumn("born", F.col("_removed_at")), allowMissingColumns=True)
+    return (
+        running_aggregate(marked, ["item_id"], "born", F.col("_removed_at"), "_death", "min", True, width)
+        .where(F.col("_removed_at").isNull())
+        .select(*identities.columns, "_death")
     )
-    return identities.join(deaths, "_item", "left")
 
 
-def item_structure(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RANGE_WIDTH,
-                   max_rounds: int = 6) -> DataFrame:
+def item_structure(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
     """Items alive after the feed's adds, inserts and removes, with a key
     ``_item``, the position they were created at and their starting quantity.
 
@@ -93,41 +57,63 @@ def item_structure(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RA
     its id after its creation. An ``add`` is accepted when no item of its name
     is alive: a running count per name finds the adds that no starting or
     inserted item blocks, and only those go through a fold per name, which
-    lets an accepted add block later ones until it is removed. An
-    ``insert`` gets the highest live id plus one; as long as no remove deletes
-    the item holding the highest id, that is C + max(M0, max over accepted
-    adds j of (id_j - C_j)), C counting inserts so far, M0 the highest starting
-    id: a running count and a running maximum. Acceptance and insert ids
-    depend on each other only through removes of inserted ids, so they are
-    iterated until acceptance no longer changes. If that does not settle, or
-    a remove does delete the highest id, the structure is replayed by the
-    exact serial fold instead.
+    lets an accepted add block later ones until it is removed. An ``insert``
+    gets the highest live id plus one, so between two other changes of the
+    highest id the ids simply count up. The highest id never falls below the
+    highest starting id that no row removes. Only adds and removes of ids above
+    that floor can change it, and only those rows go through one ordered pass
+    (``track_highest``); the inserts between them are passed on as a count.
+
+    Acceptance and insert ids depend on each other through removes of inserted
+    ids, so they are computed in turns until acceptance no longer changes. A
+    decision depends on earlier rows only, so each turn settles at least one
+    more of them; usually the first turn settles all.
     """
-    spark = items.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(items.sparkSession)
     removes = changes_of(changes, "remove", "item_id").select(
         "item_id", F.col("seq").alias("_removed_at"))
     starts = _first_removal(items.select(
         F.concat(F.lit("s"), F.col("item_id").cast("string")).alias("_item"), "item_id", "item_name",
         F.lit(BEFORE_FEED).alias("born"), F.col("total_quantity").alias("base_quantity"), "per_item_cost"),
-        removes)
+        removes, width).checkpoint(eager=True)
     adds = _first_removal(changes_of(changes, "add", "item_id", "item_name", "quantity").select(
         F.concat(F.lit("a"), F.col("seq").cast("string")).alias("_item"), "item_id", "item_name",
         F.col("seq").alias("born"), F.col("quantity").alias("base_quantity"), "per_item_cost"),
-        removes).checkpoint(eager=True)
+        removes, width).checkpoint(eager=True)
     inserts = changes_of(changes, "insert", "item_name", "quantity").select(
         F.concat(F.lit("i"), F.col("seq").cast("string")).alias("_item"), "item_name",
         F.col("seq").alias("born"), F.col("quantity").alias("base_quantity"), "per_item_cost")
-    highest_start = F.coalesce(items.select(F.max("item_id")).scalar(), F.lit(0).cast("long"))
+    highest_start, floor = starts.agg(
+        F.coalesce(F.max("item_id"), F.lit(0)), F.max(F.when(F.col("_death").isNull(), F.col("item_id")))).first()
+    above_floor = F.lit(True) if floor is None else F.col("item_id") > floor
 
-    # Inserts so far (``_c``, inclusive) at every add, insert and remove.
+    def moments(rows: DataFrame, kind: str, at: str) -> DataFrame:
+        return rows.select(F.col(at).alias("seq"), F.lit(kind).alias("_kind"),
+                           (F.lit(None).cast("long") if kind == "insert" else F.col("item_id")).alias("item_id"))
+
+    # Inserts so far (``_count``, inclusive) at every add, insert and remove.
     timeline = running_aggregate(
-        adds.select(F.col("born").alias("seq"), F.lit(0).cast("long").alias("_ins"), "_item")
-        .unionByName(inserts.select(F.col("born").alias("seq"), F.lit(1).cast("long").alias("_ins"), "_item"))
-        .unionByName(removes.select(F.col("_removed_at").alias("seq"), F.lit(0).cast("long").alias("_ins"),
-                                    F.concat(F.lit("r"), F.col("_removed_at").cast("string")).alias("_item"))),
-        [], "seq", F.col("_ins"), "_c", "sum", False, width,
+        moments(adds, "add", "born").unionByName(moments(inserts, "insert", "born"))
+        .unionByName(moments(removes, "remove", "_removed_at")),
+        [], "seq", (F.col("_kind") == "insert").cast("long"), "_count", "sum", False, width,
     ).checkpoint(eager=True)
+    high_starts = starts.where(above_floor).select(
+        F.col("born").alias("seq"), F.lit("add").alias("_kind"), "item_id", F.lit(0).cast("long").alias("_count"))
+
+    def place_inserts(accepted: DataFrame) -> DataFrame:
+        """Inserted items with their ids and deaths, given the accepted adds."""
+        high = timeline.where((F.col("_kind") != "insert") & above_floor)
+        tops = (
+            high_starts.unionByName(high.where(F.col("_kind") == "remove"))
+            .unionByName(high.where(F.col("_kind") == "add").join(accepted, "seq", "left_semi"))
+            .repartition(1).sortWithinPartitions("seq")
+            .mapInPandas(track_highest(floor), "seq long, _kind string, _top long")
+        )
+        ids = running_aggregate(timeline.join(tops, ["seq", "_kind"], "left"), [], "seq", F.col("_top"),
+                                "_base", "last", False, width).where(F.col("_kind") == "insert").select(
+            F.col("seq").alias("born"),
+            (F.coalesce(F.col("_base"), F.lit(highest_start)) + F.col("_count")).alias("item_id"))
+        return _first_removal(inserts.join(ids, "born"), removes, width).select(*starts.columns).checkpoint(eager=True)
 
     def accepted_adds(births: DataFrame) -> DataFrame:
         """Adds accepted given the items that are not adds (with their deaths)."""
@@ -157,44 +143,20 @@ def item_structure(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RA
     accepted = accepted_adds(starts.unionByName(
         inserts.select("_item", F.lit(None).cast("long").alias("item_id"), "item_name", "born",
                        "base_quantity", "per_item_cost", F.lit(None).cast("long").alias("_death"))))
-    for _ in range(max_rounds):
-        gained = adds.join(accepted.select(F.col("seq").alias("born")), "born", "left_semi")
-        peaks = running_aggregate(
-            timeline.join(gained.select("_item", "item_id"), "_item", "left")
-            .withColumn("_v", F.col("item_id") - F.col("_c")).drop("item_id"),
-            [], "seq", F.col("_v"), "_p", "max", False, width)
-        top = F.col("_c") + F.greatest(highest_start, F.coalesce(F.col("_p"), highest_start))
-        moments = peaks.select("_item", "seq", top.alias("_top"), "_ins").checkpoint(eager=True)
-        insert_ids = moments.where(F.col("_ins") == 1).select("_item", F.col("_top").alias("item_id"))
-        placed = _first_removal(inserts.join(insert_ids, "_item"), removes)
-        decided = accepted_adds(starts.unionByName(placed.select(*starts.columns)))
-        changed = (
-            decided.withColumn("_new", F.lit(True))
-            .join(accepted.withColumn("_old", F.lit(True)), "seq", "full_outer")
-            .where(F.col("_new").isNull() | F.col("_old").isNull())
-            .limit(1).count()
-        )
-        accepted = decided
-        if changed == 0:
+    while True:
+        placed = place_inserts(accepted)
+        before, accepted = accepted, accepted_adds(starts.unionByName(placed))
+        if accepted.exceptAll(before).isEmpty() and before.exceptAll(accepted).isEmpty():
             break
-    else:
-        return serial_item_structure(items, changes)
 
     gained = adds.join(accepted.select(F.col("seq").alias("born")), "born", "left_semi")
-    alive = starts.unionByName(placed.select(*starts.columns)).unionByName(gained.select(*starts.columns))
-    highest_removed = (
-        alive.select("item_id", "_death").where(F.col("_death").isNotNull())
-        .join(moments.select(F.col("seq").alias("_death"), "_top"), "_death")
-        .where(F.col("item_id") >= F.col("_top"))
-    )
-    if highest_removed.limit(1).count():
-        return serial_item_structure(items, changes)
+    alive = starts.unionByName(placed).unionByName(gained.select(*starts.columns))
     return alive.where(F.col("_death").isNull()).drop("_death").checkpoint(eager=True)
 
 
 def stock_manager_apply(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
     """The stock table after every change in the feed, applied in ``seq`` order."""
-    alive = item_structure(items, changes)
+    alive = item_structure(items, changes, width)
     sets = changes_of(changes, "set", "item_id", "quantity").select(
         "item_id", F.col("seq").alias("_set_seq"), F.col("quantity").alias("_set_to"))
     last_set = (

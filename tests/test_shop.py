@@ -264,6 +264,47 @@ def test_checkout_with_one_item_holding_a_third_of_requests(spark):
     assert len(hot) > 100
 
 
+def test_an_oversized_request_leaves_checkout_parallel(spark, monkeypatch):
+    import random
+
+    rng = random.Random(3)
+    # Made-up stock and requests: the first request of each item asks for more than there is.
+    stock = [(i, f"i{i}", 3000 * i, D("1.00")) for i in range(1, 4)]
+    reqs = [(s, s, s % 3 + 1, 10_000 if s < 3 else rng.choice([1, 2, 7, 40, 900, 1600, 5000]), None)
+            for s in range(1500)]
+    monkeypatch.setattr(checkout, "FOLDED_STOCK", 20)
+    got = checkout.checkout(spark.createDataFrame(stock, schemas.STOCK_ITEMS),
+                            spark.createDataFrame(reqs, schemas.CART_REQUESTS), width=64).toPandas()
+    want = serve_requests(pd.DataFrame(stock, columns=["item_id", "item_name", "total_quantity", "per_item_cost"]),
+                          pd.DataFrame([r[:4] for r in reqs], columns=["seq", "cart_id", "item_id", "quantity"]))
+    assert rows(got) == rows(want)
+
+
+def test_many_removals_of_the_highest_id(spark):
+    import random
+
+    rng = random.Random(4)
+    # Made-up feed: items are inserted or added by mistake and removed again at once.
+    items = pd.DataFrame({"item_id": [1, 2, 9, 10], "item_name": ["a", "b", "c", "d"], "total_quantity": [1] * 4,
+                          "per_item_cost": [D("1.00")] * 4})
+    feed, stock = [], items
+    columns = [f.name for f in schemas.STOCK_CHANGES.fields]
+    for seq in range(0, 240, 2):
+        name = rng.choice("abcdefgh")
+        new = (seq, "insert", None, name, 1, D("1.00"), None) if rng.random() < 0.7 else (
+            seq, "add", rng.randint(5, 40), name, 2, D("1.00"), None)
+        stock = apply_changes(stock, pd.DataFrame([new], columns=columns, dtype=object))
+        gone = (seq + 1, "remove", int(stock["item_id"].max()) - rng.choice([0, 0, 0, 1]), None, None, None, None)
+        if rng.random() < 0.7:
+            stock = apply_changes(stock, pd.DataFrame([gone], columns=columns, dtype=object))
+            feed += [new, gone]
+        else:
+            feed.append(new)
+    got = stock_manager_apply(spark.createDataFrame(list(items.itertuples(index=False)), schemas.STOCK_ITEMS),
+                              spark.createDataFrame(feed, schemas.STOCK_CHANGES), width=16).toPandas()
+    assert rows(got) == rows(apply_changes(items, pd.DataFrame(feed, columns=columns, dtype=object)))
+
+
 def test_feed_filters_reach_the_scan(spark, sf_small):
     from shopfloor.sources.tables import read_tables
 
