@@ -169,3 +169,22 @@ def receipts(ledger: DataFrame, carts: DataFrame) -> DataFrame:
         F.concat(F.lit("Address: "), F.coalesce(F.col("address"), F.lit(""))),
     )
     return totals.join(body, "cart_id", "left").select("cart_id", doc.alias("receipt"))
+
+
+def merge_copies(ledger: DataFrame) -> DataFrame:
+    """One line per ``seq``, with how many times it had been inserted (``copies``)."""
+    return ledger.groupBy("seq", "cart_id", "item_name", "quantity", "per_item_cost").agg(
+        F.count(F.lit(1)).alias("copies"))
+
+
+def overcharged_carts(merged: DataFrame) -> DataFrame:
+    """Carts billed for copies of a line: how many copies, what they cost and the right item total."""
+    amount = F.coalesce(F.col("quantity") * F.col("per_item_cost"), F.lit(0))
+    extra = F.col("copies") - 1
+    return (
+        merged.groupBy("cart_id")
+        .agg(F.sum(extra).alias("surplus_lines"),
+             F.sum(amount * extra).cast("decimal(18,2)").alias("overcharge"),
+             F.sum(amount).cast("decimal(18,2)").alias("items_total"))
+        .where(F.col("surplus_lines") > 0)
+    )

@@ -19,11 +19,14 @@ sizes, and fall back to a shuffle join if it ever grows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from shopfloor.functions.ordered import running_total
+
 # Loyalty rules: bonus dishes, points per currency unit, the bonus multiplier,
 # the welcome window in days after joining, and the promotion's last date.
 BONUS_PRODUCTS = ("sushi",)
@@ -32,6 +35,10 @@ BONUS_MULTIPLIER = 2
 WELCOME_DAYS = 7
 PROMO_CUTOFF = "2021-01-31"
 
+# How many 64-bit ids there are, and what makes each of them non-negative.
+_ID_SPAN = Decimal(1 << 64)
+_ID_SHIFT = Decimal(1 << 63)
+
 
 def _on_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Purchase rows whose product is on the menu, with its name and price."""
@@ -92,16 +99,29 @@ def visit_days(purchases: DataFrame) -> DataFrame:
 
 
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each customer's earliest menu purchase; ties on the date go to the lowest product id."""
-    first = F.min(F.struct("order_date", "product_id", "product_name")).alias("first")
-    return (
+    """Each customer's earliest menu purchase; ties on the date go to the lowest product id.
+
+    Date and product are packed into one number, because Spark aggregates
+    numbers by hash but sorts all rows first to find the least struct.
+    """
+    packed = (F.unix_date("order_date").cast("decimal(20,0)") * _ID_SPAN
+              + F.col("product_id").cast("decimal(20,0)") + _ID_SHIFT).cast("decimal(38,0)")
+    first = (
         _on_menu(
             purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()),
             menu,
         )
         .groupBy("customer_id")
-        .agg(first)
-        .select("customer_id", "first.product_name", "first.order_date")
+        .agg(F.min(packed).alias("_first"))
+    )
+    product = F.pmod("_first", F.lit(_ID_SPAN))
+    return (
+        first.select(
+            "customer_id",
+            (product - _ID_SHIFT).cast("bigint").alias("product_id"),
+            F.date_from_unix_date(((F.col("_first") - product) / _ID_SPAN).cast("int")).alias("order_date"))
+        .join(menu.select("product_id", "product_name"), "product_id")
+        .select("customer_id", "product_name", "order_date")
     )
 
 
@@ -386,3 +406,62 @@ def monthly_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
             F.sum(F.col("price").cast("bigint")).alias("revenue"),
         )
     )
+
+
+def sales_facts(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Every menu purchase with its item, price and whether the buyer was a member that day."""
+    return (
+        _on_menu(purchases, menu)
+        .join(join_dates(members), "customer_id", "left")
+        .select("customer_id", "order_date", "product_id", "product_name", "price",
+                F.coalesce(F.col("order_date") >= F.col("join_date"), F.lit(False)).alias("is_member"))
+    )
+
+
+def off_menu_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Purchase rows without a product on the menu, unchanged."""
+    return purchases.join(menu.select("product_id"), "product_id", "left_anti").select(*purchases.columns)
+
+
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """How many of the customers who first bought in a month bought again in each later month.
+
+    A customer collapses to the set of months with a purchase, which the
+    calendar bounds, so a hot customer's rows never meet in one place.
+    """
+    month = F.year("order_date") * 12 + F.month("order_date") - 1
+    active = (
+        purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id").agg(F.collect_set(month).alias("_months"))
+        .select(F.array_min("_months").alias("_first"), F.explode("_months").alias("_month"))
+        .groupBy("_first", "_month").agg(F.count(F.lit(1)).alias("customers"))
+    )
+    # Everyone in a cohort bought in its first month, so that month has the largest count.
+    size = F.max("customers").over(W.partitionBy("_first"))
+    return active.select(
+        F.make_date(F.floor(F.col("_first") / 12).cast("int"), F.col("_first") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        (F.col("_month") - F.col("_first")).alias("months_after"), "customers", size.alias("cohort_size"),
+        (F.col("customers") / size).alias("retention"))
+
+
+def customer_rfm(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Recency, visits and spend of every customer, each scored from 1 to 5.
+
+    A score is 1 + floor(5 x the share of customers who do strictly worse), so
+    equal values score alike. Customers are first counted per value; a running
+    total over those counts ranks them without sorting all customers in one task.
+    """
+    dated = _on_menu(purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()), menu)
+    customers = dated.groupBy("customer_id").agg(
+        F.max("order_date").alias("_latest"), F.count_distinct("order_date").alias("visits"),
+        F.coalesce(F.sum(F.col("price").cast("bigint")), F.lit(0)).alias("spend")).checkpoint(eager=True)
+    n, latest = customers.agg(F.count(F.lit(1)), F.max("_latest")).first()
+    scored = customers.withColumn("recency_days", F.datediff(F.lit(latest).cast("date"), F.col("_latest")))
+    for value, better, score in (("recency_days", -F.col("recency_days"), "r_score"),
+                                 ("visits", F.col("visits"), "f_score"), ("spend", F.col("spend"), "m_score")):
+        counts = scored.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_better", better.cast("bigint"))
+        worse = F.col("_upto") - F.col("_n")
+        ranks = running_total(counts, [], "_better", F.col("_n"), "_upto").select(
+            value, (1 + F.floor(5 * worse / F.lit(max(n, 1)))).cast("int").alias(score))
+        scored = scored.join(ranks, value)
+    return scored.select("customer_id", "recency_days", "visits", "spend", "r_score", "f_score", "m_score")

@@ -15,6 +15,7 @@ to one partial row per task before the shuffle.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shopfloor.functions.parsing import parse_double
@@ -101,3 +102,30 @@ def approx_sensor_quantiles(readings: DataFrame, accuracy: int = 500) -> DataFra
         .agg(q.alias("_q"))
         .select("sensor_id", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
     )
+
+
+def hot_spells(readings: DataFrame, threshold: float = HOT_THRESHOLD) -> DataFrame:
+    """Longest runs of consecutive days on which a sensor read above ``threshold``.
+
+    Days are dates written YYYY-MM-DD or YYYY/MM/DD; other texts are left out.
+    Readings collapse to one row per sensor and day before the days are ordered.
+    """
+    text = F.col("reading_date")
+    written = text.rlike(r"\A[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}\z")
+    day = F.when(written, F.translate(text, "/", "-")).try_cast("date")
+    days = (
+        readings.where(F.col("temp") > threshold)
+        .groupBy("sensor_id", day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("hot_readings"), F.max("temp").alias("max_temp"))
+        .where(F.col("day").isNotNull())
+    )
+    # Within a run, the day's number less its rank stays the same.
+    rank = F.row_number().over(W.partitionBy("sensor_id").orderBy("day"))
+    return (
+        days.withColumn("_run", F.unix_date("day") - rank)
+        .groupBy("sensor_id", "_run")
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+             F.count(F.lit(1)).cast("int").alias("days"), F.sum("hot_readings").alias("hot_readings"),
+             F.max("max_temp").alias("max_temp"))
+        .drop("_run")
+    )

@@ -34,3 +34,16 @@ SELECT sensor_id, MAX(temp) AS max_temp,
        CAST(COUNT(*) FILTER (WHERE temp > 50) AS BIGINT) AS hot_readings
 FROM ({READ_SENSOR_LOG_SQL}) GROUP BY sensor_id
 """
+
+HOT_SPELLS_SQL = f"""
+WITH days AS (
+  SELECT sensor_id, try_cast(replace(reading_date, '/', '-') AS DATE) AS day, count(*) AS n, max(temp) AS top
+  FROM ({READ_SENSOR_LOG_SQL}) WHERE temp > 50
+    AND regexp_full_match(reading_date, '[0-9]{{4}}(-[0-9]{{2}}-|/[0-9]{{2}}/)[0-9]{{2}}')
+  GROUP BY ALL),
+runs AS (
+  SELECT *, day - row_number() OVER (PARTITION BY sensor_id ORDER BY day)::INT AS run FROM days WHERE day IS NOT NULL)
+SELECT sensor_id, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS days,
+       sum(n)::BIGINT AS hot_readings, max(top) AS max_temp
+FROM runs GROUP BY sensor_id, run
+"""

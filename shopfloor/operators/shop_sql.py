@@ -223,3 +223,14 @@ SELECT cart_id, CAST(COUNT(*) AS BIGINT) AS requests,
          / NULLIF(SUM(quantity) FILTER (WHERE status IN ('accepted', 'insufficient_stock')), 0) AS fill_rate
 FROM ({CHECKOUT_SQL}) GROUP BY cart_id
 """
+
+LEDGER_REPAIR_SQL = """
+WITH repaired AS (SELECT DISTINCT * FROM ledger_history),
+billed AS (SELECT cart_id, count(*) AS n, coalesce(sum(quantity * per_item_cost), 0) AS total
+           FROM ledger_history GROUP BY cart_id),
+due AS (SELECT cart_id, count(*) AS n, coalesce(sum(quantity * per_item_cost), 0) AS total
+        FROM repaired GROUP BY cart_id)
+SELECT cart_id, b.n - d.n AS surplus_lines, (b.total - d.total)::DECIMAL(18,2) AS overcharge,
+       d.total::DECIMAL(18,2) AS items_total
+FROM billed b JOIN due d USING (cart_id) WHERE b.n > d.n
+"""

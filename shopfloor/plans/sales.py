@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import sales as ops
-from shopfloor.session import new_work_dir
+from shopfloor.session import checkpoint_root, new_work_dir
 from shopfloor.sources.catalog import load_tables, read_database_tables
 from shopfloor.sources.tables import read_table, read_tables, write_table
 
@@ -104,3 +104,20 @@ def loyalty_report(spark: SparkSession, folder: str) -> DataFrame:
     load_tables(spark, database, sources, location=f"{location}/database")
     purchases, menu, members = read_database_tables(spark, database, SALES_TABLES)
     return write_table(ops.loyalty_report(purchases, menu, members), f"{location}/report")
+
+
+def sales_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the sales fact table, and beside it the purchases without a menu item."""
+    purchases, menu, members = read_tables(spark, folder, "purchases", "menu", "members")
+    out = new_work_dir(spark, "sales_fact_table")
+    ops.off_menu_purchases(purchases, menu).write.parquet(f"{out}/set_aside")
+    return write_table(ops.sales_facts(purchases, menu, members), f"{out}/facts")
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.cohort_retention(read_table(spark, folder, "purchases"))
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    return ops.customer_rfm(*read_tables(spark, folder, "purchases", "menu"))

@@ -12,22 +12,25 @@ from pyspark.sql import functions as F
 from shopfloor.operators import sensors as ops
 from shopfloor.session import new_work_dir
 from shopfloor.sources.tables import read_table, write_table
+from shopfloor.sources.text_logs import read_log_lines
 
 
-def _readings(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, str]:
-    """Parse the logs once into a written table; quarantine and count the bad lines."""
-    out = new_work_dir(spark, job)
-    parsed = write_table(ops.parse_lines(read_table(spark, folder, "sensor_lines")), f"{out}/parsed")
-    bad = parsed.where(F.col("temp").isNull()).select("source_file", "line_no", "line")
-    bad.write.parquet(f"{out}/quarantine")
+def _readings(lines: DataFrame, out: str) -> DataFrame:
+    """The good readings; the bad lines and their count are written under ``out``."""
+    bad = write_table(ops.bad_lines(lines), f"{out}/quarantine")
     bad.agg(F.count(F.lit(1)).alias("bad_lines")).write.parquet(f"{out}/bad_line_count")
-    readings = parsed.where(F.col("temp").isNotNull()).select(
-        "source_file", "line_no", "sensor_id", "reading_date", "temp")
-    return readings, out
+    return ops.read_sensor_log(lines)
+
+
+def _report(lines: DataFrame, out: str) -> DataFrame:
+    """Set bad lines aside, then write the report per sensor and the overall maximum."""
+    report = write_table(ops.sensor_report(_readings(lines, out)), f"{out}/report")
+    report.agg(F.max("max_temp").alias("max_temp")).write.parquet(f"{out}/overall_max")
+    return report
 
 
 def read_sensor_log(spark: SparkSession, folder: str) -> DataFrame:
-    return _readings(spark, folder, "read_sensor_log")[0]
+    return _readings(read_table(spark, folder, "sensor_lines"), new_work_dir(spark, "read_sensor_log"))
 
 
 def max_temperature(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,28 +51,18 @@ def approx_sensor_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_log_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole sensor job: parse, quarantine, and report per sensor and overall."""
-    readings, out = _readings(spark, folder, "sensor_log_report")
-    report = write_table(ops.sensor_report(readings), f"{out}/report")
-    report.agg(F.max("max_temp").alias("max_temp")).write.parquet(f"{out}/overall_max")
-    return report
+    return _report(read_table(spark, folder, "sensor_lines"), new_work_dir(spark, "sensor_log_report"))
+
+
+def hot_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.hot_spells(ops.read_sensor_log(read_table(spark, folder, "sensor_lines")))
 
 
 def read_sensor_files(spark: SparkSession, path: str, skip_lines: int = ops.PREAMBLE_LINES) -> DataFrame:
     """Typed readings from raw log files: each file's first ``skip_lines`` lines are skipped."""
-    from shopfloor.sources.text_logs import read_log_lines
-
     return ops.read_sensor_log(read_log_lines(spark, path), skip_lines)
 
 
 def sensor_files_report(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
-    """The whole sensor job over raw log files: number each file's lines, parse,
-    quarantine bad lines and report per sensor."""
-    from shopfloor.sources.text_logs import read_log_lines
-
-    out = out_dir or new_work_dir(spark, "sensor_files_report")
-    parsed = write_table(ops.parse_lines(read_log_lines(spark, path)), f"{out}/parsed")
-    parsed.where(F.col("temp").isNull()).select("source_file", "line_no", "line").write.parquet(f"{out}/quarantine")
-    readings = parsed.where(F.col("temp").isNotNull())
-    report = write_table(ops.sensor_report(readings), f"{out}/report")
-    report.agg(F.max("max_temp").alias("max_temp")).write.parquet(f"{out}/overall_max")
-    return report
+    """The whole sensor job over a folder of raw log files: set bad lines aside and report per sensor."""
+    return _report(read_log_lines(spark, path), out_dir or new_work_dir(spark, "sensor_files_report"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators import billing, checkout as co, inventory
+from shopfloor.operators.stock_manager import stock_manager_apply as apply_stock_changes
 from shopfloor.session import new_work_dir
 from shopfloor.sources.tables import read_table, read_tables, write_table
 
@@ -151,7 +152,28 @@ def ledger_item_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_manager_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the whole change feed to the stock table and write the new stock to a new folder."""
-    from shopfloor.operators.stock_manager import stock_manager_apply as apply_feed
-
-    stock = apply_feed(*read_tables(spark, folder, "stock_items", "stock_changes"))
+    stock = apply_stock_changes(*read_tables(spark, folder, "stock_items", "stock_changes"))
     return write_table(stock, f"{new_work_dir(spark, 'stock_manager_apply')}/stock")
+
+
+def ledger_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ledger without double inserts and report the carts they overcharged."""
+    out = new_work_dir(spark, "ledger_repair")
+    merged = write_table(billing.merge_copies(read_table(spark, folder, "ledger_history")), f"{out}/ledger")
+    return billing.overcharged_carts(merged)
+
+
+def shop_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the stock changes, serve all requests from the changed stock, and close it."""
+    out = new_work_dir(spark, "shop_cycle")
+    before, changes, requests = read_tables(spark, folder, "stock_items", "stock_changes", "cart_requests")
+    changed = write_table(apply_stock_changes(before, changes), f"{out}/changed_stock")
+    outcomes = write_table(co.checkout(changed, requests), f"{out}/outcomes")
+    write_table(co.remaining_stock(changed, outcomes), f"{out}/closing_stock")
+    sold = F.coalesce(F.col("_sold"), F.lit(0).cast("long"))
+    return (
+        changed.join(before.select("item_id", F.col("total_quantity").alias("opening")), "item_id", "left")
+        .join(co.accepted_per_item(outcomes), "item_id", "left")
+        .select("item_id", "item_name", "opening", F.col("total_quantity").alias("before_sales"),
+                sold.alias("units_sold"), (F.col("total_quantity") - sold).cast("int").alias("closing"))
+    )

@@ -116,6 +116,9 @@ CASES = {
     "spend_before_joining": (jobs.spend_before_joining, sales_sql.SPEND_BEFORE_JOINING_SQL),
     "member_conversion": (jobs.member_conversion, sales_sql.MEMBER_CONVERSION_SQL),
     "monthly_sales": (jobs.monthly_sales, sales_sql.MONTHLY_SALES_SQL),
+    "sales_fact_table": (jobs.sales_fact_table, sales_sql.SALES_FACT_TABLE_SQL),
+    "cohort_retention": (jobs.cohort_retention, sales_sql.COHORT_RETENTION_SQL),
+    "customer_rfm": (jobs.customer_rfm, sales_sql.CUSTOMER_RFM_SQL),
 }
 
 

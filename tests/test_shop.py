@@ -183,7 +183,8 @@ CASES = ["screen_requests", "checkout", "remaining_stock", "append_ledger", "ref
          "cart_fill_rates",
          "stock_reconciliation", "sold_out_items", "undeliverable_carts", "checkout_run",
          "add_items_if_absent", "append_items", "set_stock", "restock", "deplete_stock", "remove_items",
-         "bill_lines", "delivery_charges", "bill_totals", "delivery_band_summary", "ledger_item_totals"]
+         "bill_lines", "delivery_charges", "bill_totals", "delivery_band_summary", "ledger_item_totals",
+         "ledger_repair"]
 
 
 @pytest.mark.parametrize("name", CASES)
