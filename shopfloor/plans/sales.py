@@ -91,19 +91,13 @@ def load_sales_tables(spark: SparkSession, folder: str, database: str | None = N
     return load_tables(spark, database, sources, location=location)
 
 
-def loyalty_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole sales job: load the sales database, answer every loyalty question
-    per customer and write the report table.
+def loyalty_report(spark: SparkSession, database: str) -> DataFrame:
+    """Answer every loyalty question per customer from the sales database and write the report.
 
-    The report reads the tables back from the database with their declared
-    schemas, as the job would run against a shared warehouse.
+    ``database`` holds the three sales tables, as ``load_sales_tables`` makes them.
     """
-    location = new_work_dir(spark, "loyalty_report")
-    database = "sales_" + location.rsplit("/", 1)[-1][:12]
-    sources = dict(zip(SALES_TABLES, read_tables(spark, folder, *SALES_TABLES)))
-    load_tables(spark, database, sources, location=f"{location}/database")
     purchases, menu, members = read_database_tables(spark, database, SALES_TABLES)
-    return write_table(ops.loyalty_report(purchases, menu, members), f"{location}/report")
+    return write_table(ops.loyalty_report(purchases, menu, members), f"{new_work_dir(spark, 'loyalty_report')}/report")
 
 
 def sales_fact_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,13 +47,17 @@ def remaining_stock(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(co.remaining_stock(items, outcomes), f"{work}/stock")
 
 
+def _appended_ledger(spark: SparkSession, folder: str, outcomes: DataFrame, items: DataFrame,
+                     work: str) -> DataFrame:
+    """Write this checkout's accepted lines beside the ledger; the earlier and the new lines together."""
+    lines = write_table(co.ledger_lines(outcomes, items), f"{work}/ledger_lines")
+    return read_table(spark, folder, "ledger_history").unionByName(lines)
+
+
 def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the ledger to a new table, then append this checkout's accepted lines to it."""
+    """The ledger with this checkout's accepted lines, which are written to a new folder."""
     items, outcomes, work = _outcomes(spark, folder, "append_ledger", written=False)
-    ledger_path = f"{work}/ledger"
-    read_table(spark, folder, "ledger_history").write.parquet(ledger_path)
-    co.ledger_lines(outcomes, items).write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(ledger_path)
+    return _appended_ledger(spark, folder, outcomes, items, work)
 
 
 def refusal_rates_by_item(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,10 +92,7 @@ def checkout_run(spark: SparkSession, folder: str) -> DataFrame:
     accepted requests and the bill over the whole appended ledger.
     """
     items, outcomes, work = _outcomes(spark, folder, "checkout_run")
-    ledger_path = f"{work}/ledger"
-    read_table(spark, folder, "ledger_history").write.parquet(ledger_path)
-    co.ledger_lines(outcomes, items).write.mode("append").parquet(ledger_path)
-    ledger = spark.read.parquet(ledger_path)
+    ledger = _appended_ledger(spark, folder, outcomes, items, work)
     co.remaining_stock(items, outcomes).write.parquet(f"{work}/stock")
     carts = read_table(spark, folder, "delivery_carts")
     totals = write_table(billing.bill_totals(ledger, carts), f"{work}/bill_totals")

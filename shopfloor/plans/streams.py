@@ -19,6 +19,9 @@ from shopfloor.streaming import sensors as sensor_streams
 from shopfloor.streaming import stock as stock_streams
 from shopfloor.streaming.sinks import latest_rows, stream_table
 
+# Size of request files served at a time; one item's share of it must fit in a task.
+REQUEST_BATCH = "256m"
+
 SPEND = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("total_amount", T.LongType())])
 SENSOR_MAX = T.StructType([T.StructField("sensor_id", T.StringType()), T.StructField("max_temp", T.DoubleType())])
 HOT_COUNTS = T.StructType([T.StructField("sensor_id", T.StringType()),
@@ -52,7 +55,7 @@ def hot_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
 def checkout_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "checkout_stream")
     checkout_stream_ops.start_checkout_stream(
-        stream_table(spark, folder, "cart_requests"), read_table(spark, folder, "stock_items"),
+        stream_table(spark, folder, "cart_requests", max_bytes_per_trigger=REQUEST_BATCH), read_table(spark, folder, "stock_items"),
         f"{work}/outcomes", f"{work}/checkpoint").awaitTermination()
     return spark.read.schema(schemas.CHECKOUT_OUTCOMES).parquet(f"{work}/outcomes")
 

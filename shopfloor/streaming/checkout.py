@@ -8,8 +8,10 @@ the source offsets, the state and the sink log together, so a restart neither
 loses nor repeats a request, and the outcomes equal the batch ``checkout``
 however the feed was split.
 
-Unknown items and bad quantities are labelled without touching any state.
-A micro-batch bounds how many rows one item brings at a time.
+Requests for unknown items and bad quantities are labelled beside the stateful
+step and never reach it, so bad ids cannot become a hot key. One item's requests
+of a micro-batch are held in one task: bound the batches where the stream is read
+(``stream_table``'s ``max_bytes_per_trigger``).
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopfloor.functions.folds import serve_item
+from shopfloor.operators.checkout import precheck
 
 OUTCOME_SCHEMA = "seq long, cart_id long, item_id long, quantity int, status string, stock_after int"
 STATE_SCHEMA = "remaining long"
@@ -29,13 +32,16 @@ def start_checkout_stream(requests: DataFrame, items: DataFrame, sink: str, chec
                           available_now: bool = True) -> StreamingQuery:
     """Start serving the request stream; outcomes are appended to Parquet at ``sink``."""
     stock = items.select("item_id", F.col("total_quantity").alias("_opening"), F.lit(True).alias("_known"))
+    arrived = requests.select("seq", "cart_id", "item_id", "quantity").join(stock, "item_id", "left")
+    refused = precheck(F.col("_known"), F.col("quantity"))
+    labelled = arrived.where(refused.isNotNull()).select(
+        "seq", "cart_id", "item_id", "quantity", refused.alias("status"), F.lit(None).cast("int").alias("stock_after"))
     served = (
-        requests.select("seq", "cart_id", "item_id", "quantity")
-        .join(stock, "item_id", "left")
+        arrived.where(refused.isNull())
         .groupBy("item_id")
         .applyInPandasWithState(serve_item, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
-    writer = (served.writeStream.format("parquet").outputMode("append")
+    writer = (served.unionByName(labelled).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
     if available_now:
         writer = writer.trigger(availableNow=True)

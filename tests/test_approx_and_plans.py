@@ -83,6 +83,18 @@ def test_scan_reads_only_needed_columns_with_pushed_filters(spark, sf_small):
     assert "partial_sum" in plan
 
 
+def test_first_purchase_aggregates_by_hash(spark, sf_small):
+    assert "SortAggregate" not in plan_of(sales_jobs.first_purchase(spark, sf_small))
+
+
+def test_raw_log_lines_are_not_shuffled(spark, scratch):
+    from shopfloor.sources.text_logs import read_log_lines
+
+    spark.range(9).selectExpr("cast(id as string)").write.text(f"{scratch}/logs")
+    plan = plan_of(read_log_lines(spark, f"{scratch}/logs"))
+    assert not any("Exchange" in line and "line#" in line for line in plan.split("\n"))
+
+
 def test_checkout_uses_python_only_for_the_candidate_fold(spark, sf_small):
     from shopfloor.operators import checkout
 

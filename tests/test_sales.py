@@ -11,6 +11,7 @@ from oracle import assert_same
 from shopfloor import schemas
 from shopfloor.operators import sales, sales_sql
 from shopfloor.plans import sales as jobs
+from shopfloor.session import new_work_dir
 from shopfloor.sources.tables import read_tables
 
 
@@ -136,7 +137,8 @@ def test_points_match_a_plain_calculation(spark, odd):
 
 
 def test_loyalty_report_agrees_with_the_single_questions(spark, odd):
-    report = {r.customer_id: r for r in jobs.loyalty_report(spark, odd).collect()}
+    jobs.load_sales_tables(spark, odd, "report_db", new_work_dir(spark, "report_db"))
+    report = {r.customer_id: r for r in jobs.loyalty_report(spark, "report_db").collect()}
     columns = {
         "total_amount": (jobs.customer_spend, "total_amount"), "visit_days": (jobs.visit_days, "visit_days"),
         "first_product": (jobs.first_purchase, "product_name"),
@@ -153,7 +155,6 @@ def test_loyalty_report_agrees_with_the_single_questions(spark, odd):
 
 
 def test_load_sales_tables_appends_each_run(spark, sf_small):
-    from shopfloor.session import new_work_dir
     from shopfloor.sources.catalog import read_database_tables
     from shopfloor.sources.tables import read_table
 

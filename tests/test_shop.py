@@ -306,6 +306,21 @@ def test_many_removals_of_the_highest_id(spark):
     assert rows(got) == rows(apply_changes(items, pd.DataFrame(feed, columns=columns, dtype=object)))
 
 
+def test_shop_cycle_equals_step_by_step(spark, odd):
+    got = {r.item_id: r for r in shop.shop_cycle(spark, odd).collect()}
+    before, changes, requests = (pd.read_parquet(f"{odd}/{t}.parquet")
+                                 for t in ("stock_items", "stock_changes", "cart_requests"))
+    changed = apply_changes(before, changes)
+    served = serve_requests(changed, requests)
+    sold = served[served.status == "accepted"].groupby("item_id").quantity.sum().to_dict()
+    opening = dict(zip(before.item_id, before.total_quantity))
+    assert len(got) == len(changed)
+    for item_id, quantity in zip(changed.item_id, changed.total_quantity):
+        r, units = got[item_id], sold.get(item_id, 0)
+        assert (r.opening, r.before_sales, r.units_sold, r.closing) == (
+            opening.get(item_id), quantity, units, quantity - units)
+
+
 def test_feed_filters_reach_the_scan(spark, sf_small):
     from shopfloor.sources.tables import read_tables
 
