@@ -19,8 +19,8 @@ from shopfloor.streaming import sensors as sensor_streams
 from shopfloor.streaming import stock as stock_streams
 from shopfloor.streaming.sinks import latest_rows, stream_table
 
-# Size of request files served at a time; one item's share of it must fit in a task.
-REQUEST_BATCH = "256m"
+# Bytes of request files served at a time; one item's share of it must fit in a task.
+REQUEST_BATCH = 256 << 20
 
 SPEND = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("total_amount", T.LongType())])
 SENSOR_MAX = T.StructType([T.StructField("sensor_id", T.StringType()), T.StructField("max_temp", T.DoubleType())])

@@ -24,12 +24,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
-                 max_bytes_per_trigger: str | None = None) -> DataFrame:
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a stream of new Parquet files.
 
     The table is either a folder of part files or a single ``<name>.parquet``
     file inside ``folder``. A micro-batch takes at most the given number of
-    files or size of files (such as ``"256m"``), but always one file.
+    files or bytes of files, but always one file.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_bytes_per_trigger:

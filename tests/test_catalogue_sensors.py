@@ -118,6 +118,7 @@ CASES = {
                                   sensors_sql.MAX_TEMPERATURE_BY_SENSOR_SQL),
     "hot_reading_counts": (sensor_jobs.hot_reading_counts, sensors_sql.HOT_READING_COUNTS_SQL),
     "sensor_log_report": (sensor_jobs.sensor_log_report, sensors_sql.SENSOR_LOG_REPORT_SQL),
+    "hot_spells": (sensor_jobs.hot_spells, sensors_sql.HOT_SPELLS_SQL),
 }
 
 

@@ -12,6 +12,7 @@ import uuid
 
 import pytest
 from oracle import assert_same, rows
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shopfloor import schemas
@@ -148,6 +149,20 @@ def test_jdbc_round_trip_with_parallel_ranges(spark, sf_small):
     assert read_jdbc_table(spark, url, "STAFF").count() == 2 * staff.count()
 
 
+def test_jdbc_ranges_are_found_when_none_are_given(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    rows = [(i, -2.5 * i if i % 3 else None, 7, None) for i in range(1000, 1400)]
+    table = spark.createDataFrame(rows, "id long, part double, same int, nothing int")
+    write_jdbc_table(table, url, "T")
+    write_jdbc_table(table.limit(0), url, "EMPTY_T")
+    for column in table.columns:
+        back = read_jdbc_table(spark, url, "T", partition_column=column)
+        assert sorted(r.id for r in back.collect()) == [r[0] for r in rows]
+        assert read_jdbc_table(spark, url, "EMPTY_T", partition_column=column).count() == 0
+    sizes = read_jdbc_table(spark, url, "T", partition_column="id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 8 and max(n for _, n in sizes) < 60
+
+
 def test_jdbc_write_keeps_text_and_nulls(spark, sf_small):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
     # Made-up ledger rows with an empty name, a null name and accented text.
