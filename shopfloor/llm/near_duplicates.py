@@ -9,10 +9,9 @@ similarity decides.
 Equal texts are collapsed first. In a bucket of candidates every text is
 compared with two leaders: the one that shares most buckets with others, which
 is the likeliest original of a family of copies, and one drawn anew in each
-band. In buckets of up to ``SMALL_BUCKET`` texts those still apart are then
-compared with each other too. So the work grows with the number of texts and
-not with the square of a family's size; in larger families two texts are linked
-if a chain of leaders links them.
+band. Texts that are then still apart are compared with the rest of their
+bucket, in large buckets block by block, so no link inside a bucket is lost.
+Only what the leaders leave apart costs more than one comparison per text.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from shopfloor.sources.tables import write_table
 SHINGLE = 5
 DF_BITS = 16
 BANDS, BAND_ROWS = 16, 4
-SMALL_BUCKET = 16
+SMALL_BUCKET, BLOCK_TEXTS = 16, 512
 
 
 def _shingles(block: pa.RecordBatch):
@@ -142,6 +141,59 @@ def _compare(threshold: float):
     return run
 
 
+def _cells(members: DataFrame) -> DataFrame:
+    """Deal crowded buckets into cells in which all texts that are still apart meet.
+
+    ``members`` needs bucket, text_id, leader and root. Texts outside the leader's
+    group are split into blocks that meet each other and every block of that group;
+    side 0 of a cell is to be compared with side 1, or with itself if there is none.
+    """
+    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("texts"), F.max(F.expr("text_id = leader")).alias("led"))
+    sizes = groups.groupBy("bucket").agg(
+        F.max(F.when(F.col("led"), F.col("root"))).alias("main"),
+        F.ceil(F.sum(F.when(F.col("led"), F.col("texts"))) / BLOCK_TEXTS).alias("main_blocks"),
+        F.ceil(F.sum(F.when(~F.col("led"), F.col("texts"))) / BLOCK_TEXTS).alias("blocks")).where("blocks > 0")
+    block = "pmod(xxhash64(text_id), if(root = main, main_blocks, blocks))"
+    cells = F.expr("""if(root = main,
+        transform(sequence(0, blocks - 1), i -> struct(i as x, -1 - block as y, 1 as side)),
+        concat(transform(sequence(0, main_blocks - 1), i -> struct(block as x, -1 - i as y, 0 as side)),
+               transform(sequence(0, blocks - 1), i -> struct(least(i, block) as x, greatest(i, block) as y, int(i < block) as side))))""")
+    return members.join(sizes, "bucket").withColumn("block", F.expr(block)).select(
+        "bucket", "text_id", "root", F.explode(cells).alias("cell")).select("bucket", "text_id", "root", "cell.*")
+
+
+def _compare_cell(threshold: float):
+    """Arrow group function: the texts of a cell -> links that join different groups."""
+    def run(cell: pa.Table) -> pa.Table:
+        ids, (_, group) = cell["text_id"].combine_chunks(), np.unique(cell["root"].to_numpy(), return_inverse=True)
+        hashes = [np.frombuffer(v.as_buffer(), np.uint64) for v in cell["shingles"]]
+        weights = np.concatenate([np.frombuffer(v.as_buffer(), np.float32) for v in cell["weights"]])
+        lengths = np.array([len(h) for h in hashes])
+        starts = np.cumsum(lengths) - lengths
+        kinds, kind = np.unique(np.concatenate(hashes), return_inverse=True)
+        total = np.add.reduceat(weights, starts, dtype=np.float64)
+        right = cell["side"].to_numpy() == 1
+        right = right if right.any() else ~right
+        own, a, b = np.zeros(len(kinds), np.float32), [], []
+        for x in np.flatnonzero(cell["side"].to_numpy() == 0):
+            if not (right & (group != group[x])).any():
+                continue
+            span = slice(starts[x], starts[x] + lengths[x])
+            own[kind[span]] = weights[span]
+            met = own[kind]
+            shared = np.add.reduceat(np.minimum(met, weights), starts, dtype=np.float64)
+            common = np.add.reduceat(met > 0, starts, dtype=np.int64)
+            own[kind[span]] = 0
+            near = np.maximum(shared / (total + total[x] - shared), common / (lengths + lengths[x] - common)) >= threshold
+            found = np.flatnonzero(near & right & (group != group[x]))
+            joined, first = np.unique(group[found], return_index=True)
+            a += [x] * len(first)
+            b += found[first].tolist()
+            group[np.isin(group, joined)] = group[x]
+        return pa.table({"a": ids.take(pa.array(a, pa.int64())), "b": ids.take(pa.array(b, pa.int64()))})
+    return run
+
+
 def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of every document: doc_id, class_id (the smallest doc_id in it).
 
@@ -189,7 +241,11 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     small = rooted.where(F.col("size") <= SMALL_BUCKET).select("bucket", "text_id", "root")
     other = small.select("bucket", F.col("text_id").alias("other"), F.col("root").alias("other_root"))
     rest = small.join(other, "bucket").where("text_id < other and root <> other_root")
-    links = linked(rest.select(*ordered("text_id", "other"))).unionAll(roots.select(F.col("root").alias("a"), F.col("node").alias("b")))
+    large = _cells(rooted.where(F.col("size") > SMALL_BUCKET).select("bucket", "text_id", "leader", "root"))
+    met = large.join(sets.withColumnRenamed("doc_id", "text_id"), "text_id").groupBy("bucket", "x", "y").applyInArrow(
+        _compare_cell(threshold), f"a {id_type}, b {id_type}")
+    links = linked(rest.select(*ordered("text_id", "other"))).unionAll(met).unionAll(
+        roots.select(F.col("root").alias("a"), F.col("node").alias("b")))
     final = connected_components(links, f"{work}/all")
     classes = texts.select("content", "text_id").join(final, F.col("text_id") == F.col("node"), "left").select(
         "content", F.coalesce("root", "text_id").alias("class_id"))
