@@ -1,11 +1,8 @@
 """Score documents by how usual their words are, with stupid backoff.
 
-A word after another scores count(pair) / count(first word) if the pair occurs
-often enough in the corpus, else a fixed discount times the word's share of all
-words. Pair counts form a table partitioned by hash: every document's pairs go
-to their partitions in packed pieces, are counted there, meet the counts and
-return as one sum per document. The few pairs that a large share of documents
-holds are counted beforehand and scored where the text is read.
+A word after others scores count(word run) / count(run without the word) if the
+run occurs often enough in the corpus, else a fixed discount times its score after
+one word less; alone it scores its share of all words. All counts are exact.
 """
 
 from __future__ import annotations
@@ -16,166 +13,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm import text_arrays as ta
-
-SLOT_BITS = 20
-SLICE = 1 << 14
-
-
-def _words_and_pairs(block: pa.RecordBatch):
-    """Word fingerprints (32 bit), each row's first word, pairs as two fingerprints, their rows."""
-    hashes, first = ta.word_hashes(*ta.text_bytes(block.column(1)))
-    words = hashes >> np.uint64(32)
-    starts, first_pair = ta.window_starts(first, 2)
-    pairs = (words[starts] << np.uint64(32)) | words[starts + 1]
-    return words, first, pairs, np.repeat(np.arange(block.num_rows), np.diff(first_pair))
-
-
-def _slots(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent slots for every word; the smaller of their counts is used."""
-    other = ta.mix(words) >> np.uint64(64 - SLOT_BITS)
-    return (words >> np.uint64(32 - SLOT_BITS)).astype(np.int64), other.astype(np.int64) + (1 << SLOT_BITS)
-
-
-def _known(table: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which pairs stand in the sorted table, and where those do."""
-    if not len(table):
-        return np.zeros(len(pairs), bool), np.zeros(0, np.int64)
-    at = np.minimum(np.searchsorted(table, pairs), len(table) - 1)
-    known = table[at] == pairs
-    return known, at[known]
-
-
-def _sample_pairs(batches):
-    for block in ta.text_blocks(batches, "text"):
-        _, _, pairs, rows = _words_and_pairs(block)
-        _, at = np.unique(ta.mix(pairs + rows.astype(np.uint64)), return_index=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[at].view(np.int64))], ["pair"])
-
-
-def _count(common: np.ndarray):
-    """Arrow function: doc_id, text -> counts of word slots and then of common pairs,
-    cut into slices. One set of slices for each task."""
-    def run(batches):
-        counts = np.zeros((2 << SLOT_BITS) + len(common), np.int64)
-        for block in ta.text_blocks(batches, "text"):
-            words, _, pairs, _ = _words_and_pairs(block)
-            for slots in _slots(words):
-                np.add.at(counts, slots, 1)
-            counts[2 << SLOT_BITS :] += np.bincount(_known(common, pairs)[1], minlength=len(common))
-        for at in range(0, len(counts), SLICE):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([at // SLICE]), pa.array([counts[at : at + SLICE].tobytes()], pa.binary())], ["slice", "counts"])
+from shopfloor.llm.corpus_counts import with_corpus_counts
+
+LONGEST_RUN = 2
+
+
+def _runs(block: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Each row's first word (plus the end); starts and hashes of all word runs, by length."""
+    words, first = ta.word_hashes(*ta.text_bytes(block.column(1)))
+    sums = ta.prefix_hashes(words)
+    starts = [ta.window_starts(first, n)[0] for n in range(1, LONGEST_RUN + 1)]
+    return first, starts, [words, *(ta.span_hashes(sums, at, at + n) for n, at in enumerate(starts[1:], 2))]
+
+
+def _count(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs and their counts, after item 0, which counts all words."""
+    _, _, runs = _runs(block)
+    hashes, counts = np.unique(np.concatenate(runs), return_counts=True)
+    return np.append(np.uint64(0), hashes), np.append(len(runs[0]), counts)
+
+
+def _score(discount: float, min_count: int):
+    def run(block: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
+        first, starts, runs = _runs(block)
+        _, kind = np.unique(np.concatenate(runs), return_inverse=True)
+        counts = np.split(totals[1:][kind], np.cumsum([len(r) for r in runs])[:-1])
+        shorter = np.log(counts[0])
+        scores = shorter - np.log(max(totals[0], 1))
+        for n, (at, count) in enumerate(zip(starts[1:], counts[1:]), 2):
+            longer, last = np.zeros(len(scores)), at + n - 1
+            longer[at] = np.log(count)
+            scores[last] = np.where(count >= min_count, longer[at] - shorter[at], np.log(discount) + scores[last])
+            shorter = longer
+        n_words = np.diff(first)
+        sums = np.bincount(np.repeat(np.arange(block.num_rows), n_words), scores, block.num_rows)
+        mean = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
+        return pa.table({"doc_id": block.column(0), "n_words": pa.array(n_words.astype(np.int64)), "mean_log_score": mean})
     return run
 
 
-def _add_up(slices: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(v.as_buffer(), np.int64) for v in slices["counts"])
-    return pa.table({"slice": slices["slice"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-
-class _Model:
-    """Word counts by slot, the common pairs with their counts, and the backoff rule."""
-
-    def __init__(self, counts: np.ndarray, common: np.ndarray, discount: float, min_count: int):
-        words = counts[: 2 << SLOT_BITS]
-        self.total, self.common, self.min_count = int(words.sum()) // 2, common, min_count
-        self.log_words = np.log(np.maximum(words, 1)).astype(np.float32)
-        self.common_counts, self.log_discount = counts[2 << SLOT_BITS :], float(np.log(discount))
-
-    def log_count(self, words: np.ndarray) -> np.ndarray:
-        one, other = _slots(words)
-        return np.minimum(self.log_words[one], self.log_words[other])
-
-    def alone(self, words: np.ndarray) -> np.ndarray:
-        return self.log_count(words) - np.log(max(self.total, 1))
-
-    def score(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        seen = np.log(np.maximum(counts, 1)) - self.log_count(pairs >> np.uint64(32))
-        return np.where(counts >= self.min_count, seen, self.log_discount + self.alone(pairs & np.uint64(0xFFFFFFFF)))
-
-
-def _pieces(model: _Model, partitions: int):
-    """Arrow function: doc_id, text -> packed pieces of pairs by partition.
-
-    What can be scored here already comes as a piece without pairs, in partition -1."""
-    def run(batches):
-        for block in ta.text_blocks(batches, "text"):
-            ids = np.array(block.column(0).to_numpy(zero_copy_only=False), np.int64)
-            words, first, pairs, rows = _words_and_pairs(block)
-            known, at = _known(model.common, pairs)
-            here = np.bincount(rows[known], model.score(pairs[known], model.common_counts[at]), block.num_rows)
-            some = np.flatnonzero(np.diff(first))
-            here[some] += model.alone(words[first[some]])
-            pairs, rows = pairs[~known], rows[~known]
-            part = (ta.mix(pairs) % np.uint64(partitions)).astype(np.int64)
-            order = np.lexsort((pairs, rows, part))
-            pairs, rows, part = pairs[order], rows[order], part[order]
-            cut = np.searchsorted(part, np.arange(partitions + 1)) if partitions < len(part) else np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-            spans = [(a, b) for a, b in zip(cut[:-1], cut[1:]) if b > a]
-            docs = [np.unique(rows[a:b], return_inverse=True) for a, b in spans]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([-1] + [int(part[a]) for a, _ in spans], pa.int64()),
-                pa.array([ids.tobytes()] + [ids[d].tobytes() for d, _ in docs], pa.binary()),
-                pa.array([here.tobytes()] + [of.astype(np.int32).tobytes() for _, of in docs], pa.binary()),
-                pa.array([b""] + [pairs[a:b].tobytes() for a, b in spans], pa.binary()),
-            ], ["part", "docs", "of", "pairs"])
-    return run
-
-
-def _unpack(batches):
-    for batch in batches:
-        for docs, sums in zip(batch.column(0), batch.column(1)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.frombuffer(docs.as_buffer(), np.int64)), pa.array(np.frombuffer(sums.as_buffer(), np.float64))],
-                ["doc_id", "log_score"])
-
-
-def _score_partition(model: _Model):
-    def run(pieces: pa.Table) -> pa.Table:
-        docs, of, pairs = ([np.frombuffer(v.as_buffer(), kind) for v in pieces[name]] for name, kind in (
-            ("docs", np.int64), ("of", np.int32), ("pairs", np.uint64)))
-        shift = np.cumsum([0, *map(len, docs)])
-        _, kind, counts = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
-        scores = model.score(np.concatenate(pairs), counts[kind])
-        sums = np.bincount(np.concatenate([o + s for o, s in zip(of, shift)]), scores, shift[-1])
-        return pa.table({"doc_id": np.concatenate(docs), "log_score": sums})
-    return run
-
-
-def backoff_scores(documents: DataFrame, discount: float = 0.4, min_count: int = 2, sample_rows: int = 1000,
-                   partition_words: int = 500_000) -> DataFrame:
+def backoff_scores(documents: DataFrame, discount: float = 0.4, min_count: int = 2) -> DataFrame:
     """doc_id, n_words and mean_log_score of every document under the corpus' own counts.
 
     ``documents`` needs doc_id (an integer, unique, not null) and text; other
     columns are ignored. Words are runs of characters other than ASCII white space.
-    A pair found under ``min_count`` times backs off; a document's first word scores
-    its share of all words. Null and empty texts have no words and a null score.
-    All documents are counted. Single words are counted in two rows of
-    ``2**SLOT_BITS`` slots by hash (a count-min table), so what executors hold has one
-    size for any corpus; words rarer than the slots can tell apart score as alike. Pairs in 1 %
-    of about ``sample_rows`` sampled documents count as common, which changes where
-    they are scored and not how. A partition holds about ``partition_words`` pairs.
+    A word run found under ``min_count`` times backs off; a document's first word
+    scores its share of all words. Null and empty texts have no words and a null score.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    every = max(documents.count() // sample_rows, 1)
-    often = (
-        texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).mapInArrow(_sample_pairs, "pair long")
-        .groupBy("pair").count().where(F.col("count") >= max(sample_rows // 100, 2)).select("pair").toArrow()
-    )
-    common = np.sort(often["pair"].to_numpy().view(np.uint64))
-    slices = texts.mapInArrow(_count(common), "slice long, counts binary")
-    # slices are added up in two rounds, so no task takes in those of all others
-    some = slices.groupBy("slice", F.shiftright(F.spark_partition_id(), 9).alias("round")).applyInArrow(_add_up, "slice long, counts binary")
-    table = some.groupBy("slice").applyInArrow(_add_up, "slice long, counts binary").orderBy("slice").toArrow()
-    counts = np.frombuffer(b"".join(v.as_py() for v in table["counts"]), np.int64)
-    counts = counts if len(counts) else np.zeros((2 << SLOT_BITS) + len(common), np.int64)
-    model = _Model(counts, common, discount, min_count)
-
-    pieces = texts.mapInArrow(_pieces(model, max(model.total // partition_words, 1)), "part long, docs binary, of binary, pairs binary")
-    read = pieces.where("part < 0").select("docs", "of").mapInArrow(_unpack, "doc_id long, log_score double")
-    joined = pieces.where("part >= 0").groupBy("part").applyInArrow(_score_partition(model), "doc_id long, log_score double")
-    sums = read.unionAll(joined).groupBy("doc_id").agg(F.sum("log_score").alias("log_score"))
-    words = texts.select("doc_id", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_words"))
-    return words.join(sums, "doc_id").select(
-        F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"), "n_words",
-        F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("mean_log_score"))
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return with_corpus_counts(documents.select("doc_id", "text"), _count, _score(discount, min_count),
+                              f"doc_id {id_type}, n_words long, mean_log_score double")
