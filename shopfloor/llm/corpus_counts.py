@@ -25,14 +25,15 @@ def _batch(block: pa.Table) -> pa.RecordBatch:
     return block.combine_chunks().to_batches()[0]
 
 
-def _squeeze(values: np.ndarray) -> bytes:
+def squeeze(values: np.ndarray) -> bytes:
     """Whole numbers as bytes, all first bytes together, then all second ones; so
     the high bytes of small numbers take next to no room."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
     return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _restore(data: pa.Scalar) -> np.ndarray:
+def restore(data: pa.Scalar) -> np.ndarray:
+    """The numbers that ``squeeze`` made into bytes, unsigned."""
     data = data.as_py()
     planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
@@ -47,23 +48,23 @@ def _pack(items: Items, bits: int):
         spans = list(zip(cut[:-1], cut[1:]))
         return pa.table({
             "block": pa.array([block["block"][0].as_py()] * len(spans), pa.int64()), "part": pa.array(part[cut[:-1]]),
-            "items": pa.array([_squeeze(np.diff(hashes[i:j], prepend=np.uint64(0))) for i, j in spans], pa.binary()),
-            "counts": pa.array([_squeeze(counts[i:j].astype(np.uint64)) for i, j in spans], pa.binary())})
+            "items": pa.array([squeeze(np.diff(hashes[i:j], prepend=np.uint64(0))) for i, j in spans], pa.binary()),
+            "counts": pa.array([squeeze(counts[i:j].astype(np.uint64)) for i, j in spans], pa.binary())})
     return run
 
 
 def _add_up(pieces: pa.Table) -> pa.Table:
-    items = [np.cumsum(_restore(v), dtype=np.uint64) for v in pieces["items"]]
+    items = [np.cumsum(restore(v), dtype=np.uint64) for v in pieces["items"]]
     _, kind = np.unique(np.concatenate(items), return_inverse=True)
-    totals = np.bincount(kind, np.concatenate([_restore(v) for v in pieces["counts"]])).astype(np.uint64)[kind]
+    totals = np.bincount(kind, np.concatenate([restore(v) for v in pieces["counts"]])).astype(np.uint64)[kind]
     cut = np.cumsum([0, *map(len, items)])
     return pa.table({"block": pieces["block"], "part": pieces["part"],
-                     "totals": pa.array([_squeeze(totals[i:j]) for i, j in zip(cut[:-1], cut[1:])], pa.binary())})
+                     "totals": pa.array([squeeze(totals[i:j]) for i, j in zip(cut[:-1], cut[1:])], pa.binary())})
 
 
 def _return(finish: Finish):
     def run(block: pa.Table, pieces: pa.Table) -> pa.Table:
-        totals = [_restore(v) for v in pieces.sort_by("part")["totals"]]
+        totals = [restore(v) for v in pieces.sort_by("part")["totals"]]
         return finish(_batch(block), np.concatenate(totals).astype(np.int64))
     return run
 

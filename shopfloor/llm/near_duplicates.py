@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm import text_arrays as ta
 from shopfloor.llm.components import connected_components
+from shopfloor.llm.corpus_counts import restore, squeeze, with_corpus_counts
 from shopfloor.session import new_work_dir
 from shopfloor.sources.tables import write_table
 
 SHINGLE = 5
-DF_BITS = 16
 BANDS, BAND_ROWS = 16, 4
 SMALL_BUCKET, BLOCK_TEXTS = 16, 512
 
@@ -52,69 +52,53 @@ def _shingles(block: pa.RecordBatch):
     return hashes[at], rows[at], np.diff(np.append(at, len(rows)))
 
 
-def _count_documents(batches):
-    counts = np.zeros(1 << DF_BITS, np.int64)
-    for block in ta.text_blocks(batches, "text"):
-        hashes, _, _ = _shingles(block)
-        counts += np.bincount((hashes >> np.uint64(64 - DF_BITS)).astype(np.int64), minlength=len(counts))
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "docs"])
+def _count_documents(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(_shingles(block)[0], return_counts=True)
 
 
-def shingle_rarity(documents: DataFrame) -> np.ndarray:
-    """Inverse document frequency of shingles over all documents, by hash slot.
-
-    The table has a fixed ``2**DF_BITS`` slots at any corpus size; shingles that
-    share a slot share its count.
-    """
-    slots = documents.select("text").mapInArrow(_count_documents, "slot long, docs long").groupBy("slot").agg(F.sum("docs"))
-    docs = np.zeros(1 << DF_BITS)
-    for slot, n in slots.collect():
-        docs[slot] = n
-    total = max(documents.count(), int(docs.max()))
-    return (1 + np.log((1 + total) / (1 + docs))).astype(np.float32)
-
-
-def _weights(rarity: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.float32) * rarity[(hashes >> np.uint64(64 - DF_BITS)).astype(np.int64)]
+def _weights(documents: int, holders: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Counts in the text times inverse document frequency, of shingles that ``holders`` documents hold."""
+    return (counts * (1 + np.log((1 + documents) / (1 + holders.astype(np.float64))))).astype(np.float32)
 
 
-def _sign(rarity: np.ndarray):
-    """Arrow function: doc_id, content, text -> doc_id, content, bands."""
-    def run(batches):
+def _sign(documents: int):
+    """From texts and their shingles' document counts: doc_id, content, bands, and those
+    counts in the order of ``_shingles``."""
+    def run(block: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
         draw = np.random.default_rng(11)
         gamma = draw.gamma(2.0, 1.0, 1 << 16).astype(np.float32)
         log_gamma = np.log(draw.gamma(2.0, 1.0, 1 << 16)).astype(np.float32)
         factors = draw.integers(0, 1 << 63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
-        for block in ta.text_blocks(batches, "text"):
-            hashes, rows, counts = _shingles(block)
-            log_weight = np.log(_weights(rarity, hashes, counts))
-            first = np.flatnonzero(np.diff(rows, prepend=-1))
-            bands = np.empty((block.num_rows, BANDS), np.uint64)
-            for band in range(BANDS):
-                key = np.full(block.num_rows, band + 1, np.uint64)
-                for factor in factors[band * BAND_ROWS : (band + 1) * BAND_ROWS]:
-                    bits = hashes * factor
-                    bits ^= bits >> np.uint64(32)
-                    r = gamma[(bits >> np.uint64(48)).astype(np.int32)]
-                    log_c = log_gamma[(bits & np.uint64(0xFFFF)).astype(np.int32)]
-                    beta = ((bits >> np.uint64(16)) & np.uint64(0xFFFFFF)).astype(np.float32) * np.float32(2.0**-24)
-                    t = np.floor(log_weight / r + beta)
-                    least = np.minimum.reduceat(log_c - r * (t - beta + np.float32(1)), first)
-                    key = ta.mix(key + least.view(np.uint32))
-                bands[:, band] = key
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([block.column(0), block.column(1), lists], ["doc_id", "content", "bands"])
+        hashes, rows, counts = _shingles(block)
+        holders = totals[np.unique(hashes, return_inverse=True)[1]]
+        log_weight = np.log(_weights(documents, holders, counts))
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        bands = np.empty((block.num_rows, BANDS), np.uint64)
+        for band in range(BANDS):
+            key = np.full(block.num_rows, band + 1, np.uint64)
+            for factor in factors[band * BAND_ROWS : (band + 1) * BAND_ROWS]:
+                bits = hashes * factor
+                bits ^= bits >> np.uint64(32)
+                r = gamma[(bits >> np.uint64(48)).astype(np.int32)]
+                log_c = log_gamma[(bits & np.uint64(0xFFFF)).astype(np.int32)]
+                beta = ((bits >> np.uint64(16)) & np.uint64(0xFFFFFF)).astype(np.float32) * np.float32(2.0**-24)
+                t = np.floor(log_weight / r + beta)
+                least = np.minimum.reduceat(log_c - r * (t - beta + np.float32(1)), first)
+                key = ta.mix(key + least.view(np.uint32))
+            bands[:, band] = key
+        lists = pa.ListArray.from_arrays(
+            pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel().view(np.int64)))
+        return pa.table({"doc_id": block.column(0), "content": block.column(1), "bands": lists,
+                         "holders": pa.array([squeeze(h) for h in np.split(holders, first[1:])], pa.binary())})
     return run
 
 
-def _weighted_sets(rarity: np.ndarray):
-    """Arrow function: doc_id, text -> doc_id, shingles (sorted hashes), weights."""
+def _weighted_sets(documents: int):
+    """Arrow function: doc_id, text, holders -> doc_id, shingles (sorted hashes), weights."""
     def run(batches):
         for block in ta.text_blocks(batches, "text"):
             hashes, rows, counts = _shingles(block)
-            weights = _weights(rarity, hashes, counts)
+            weights = _weights(documents, np.concatenate([restore(v) for v in block.column(2)]), counts)
             cut = np.searchsorted(rows, np.arange(block.num_rows + 1))
             parts = list(zip(cut[:-1], cut[1:]))
             yield pa.RecordBatch.from_arrays(
@@ -205,11 +189,11 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     """
     work = new_work_dir(documents.sparkSession, "near_duplicates")
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    rarity = shingle_rarity(documents)
+    total = documents.count()
     content = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    signed = write_table(
-        documents.select("doc_id", content.alias("content"), "text")
-        .mapInArrow(_sign(rarity), f"doc_id {id_type}, content binary, bands array<long>"), f"{work}/signatures")
+    signed = write_table(with_corpus_counts(
+        documents.select("doc_id", content.alias("content"), "text"), _count_documents, _sign(total),
+        f"doc_id {id_type}, content binary, bands array<long>, holders binary"), f"{work}/signatures")
     texts = signed.groupBy("content").agg(F.min("doc_id").alias("text_id"), F.min_by("bands", "doc_id").alias("bands"))
     buckets = texts.select("text_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -221,9 +205,10 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     members = write_table(crowded.join(leaders, "bucket"), f"{work}/members")
     # these ids grow with the corpus, so they are never broadcast
     ids = members.select(F.col("text_id").alias("doc_id")).distinct().hint("merge")
+    holders = signed.select("doc_id", "holders").join(ids, "doc_id", "left_semi").hint("merge")
     sets = write_table(
-        documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-        .mapInArrow(_weighted_sets(rarity), f"doc_id {id_type}, shingles binary, weights binary"), f"{work}/sets")
+        documents.select("doc_id", "text").join(holders, "doc_id")
+        .mapInArrow(_weighted_sets(total), f"doc_id {id_type}, shingles binary, weights binary"), f"{work}/sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
         def side(name: str) -> DataFrame:
