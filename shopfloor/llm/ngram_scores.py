@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm import text_arrays as ta
 from shopfloor.llm.corpus_counts import with_corpus_counts
 
-LONGEST_RUN = 2
+LONGEST_RUN = 3
 
 
 def _runs(block: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
@@ -57,8 +57,9 @@ def backoff_scores(documents: DataFrame, discount: float = 0.4, min_count: int =
 
     ``documents`` needs doc_id (an integer, unique, not null) and text; other
     columns are ignored. Words are runs of characters other than ASCII white space.
-    A word run found under ``min_count`` times backs off; a document's first word
-    scores its share of all words. Null and empty texts have no words and a null score.
+    Each word is scored after the two before it; a run found under ``min_count`` times
+    backs off to the next shorter one. A document's first word scores its share of all words.
+    Null and empty texts have no words and a null score.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return with_corpus_counts(documents.select("doc_id", "text"), _count, _score(discount, min_count),
