@@ -3,8 +3,8 @@
 A text is a weighted set of five-word shingles, weighted by how often they
 occur in it and how rare they are in the corpus (TF-IDF). Improved consistent
 weighted sampling draws samples that two texts share as often as their weighted
-Jaccard similarity; bands of samples bring candidates together, and the exact
-similarity decides.
+Jaccard similarity, and plain minima of hashes as often as their plain one; bands
+of either bring candidates together, and the exact similarity decides.
 
 Equal texts are collapsed first. In a bucket of candidates every text is
 compared with two leaders: the one that shares most buckets with others, which
@@ -73,11 +73,13 @@ def _sign(documents: int):
         holders = totals[np.unique(hashes, return_inverse=True)[1]]
         log_weight = np.log(_weights(documents, holders, counts))
         first = np.flatnonzero(np.diff(rows, prepend=-1))
-        bands = np.empty((block.num_rows, BANDS), np.uint64)
+        bands = np.empty((block.num_rows, 2 * BANDS), np.uint64)
         for band in range(BANDS):
             key = np.full(block.num_rows, band + 1, np.uint64)
+            plain = key + np.uint64(BANDS)
             for factor in factors[band * BAND_ROWS : (band + 1) * BAND_ROWS]:
                 bits = hashes * factor
+                plain = ta.mix(plain + np.minimum.reduceat(bits, first))
                 bits ^= bits >> np.uint64(32)
                 r = gamma[(bits >> np.uint64(48)).astype(np.int32)]
                 log_c = log_gamma[(bits & np.uint64(0xFFFF)).astype(np.int32)]
@@ -85,9 +87,9 @@ def _sign(documents: int):
                 t = np.floor(log_weight / r + beta)
                 least = np.minimum.reduceat(log_c - r * (t - beta + np.float32(1)), first)
                 key = ta.mix(key + least.view(np.uint32))
-            bands[:, band] = key
+            bands[:, band], bands[:, BANDS + band] = key, plain
         lists = pa.ListArray.from_arrays(
-            pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel().view(np.int64)))
+            pa.array(np.arange(0, bands.size + 1, 2 * BANDS, dtype=np.int32)), pa.array(bands.ravel().view(np.int64)))
         return pa.table({"doc_id": block.column(0), "content": block.column(1), "bands": lists,
                          "holders": pa.array([squeeze(h) for h in np.split(holders, first[1:])], pa.binary())})
     return run
