@@ -6,6 +6,9 @@ document (or page): counts and digests rather than texts.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +19,16 @@ from shopfloor.llm import (
     mixture,
     near_duplicates,
     ngram_scores,
+    packing,
     quality,
+    ranked_search,
     secret_scan,
     substring_dedup,
+    token_alignment,
     url_filter,
 )
+from shopfloor.session import new_work_dir
+from shopfloor.sources.tables import write_table
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +109,33 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How usual each document's wording is in the corpus, as a mean log score per word."""
     return ngram_scores.backoff_scores(_table(spark, folder, "documents"))
+
+
+def _tokenizer_file(name: str) -> bytes:
+    """A public tokenizer's file, a few megabytes at most, from the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def token_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece tokenizer match in every document."""
+    aligned = token_alignment.align_tokens(
+        _table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    kept = write_table(aligned.select("*", digest).drop("groups"), f"{new_work_dir(spark, 'token_matches')}/aligned")
+    rated = kept.drop("links", "times").join(token_alignment.rate_links(kept), "doc_id", "left")
+    strengths = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum")]
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", *strengths, "groups_sha256")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+END_OF_TEXT = 2
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 4,096 tokens."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer_file("word_bpe_49k.json"), END_OF_TEXT)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

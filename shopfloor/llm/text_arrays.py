@@ -46,21 +46,25 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word: runs of bytes other than ASCII white space."""
-    inside = ~((data == 32) | ((data - np.uint8(9)) < 5))
-    if not len(data):
+def runs_of(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of true values that stays inside one row."""
+    if not len(inside):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
     edges = bounds[1:-1]
-    edges = edges[(edges > 0) & (edges < len(data))]
+    edges = edges[(edges > 0) & (edges < len(inside))]
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word: runs of bytes other than ASCII white space."""
+    return runs_of(~((data == 32) | ((data - np.uint8(9)) < 5)), bounds)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     x = x ^ (x >> np.uint64(30))
