@@ -25,39 +25,40 @@ ID_BITS = 20
 
 
 def _next_shared(a: np.ndarray, b: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For each place the nearest end in both ``a`` and ``b`` at or after it. One must exist.
+    """For each place in ``a`` the nearest from there on whose end is also in ``b``. One must exist.
 
     Bisection leaps from an end in one list to the next in the other until they agree."""
-    x = a[np.searchsorted(a, at)]
-    open_ = np.arange(len(x))
+    at, open_ = at.copy(), np.arange(len(at))
     while len(open_):
-        y = b[np.searchsorted(b, x[open_])]
-        apart = y != x[open_]
+        x = a[at[open_]]
+        y = b[np.searchsorted(b, x)]
+        apart = y != x
         open_ = open_[apart]
-        x[open_] = a[np.searchsorted(a, y[apart])]
-    return x
+        at[open_] = np.searchsorted(a, y[apart])
+    return at
 
 
 def shared_cuts(a: np.ndarray, b: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """All ends that two rising lists of token ends share, text by text.
 
     ``bounds`` are the texts' own ends, shared by both, with 0 first."""
-    before_a, before_b = -np.append(0, a)[::-1], -np.append(0, b)[::-1]
-    left, right = bounds[:-1], bounds[1:]
-    cuts = [right[right > left]]
+    back_a, back_b, last = -np.append(0, a)[::-1], -np.append(0, b)[::-1], len(a) - 1
+    # a stretch goes from after one place in a to another; the ends at both are shared
+    right = np.searchsorted(a, bounds[1:][np.diff(bounds) > 0])
+    left, cuts = np.append(-1, right)[:-1], [right]
     while len(left):
         wide = right - left > 1
         left, right = left[wide], right[wide]
         middle = (left + right) // 2
         cut = _next_shared(a, b, middle)
         none = cut >= right
-        cut[none] = -_next_shared(before_a, before_b, -middle[none])
+        cut[none] = last - _next_shared(back_a, back_b, last - middle[none])
         inside = cut > left
         left, cut, right, none = left[inside], cut[inside], right[inside], none[inside]
         cuts.append(cut)
         # nothing is left to find right of a cut that was only found on the way back
         left, right = np.concatenate([left, cut[~none]]), np.concatenate([cut, right[~none]])
-    return np.sort(np.concatenate(cuts))
+    return np.sort(a[np.concatenate(cuts)])
 
 
 def _piece_tokenizer(model: bytes) -> tuple[PieceTokenizer, np.ndarray]:
@@ -85,7 +86,7 @@ def _byte_tokenizer(definition: bytes) -> tuple[PieceTokenizer, np.ndarray]:
     names = Tokenizer.from_str(definition.decode()).get_vocab()
     sizes = np.zeros(max(names.values()) + 1, np.int64)
     sizes[list(names.values())] = [len(n) for n in names]
-    return word_tokenizer(definition, specials_as_text=True, space="Ġ"), sizes
+    return word_tokenizer(definition, specials_as_text=True, keep_space=True), sizes
 
 
 def _decimals(n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,13 +8,16 @@ speed of array lookups, and never holds a tokenizer's own records of a long text
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Callable, Sequence
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 
 KNOWN_PIECES = 1 << 18
+LATIN = "\u024f"
 
 # Bytes that come just before the last one of a white-space character beyond ASCII.
 _BEFORE_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
@@ -24,8 +27,9 @@ _KINDS = np.array([1 if chr(c).isalpha() else 2 if c > 32 and chr(c) not in "'|"
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray, at_letters: bool) -> np.ndarray:
-    """Byte offsets at which pieces begin, and the end: row starts, spaces after anything
-    but white space and, if asked for, places between ASCII letters and other characters."""
+    """Byte offsets at which pieces begin, and the end: row starts and spaces after anything
+    but white space. If asked for, also places between ASCII letters and other visible
+    ones, and both sides of a line break that stands alone."""
     cut = np.zeros(len(data) + 1, bool)
     solid = (data != 32) & ((data - np.uint8(9)) >= 5)
     solid[1:] &= (data[1:] < 128) | ~_BEFORE_WIDE_SPACE[data[:-1]]
@@ -33,6 +37,8 @@ def _cuts(data: np.ndarray, bounds: np.ndarray, at_letters: bool) -> np.ndarray:
     if at_letters:
         kind = _KINDS[data]
         cut[1:-1] |= (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
+        alone = 1 + np.flatnonzero((data[1:-1] == 10) & solid[:-2] & (kind[2:] > 0))
+        cut[alone] = cut[alone + 1] = True
     cut[bounds] = True
     return np.flatnonzero(cut)
 
@@ -66,29 +72,43 @@ class PieceTokenizer:
         return ids[place].astype(np.int64), np.diff(upto[np.searchsorted(at, bounds)])
 
 
-def word_tokenizer(definition: bytes, specials_as_text: bool = False, space: str = "", lower: bool = False) -> PieceTokenizer:
-    """A byte-level or word-end BPE tokenizer from its JSON definition.
+def byte_names() -> dict[int, str]:
+    """The visible character that byte-level BPE writes for each byte: the byte's own in
+    Latin-1 if that is visible, else the next one from U+0100 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b != 173)]
+    return {b: chr(256 + hidden.index(b)) if b in hidden else chr(b) for b in range(256)}
+
+
+def word_tokenizer(definition: bytes, specials_as_text: bool = False, keep_space: bool = False, lower: bool = False) -> PieceTokenizer:
+    """A byte-level BPE tokenizer from its JSON definition.
 
     ``specials_as_text`` reads the strings of special tokens as plain text. Pieces of
-    ASCII letters go straight to the BPE model, with ``space`` in place of a space
-    before them and in lower case if ``lower``; the definition's own steps do the same.
+    Latin letters go straight to the BPE model, with the space before them if
+    ``keep_space``; if ``lower``, only those in lower case, ASCII ones made so. The definition's
+    own steps would pass them on in the same form, but take much longer.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition.decode())
     tokenizer.encode_special_tokens = specials_as_text
-    split = tokenizer.model.tokenize
+    split, names = tokenizer.model.tokenize, byte_names()
+
+    def plain(piece: str) -> str | None:
+        word = piece[1:] if piece[0] == " " else piece
+        if not word.isalpha():
+            return None
+        if word.isascii():
+            word = word.lower() if lower else word
+        elif max(word) > LATIN or (lower and not (word.islower() and is_normalized("NFC", word))):
+            return None
+        else:
+            word = word.encode().decode("latin-1").translate(names)
+        return names[32] + word if keep_space and piece[0] == " " else word
 
     def encode(pieces: list[str]) -> list[list[int]]:
-        ids: list[list[int] | None] = []
-        for piece in pieces:
-            word = piece[1:] if piece[0] == " " else piece
-            plain = word.isascii() and word.isalpha()
-            word = (space if len(word) < len(piece) else "") + (word.lower() if lower else word)
-            ids.append([t.id for t in split(word)] if plain else None)
-        rest = [i for i, found in enumerate(ids) if found is None]
-        for i, found in zip(rest, tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False)):
-            ids[i] = found.ids
-        return ids
+        words = [plain(p) for p in pieces]
+        others = iter(tokenizer.encode_batch_fast([p for p, w in zip(pieces, words) if w is None], add_special_tokens=False))
+        return [next(others).ids if w is None else [t.id for t in split(w)] for w in words]
 
     return PieceTokenizer(encode, at_letters=True)
