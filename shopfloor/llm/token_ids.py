@@ -9,14 +9,15 @@ speed of array lookups, and never holds a tokenizer's own records of a long text
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable, Sequence
+from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-KNOWN_PIECES = 1 << 18
+KNOWN_PIECES = 1 << 19
 LATIN = "\u024f"
 
 # Bytes that come just before the last one of a white-space character beyond ASCII.
@@ -51,7 +52,25 @@ class PieceTokenizer:
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], at_letters: bool):
         self.encode, self.at_letters = encode, at_letters
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.pieces, self.ids, self.ends = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _places(self, pieces: pa.StringArray) -> np.ndarray:
+        """Where each piece stands among the known ones, once new ones have joined them."""
+        if len(self.pieces) > KNOWN_PIECES:
+            self._forget()
+        place = pc.index_in(pieces, value_set=self.pieces)
+        new = place.is_null()
+        found = self.encode(pieces.filter(new).to_pylist())
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        place = place.fill_null(-1).to_numpy().copy()
+        place[place < 0] = len(self.pieces) + np.arange(len(found))
+        self.pieces = pa.concat_arrays([self.pieces, pieces.filter(new)])
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+        return place
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block's texts in a row, and how many each text has."""
@@ -59,17 +78,11 @@ class PieceTokenizer:
             return np.zeros(0, np.int64), np.zeros(len(bounds) - 1, np.int64)
         at = _cuts(data, bounds, self.at_letters)
         pieces = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
-        words, which = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, (array("i", ids).tobytes() for ids in self.encode(new))))
-        found = [self.known[w] for w in words]
-        ids, sizes = np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts, times = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        place = self._places(pieces.dictionary)[pieces.indices.to_numpy()]
+        starts, times = self.ends[place], self.ends[place + 1] - self.ends[place]
         upto = np.concatenate([[0], np.cumsum(times)])
-        place = np.repeat(starts - upto[:-1], times) + np.arange(upto[-1])
-        return ids[place].astype(np.int64), np.diff(upto[np.searchsorted(at, bounds)])
+        ids = self.ids[np.repeat(starts - upto[:-1], times) + np.arange(upto[-1])]
+        return ids.astype(np.int64), np.diff(upto[np.searchsorted(at, bounds)])
 
 
 def byte_names() -> dict[int, str]:
