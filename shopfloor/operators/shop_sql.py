@@ -234,3 +234,19 @@ SELECT cart_id, b.n - d.n AS surplus_lines, (b.total - d.total)::DECIMAL(18,2) A
        d.total::DECIMAL(18,2) AS items_total
 FROM billed b JOIN due d USING (cart_id) WHERE b.n > d.n
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT cart_id, item_name FROM ledger_history WHERE item_name IS NOT NULL),
+holders AS (SELECT item_name, count(*) AS carts FROM held GROUP BY item_name),
+pairs AS (SELECT x.item_name AS item_a, y.item_name AS item_b, count(*) AS carts
+          FROM held x JOIN held y ON x.cart_id = y.cart_id AND x.item_name < y.item_name GROUP BY ALL)
+SELECT item_a, item_b, p.carts, p.carts * (SELECT count(DISTINCT cart_id) FROM held) / (a.carts * b.carts) AS lift
+FROM pairs p JOIN holders a ON a.item_name = item_a JOIN holders b ON b.item_name = item_b
+"""
+
+RESTOCK_PLAN_SQL = """
+WITH wanted AS (SELECT item_id, CAST(sum(quantity) AS BIGINT) AS units FROM cart_requests WHERE quantity > 0 GROUP BY item_id)
+SELECT item_id, item_name, units AS units_wanted, units - total_quantity AS shortfall,
+       CAST((units - total_quantity) * per_item_cost AS DECIMAL(18,2)) AS cost
+FROM stock_items JOIN wanted USING (item_id) WHERE units > total_quantity
+"""

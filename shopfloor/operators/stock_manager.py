@@ -49,9 +49,9 @@ def _first_removal(identities: DataFrame, removes: DataFrame, width: int) -> Dat
     )
 
 
-def item_structure(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
-    """Items alive after the feed's adds, inserts and removes, with a key
-    ``_item``, the position they were created at and their starting quantity.
+def item_lifetimes(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+    """All items that exist at some point of the feed, with a key ``_item``, the positions
+    they were created and removed at (``born``, ``_death``) and their starting quantity.
 
     Three facts decide the structure. An item dies at the first ``remove`` of
     its id after its creation. An ``add`` is accepted when no item of its name
@@ -150,8 +150,20 @@ def item_structure(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RA
             break
 
     gained = adds.join(accepted.select(F.col("seq").alias("born")), "born", "left_semi")
-    alive = starts.unionByName(placed).unionByName(gained.select(*starts.columns))
-    return alive.where(F.col("_death").isNull()).drop("_death").checkpoint(eager=True)
+    return starts.unionByName(placed).unionByName(gained.select(*starts.columns))
+
+
+def item_structure(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+    """Items alive after the feed's adds, inserts and removes, as ``item_lifetimes`` has them."""
+    return item_lifetimes(items, changes, width).where(F.col("_death").isNull()).drop("_death").checkpoint(eager=True)
+
+
+def quantity_steps(changes: DataFrame) -> DataFrame:
+    """Restocks and depletes as steps x -> x + ``_c``, never below zero where ``_floor``."""
+    restocks, depletes = (changes_of(changes, op, "item_name", "quantity").withColumn("_units", F.col("quantity").cast("long"))
+                          for op in ("restock", "deplete"))
+    return restocks.select("item_name", "seq", F.col("_units").alias("_c"), F.lit(False).alias("_floor")).unionByName(
+        depletes.select("item_name", "seq", (-F.col("_units")).alias("_c"), F.lit(True).alias("_floor")))
 
 
 def stock_manager_apply(items: DataFrame, changes: DataFrame, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
@@ -170,13 +182,7 @@ def stock_manager_apply(items: DataFrame, changes: DataFrame, width: int = DEFAU
         F.coalesce(F.col("_last._set_seq"), F.col("born")).alias("_from"),
         F.coalesce(F.col("_last._set_to"), F.col("base_quantity")).cast("long").alias("_base"))
 
-    name_ops = (
-        changes_of(changes, "restock", "item_name", "quantity")
-        .select("item_name", "seq", F.col("quantity").cast("long").alias("_c"), F.lit(False).alias("_floor"))
-        .unionByName(
-            changes_of(changes, "deplete", "item_name", "quantity")
-            .select("item_name", "seq", (-F.col("quantity").cast("long")).alias("_c"), F.lit(True).alias("_floor")))
-    )
+    name_ops = quantity_steps(changes)
     markers = based.where(F.col("item_name").isNotNull()).select(
         "item_name", F.col("_from").alias("seq"), F.lit(0).cast("long").alias("_c"),
         F.lit(False).alias("_floor"), "_item")

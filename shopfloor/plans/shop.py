@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators import billing, checkout as co, inventory
+from shopfloor.operators import baskets, billing, checkout as co, inventory, stock_history
 from shopfloor.operators.stock_manager import stock_manager_apply as apply_stock_changes
 from shopfloor.session import new_work_dir
 from shopfloor.sources.tables import read_table, read_tables, write_table
@@ -178,3 +178,18 @@ def shop_cycle(spark: SparkSession, folder: str) -> DataFrame:
         .select("item_id", "item_name", "opening", F.col("total_quantity").alias("before_sales"),
                 sold.alias("units_sold"), (F.col("total_quantity") - sold).cast("int").alias("closing"))
     )
+
+
+def restock_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What to buy in, and at what cost, so that every valid request can be served."""
+    return co.restock_plan(*read_tables(spark, folder, "stock_items", "cart_requests"))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of items that past carts held together."""
+    return baskets.bought_together(read_table(spark, folder, "ledger_history"))
+
+
+def daily_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The stock list as it was at the close of every day of the change feed."""
+    return stock_history.daily_stock_levels(*read_tables(spark, folder, "stock_items", "stock_changes"))

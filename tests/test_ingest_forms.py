@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shopfloor import schemas
 from shopfloor.operators import validation, validation_sql
 from shopfloor.plans import forms
-from shopfloor.sources.csv_export import export_csv_parts, read_csv_parts
+from shopfloor.sources.csv_export import export_changes, export_csv_parts, latest_copies, read_csv_parts
 from shopfloor.sources.ingest_sql import STAFF_AS_CSV_SQL
 from shopfloor.sources.jdbc import read_jdbc_table, write_jdbc_table
 from shopfloor.sources.tables import read_table
@@ -123,6 +123,56 @@ def test_export_after_a_killed_run_has_every_row_once(spark, scratch):
     assert sorted(r.id for r in back.collect()) == list(range(100))
 
 
+DYING_CHANGES = """
+import sys, time
+from pyspark.sql import SparkSession, functions as F
+from shopfloor.sources.csv_export import export_changes
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+stick = F.udf(lambda i: time.sleep(120) or i if i == 99 else i, "long")
+rows = spark.range(0, 100, 1, 4).select(stick("id").alias("id"), F.expr("timestamp_ntz'2024-01-05' + make_dt_interval(0, 0, id)").alias("updated_at"))
+export_changes(rows, sys.argv[1], 1000)
+"""
+
+
+def test_incremental_export_after_a_killed_run(spark, scratch):
+    folder = f"{scratch}/parts"
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+    def state(changed_from: int):
+        """Rows 0 to 99; those from ``changed_from`` on changed a day later, each at its own minute."""
+        return spark.range(100).selectExpr(
+            "id", f"timestamp_ntz'2024-01-01' + make_dt_interval(if(id >= {changed_from}, 1, 0), 0, id) AS updated_at")
+
+    schema = state(0).schema
+    assert export_changes(state(60), folder, 7) == 100
+    child = subprocess.Popen([sys.executable, "-c", DYING_CHANGES, folder], env={**os.environ, "PYTHONPATH": root}, cwd=scratch)
+    for _ in range(900):
+        if any(d.startswith("task_") for _, dirs, _ in os.walk(folder) for d in dirs):
+            break
+        time.sleep(0.1)
+    child.kill()
+    child.wait()
+    assert read_csv_parts(spark, folder, schema).count() == 100
+    # ids 60 to 99 were copied with their later times; nothing later, so nothing is due
+    assert export_changes(state(60), folder, 7) == 0
+    later = state(60).withColumn("updated_at", F.expr("updated_at + if(id < 10, interval 3 days, interval 0 days)"))
+    assert export_changes(later, folder, 7) == 10
+    assert export_changes(later, folder, 7) == 0
+    copies = {r.id: (r.updated_at, r.copies) for r in latest_copies(read_csv_parts(spark, folder, schema), "id").collect()}
+    assert copies == {r.id: (r.updated_at, 2 if r.id < 10 else 1) for r in later.collect()}
+    assert all(os.path.getsize(f) and open(f).readline() == "id,updated_at\n" for f in _data_files(folder))
+
+
+def test_incremental_export_of_nothing_and_of_null_times(spark, scratch):
+    rows = spark.createDataFrame([(1, None), (2, dt.datetime(2024, 1, 1))], "id long, updated_at timestamp_ntz")
+    assert export_changes(rows.limit(0), f"{scratch}/p", 5) == 0
+    with pytest.raises(ValueError):
+        export_changes(rows.where("id = 1"), f"{scratch}/p", 5)
+    assert export_changes(rows, f"{scratch}/p", 5) == 2
+    assert export_changes(rows, f"{scratch}/p", 5) == 0
+    assert read_csv_parts(spark, f"{scratch}/p", rows.schema).count() == 2
+
+
 def test_csv_keeps_awkward_text(spark, scratch):
     # Made-up staff rows with quotes, commas, line breaks, padding and non-Latin text.
     notes = ['said "hi"', "a, b", "line1\nline2", "  padded  ", "naïve 東京", "", None]
