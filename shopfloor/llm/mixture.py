@@ -44,8 +44,11 @@ def leaf_budgets(tokens: Mapping[tuple, int], weights: Mapping[tuple, float], bu
     root, ``weights`` those of any nodes by path; a node without one weighs 1."""
     room: dict[tuple, float] = {}
     for path, n in tokens.items():
-        for depth in range(len(path) + 1):
-            room[path[:depth]] = room.get(path[:depth], 0) + n * epochs
+        usable = n * epochs
+        for depth in range(len(path), -1, -1):
+            room[path[:depth]] = room.get(path[:depth], 0) + usable
+            # what nobody wants takes no part of the budget of the nodes above it
+            usable *= weights.get(path[:depth], 1.0) > 0
     children: dict[tuple, list[tuple]] = {}
     for path in room:
         if path:
