@@ -25,6 +25,7 @@ from shopfloor.schemas import MONEY_TOTAL
 # A printed bill line: units and article on the left, the line's amount on the right.
 RECEIPT_LINE_FORMAT = "%4s. %6s x %-30s %14s"
 RECEIPT_COLUMNS = ("Line", "Units", "Article", "Line total")
+RECEIPT_SUM_FORMAT = "%45s %14.2f"
 
 # (upper distance in km, inclusive; charge; label), nearest tier first.
 DELIVERY_TIERS: tuple[tuple[int, str, str], ...] = (
@@ -145,9 +146,9 @@ def undeliverable_carts(carts: DataFrame, per_cart: DataFrame) -> DataFrame:
 def receipts(ledger: DataFrame, carts: DataFrame) -> DataFrame:
     """One printable bill per deliverable cart.
 
-    The bill lists each line's number, units, article and total in fixed columns,
-    blank where unknown, then the items total, the bill total with delivery, and the
-    customer's name and address.
+    It opens with the cart and who gets it where. Each line's number, units, article
+    and total follow in fixed columns, blank where unknown, and below them, in the
+    column of the totals, their sum, the delivery by distance and what is to be paid.
     """
     lines = bill_lines(ledger).select(
         "cart_id", "line_no",
@@ -160,13 +161,12 @@ def receipts(ledger: DataFrame, carts: DataFrame) -> DataFrame:
     totals = bill_totals(ledger, carts).where(F.col("delivery_charge").isNotNull())
     doc = F.concat_ws(
         "\n",
-        F.lit("Bill"),
+        F.concat_ws(" for ", F.concat(F.lit("Cart "), F.col("cart_id")), F.col("customer_name")),
+        F.concat(F.lit("-> "), F.coalesce(F.col("address"), F.lit(""))),
         header,
         F.col("_body"),
-        F.format_string("Total items cost: %.2f", F.col("items_total").cast("double")),
-        F.format_string("Total bill amount, items plus delivery: %.2f", F.col("bill_total").cast("double")),
-        F.concat(F.lit("Name: "), F.coalesce(F.col("customer_name"), F.lit(""))),
-        F.concat(F.lit("Address: "), F.coalesce(F.col("address"), F.lit(""))),
+        *[F.format_string(RECEIPT_SUM_FORMAT, F.lit(label), F.col(amount).cast("double"))
+          for label, amount in (("Goods", "items_total"), ("Delivery", "delivery_charge"), ("To pay", "bill_total"))],
     )
     return totals.join(body, "cart_id", "left").select("cart_id", doc.alias("receipt"))
 

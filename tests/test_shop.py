@@ -65,12 +65,13 @@ def test_stock_ledger_and_bills(shop_tables):
     assert [tuple(r) for r in far] == [(3, 31, 1, 1)]
     docs = {r.cart_id: r.receipt for r in billing.receipts(ledger, carts).collect()}
     assert set(docs) == {1, 2}
-    assert "Biscuits" in docs[1] and "Name: Ann" in docs[1] and "1932.00" in docs[1]
+    assert "Biscuits" in docs[1] and docs[1].startswith("Cart 1 for Ann\n-> ") and "1932.00" in docs[1]
     lines = billing.bill_lines(ledger).where("cart_id = 1").orderBy("line_no").collect()
     printed = docs[1].split("\n")
-    assert printed[1].split() == ["Line", "Units", "Article", "Line", "total"]
-    assert [p.split()[-1] for p in printed[2:6]] == [str(r.line_total) for r in lines]
-    assert len({len(p) for p in printed[1:6]}) == 1
+    assert printed[2].split() == ["Line", "Units", "Article", "Line", "total"]
+    assert [p.split()[-1] for p in printed[3:7]] == [str(r.line_total) for r in lines]
+    assert len({len(p) for p in printed[2:]}) == 1
+    assert [p.split() for p in printed[7:]] == [["Goods", "1882.00"], ["Delivery", "50.00"], ["To", "pay", "1932.00"]]
     assert [r.line_no for r in lines] == [1, 2, 3, 4]
 
 
