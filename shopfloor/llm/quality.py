@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm import text_arrays as ta
 
 HASH_BITS = 15
+FIT_PARTITIONS = 8
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -58,8 +59,8 @@ def _sparse_rows(batches):
             index.append(np.concatenate([i for i, _ in found]).astype(np.int32))
             value.append(np.concatenate([n / max(n.sum(), 1) for _, n in found]))
         yield pa.RecordBatch.from_arrays(
-            [block.column(block.schema.get_field_index("label")), pa.array(index, pa.list_(pa.int32())),
-             pa.array(value, pa.list_(pa.float64()))], ["label", "index", "value"])
+            [*(block.column(block.schema.get_field_index(c)) for c in ("label", "held_out")), pa.array(index, pa.list_(pa.int32())),
+             pa.array(value, pa.list_(pa.float64()))], ["label", "held_out", "index", "value"])
 
 
 def train_quality_model(documents: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> QualityModel | None:
@@ -78,8 +79,11 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample_rows: in
     to_vector = F.udf(lambda index, value: SparseVector(size, index, value), VectorUDT())
     rows = (
         documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-        .select("label", "text").mapInArrow(_sparse_rows, "label double, index array<int>, value array<double>")
-        .select("label", to_vector("index", "value").alias("features"), (F.rand(7) < 0.25).alias("held_out"))
+        .select("label", "text", (F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(4)) == 0).alias("held_out"))
+        .mapInArrow(_sparse_rows, "label double, held_out boolean, index array<int>, value array<double>")
+        .select("label", to_vector("index", "value").alias("features"), "held_out")
+        # the sample is bounded, so a few partitions hold it however many the corpus has
+        .repartition(FIT_PARTITIONS)
         .persist()
     )
     fit, held_out = rows.where("not held_out"), rows.where("held_out")
