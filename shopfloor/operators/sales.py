@@ -373,6 +373,34 @@ def approx_customers_per_month(purchases: DataFrame, lg_config_k: int = 16) -> D
     )
 
 
+def monthly_customer_sketches(purchases: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One summary of its distinct customers per calendar month: month, customers (a sketch).
+
+    Store the result: ``active_customers`` answers for any number of months from it."""
+    return (
+        purchases.where("customer_id is not null and order_date is not null")
+        .groupBy(F.trunc("order_date", "month").alias("month"))
+        .agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("customers"))
+    )
+
+
+def active_customers(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """Estimated distinct customers over the ``months`` months up to each month.
+
+    ``sketches`` comes from ``monthly_customer_sketches``. Every month's sketch counts
+    towards its own month and the following ones; merged sketches count a customer
+    once. Months without purchases have no row, but still count as months. The error
+    is about 0.8 % at the default sketch size.
+    """
+    if months < 1:
+        raise ValueError("months must be positive")
+    ahead = F.sequence("month", F.add_months("month", months - 1), F.expr("interval 1 month"))
+    return (
+        sketches.select(F.explode(ahead).alias("month"), "customers").join(sketches.select("month"), "month", "left_semi")
+        .groupBy("month").agg(F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("est_customers"))
+    )
+
+
 def approx_top_products(purchases: DataFrame, menu: DataFrame, share: float = 0.01) -> DataFrame:
     """Menu names holding at least ``share`` of all purchase rows joined to the menu.
 

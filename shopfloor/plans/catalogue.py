@@ -36,15 +36,16 @@ def nth_longest(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
 
 
 def clean_catalogue_file(spark: SparkSession, csv_path: str, out_dir: str | None = None,
-                         schema=schemas.PRODUCTS) -> DataFrame:
+                         schema=schemas.PRODUCTS, line_breaks: bool = True) -> DataFrame:
     """The whole catalogue job on a product CSV file with a header line.
 
     Reads the file with the declared schema, writes the outlier report, the
     size pivot, the second longest products per category and the cleaned
-    table under ``out_dir``, and returns the cleaned table as written.
+    table under ``out_dir``, and returns the cleaned table as written. A large file is
+    only read by many tasks with ``line_breaks=False``, where no field holds any.
     """
     out_dir = out_dir or new_work_dir(spark, "catalogue_cleaning")
-    products = read_csv(spark, csv_path, schema)
+    products = read_csv(spark, csv_path, schema, line_breaks)
     cleaned = write_table(ops.clean_catalogue(products), f"{out_dir}/cleaned")
     ops.dimension_outliers(cleaned.select(*ops.PRODUCT_COLUMNS)).write.parquet(f"{out_dir}/outliers")
     ops.size_pivot(cleaned).write.parquet(f"{out_dir}/size_pivot")

@@ -115,3 +115,9 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     return ops.customer_rfm(*read_tables(spark, folder, "purchases", "menu"))
+
+
+def active_customers(spark: SparkSession, folder: str, months: int = 12) -> DataFrame:
+    """Store a summary of each month's customers, then estimate who was active over the last ``months``."""
+    sketches = ops.monthly_customer_sketches(read_table(spark, folder, "purchases"))
+    return ops.active_customers(write_table(sketches, f"{new_work_dir(spark, 'active_customers')}/months"), months)

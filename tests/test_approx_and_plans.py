@@ -103,3 +103,31 @@ def test_checkout_uses_python_only_for_the_candidate_fold(spark, sf_small):
     python_lines = [line for line in plan.split("\n") if any(node in line for node in PYTHON_NODES)]
     assert python_lines and all("fold_candidates" in line for line in python_lines)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_active_customers_from_stored_months(spark, odd):
+    purchases = read_table(spark, odd, "purchases")
+    sketches = sales.monthly_customer_sketches(purchases).cache()
+    rows = purchases.where("customer_id is not null and order_date is not null").selectExpr(
+        "customer_id", "year(order_date) * 12 + month(order_date) AS month").distinct().collect()
+    months = {r.month for r in rows}
+    for span in (1, 12):
+        got = {r.month.year * 12 + r.month.month: r.est_customers for r in sales.active_customers(sketches, span).collect()}
+        want = {m: len({r.customer_id for r in rows if m - span < r.month <= m}) for m in months}
+        assert set(got) == months
+        assert all(abs(got[m] - n) <= max(2, 0.03 * n) for m, n in want.items())
+
+
+def test_large_csv_files_are_split_without_line_breaks(spark, scratch):
+    from shopfloor.sources.csv_files import read_csv, write_csv
+
+    table = spark.range(20_000).selectExpr("id", "concat('name, ', id) AS name").coalesce(1)
+    write_csv(table, f"{scratch}/t")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        whole, split = (read_csv(spark, f"{scratch}/t", table.schema, line_breaks) for line_breaks in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 4
+        assert split.exceptAll(table).isEmpty() and split.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
