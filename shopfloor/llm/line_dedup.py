@@ -83,9 +83,11 @@ def line_keeps(documents: DataFrame, min_chars: int = 10) -> DataFrame:
 
 def keep_lines(text: Column, keep_runs: Column) -> Column:
     """The text with only the lines in ``keep_runs``; empty if none stays."""
-    lines = _lines(text)
-    kept = F.flatten(F.transform(keep_runs, lambda r: F.slice(lines, r["begin"] + 1, r["end"] - r["begin"])))
-    return F.array_join(kept, "\n")
+    def kept(lines: Column) -> Column:
+        return F.flatten(F.transform(keep_runs, lambda r: F.slice(lines, r["begin"] + 1, r["end"] - r["begin"])))
+
+    # as a lambda's argument the text is split once, and not again for every run
+    return F.transform(F.array(_lines(text)), lambda lines: F.array_join(kept(lines), "\n"))[0]
 
 
 def drop_repeated_lines(documents: DataFrame, min_chars: int = 10) -> DataFrame:
