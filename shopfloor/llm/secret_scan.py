@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Matches placed at a time.
+RUN = 256
 LEDGER = "blob binary, rule string, rule_version int, spans array<struct<begin:int,end:int>>"
 
 
@@ -50,7 +52,7 @@ def _spans(text: Column, rule: Rule) -> Column:
     before = F.split(text, rule.pattern, -1)
     parts = F.transform(F.arrays_zip(before.alias("gap"), matches.alias("match"), secrets.alias("secret")), lambda x: F.struct(
         F.char_length(x["gap"]).alias("gap"), F.char_length(x["match"]).alias("size"), F.char_length(x["secret"]).alias("secret")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<begin:int,end:int>>").alias("spans"))
+    none = F.array().cast("array<struct<begin:int,end:int>>")
 
     def step(done: Column, part: Column) -> Column:
         begin = done["at"] + part["gap"]
@@ -59,7 +61,15 @@ def _spans(text: Column, rule: Rule) -> Column:
         return F.struct(end.alias("at"), F.when(part["secret"] >= rule.min_chars, F.array_append(done["spans"], span))
                         .otherwise(done["spans"]).alias("spans"))
 
-    found = F.aggregate(parts, start, step, lambda done: done["spans"])
+    def place(done: Column, run: Column) -> Column:
+        at = F.coalesce(F.try_element_at(done, F.lit(-1))["at"], F.lit(0))
+        return F.array_append(done, F.aggregate(run, F.struct(at.alias("at"), none.alias("spans")), step))
+
+    # appending copies the array so far, so spans are gathered in short runs and joined at the end
+    runs = F.transform(F.array(parts), lambda p: F.transform(
+        F.sequence(F.lit(1), F.size(p), F.lit(RUN)), lambda first: F.slice(p, first, RUN)))[0]
+    nothing = F.array().cast("array<struct<at:int,spans:array<struct<begin:int,end:int>>>>")
+    found = F.aggregate(runs, nothing, place, lambda done: F.flatten(F.transform(done, lambda run: run["spans"])))
     return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast("array<struct<begin:int,end:int>>"))
 
 
