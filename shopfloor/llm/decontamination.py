@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from shopfloor.llm import text_arrays as ta
 
 FILTER_BITS = 22
+# Shared q-grams counted at a time.
+HITS = 1 << 18
 
 
 def _plain(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -30,6 +32,16 @@ def _plain(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(space, np.uint8(32), ta.lower_ascii(data))[keep], kept[bounds]
 
 
+def _sum_equal(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``keys`` with the sums of their counts."""
+    if not len(counts):
+        return keys, counts
+    order = np.lexsort(keys[::-1])
+    keys = keys[:, order]
+    new = np.flatnonzero(np.append(True, np.any(np.diff(keys) != 0, axis=0)))
+    return keys[:, new], np.add.reduceat(counts[order], new)
+
+
 class _Items:
     """Benchmark items with an index of their q-grams."""
 
@@ -47,29 +59,47 @@ class _Items:
         self.filter[(grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
 
     def candidates(self, data: np.ndarray, bounds: np.ndarray):
-        """Row, item and first diagonal of every band that reaches the item's bound."""
+        """Row, item and first diagonal of every band that reaches the item's bound.
+
+        Shared q-grams are taken in order of their place, about ``HITS`` at a time.
+        A band's count is settled once the text has moved past it, so what is held
+        does not grow with how often a text repeats itself.
+        """
         starts, first = ta.window_starts(bounds, self.q)
         grams = ta.span_hashes(ta.prefix_hashes(ta.byte_values(data)), starts, starts + self.q)
         hit = np.flatnonzero(self.filter[(grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
         lo, hi = (np.searchsorted(self.grams, grams[hit], side) for side in ("left", "right"))
+        total = np.cumsum(hi - lo)
+        sizes, widths = np.diff(self.bounds), self.edits + 1
+        bands, shared = np.zeros((3, 0), np.int64), np.zeros(0, np.int64)
+        settled = []
+        begin = 0
+        while begin < len(hit):
+            before = total[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(total, before + HITS, "right")))
+            new = self._bands(bounds, starts[hit[begin:end]], lo[begin:end], hi[begin:end])
+            bands, shared = _sum_equal(np.hstack([bands, new]), np.append(shared, np.ones(new.shape[1], np.int64)))
+            row, item, band = bands
+            # the last place at which one of the band's diagonals meets the item
+            last = bounds[row] + (band + 2) * widths[item] + sizes[item]
+            over = last < starts[hit[end]] if end < len(hit) else np.ones(len(row), bool)
+            enough = shared >= sizes[item] + 1 - self.q * widths[item]
+            settled.append(bands[:, over & enough])
+            bands, shared = bands[:, ~over], shared[~over]
+            begin = end
+        row, item, band = np.hstack([bands, *settled])
+        return row, item, band * widths[item]
+
+    def _bands(self, bounds: np.ndarray, places: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+        """Row, item and band of every shared q-gram, given the index entries [lo, hi) of each place."""
         times = hi - lo
         at = np.repeat(lo - np.cumsum(times) + times, times) + np.arange(times.sum())
-        place = np.repeat(starts[hit], times)
+        place = np.repeat(places, times)
         row = np.searchsorted(bounds, place, "right") - 1
         item = self.item[at]
-        width = self.edits[item] + 1
-        diagonal = place - bounds[row] - self.place[at]
-        band = diagonal // width
+        band = (place - bounds[row] - self.place[at]) // (self.edits[item] + 1)
         # a band spans two widths, so any path within the edit budget lies in one of them
-        keys = np.stack([np.tile(row, 2), np.tile(item, 2), np.concatenate([band, band - 1])])
-        order = np.lexsort(keys[::-1])
-        keys = keys[:, order]
-        new = np.flatnonzero(np.any(np.diff(keys, prepend=-(1 << 60)) != 0, axis=0)) if keys.size else np.zeros(0, np.int64)
-        shared = np.diff(np.append(new, keys.shape[1]))
-        row, item, band = keys[:, new]
-        sizes = np.diff(self.bounds)[item]
-        enough = shared >= sizes + 1 - self.q * (self.edits[item] + 1)
-        return row[enough], item[enough], (band * (self.edits[item] + 1))[enough]
+        return np.stack([np.tile(row, 2), np.tile(item, 2), np.concatenate([band, band - 1])])
 
     def align(self, data: np.ndarray, bounds: np.ndarray, row: np.ndarray, item: np.ndarray, diagonal: np.ndarray):
         """Fewest edits that turn each item into some stretch of the document inside its band."""
