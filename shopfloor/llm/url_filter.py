@@ -17,7 +17,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.session import new_work_dir
+from shopfloor.sources.tables import write_table
+
 ALLOW, BLOCK = "allow", "block"
+SALTS = 64
 FEATURES = ["length", "host_length", "depth", "digit_ratio", "entropy", "n_params", "suffix_share", "suffix_blocked"]
 
 
@@ -81,15 +85,34 @@ def _suffix(host: Column) -> Column:
 def suffix_statistics(ruled: DataFrame) -> DataFrame:
     """For every host suffix its share of pages and, of its ruled pages, the share blocked.
 
-    The blocked share is drawn towards one half where few pages are ruled.
+    The blocked share is drawn towards one half where few pages are ruled. The
+    counts are written once, so later steps do not read the pages for them again.
     """
+    spark = ruled.sparkSession
     blocked = F.count_if(F.col("rule_verdict") == BLOCK)
-    counts = ruled.groupBy(_suffix(F.col("host")).alias("_suffix")).agg(
-        F.count("*").alias("pages"), ((blocked + 5) / (F.count("rule_verdict") + 10)).alias("suffix_blocked"))
-    return counts.select("_suffix", (F.col("pages") / F.lit(max(ruled.count(), 1))).alias("suffix_share"), "suffix_blocked")
+    counts = write_table(ruled.groupBy(_suffix(F.col("host")).alias("_suffix")).agg(
+        F.count("*").alias("pages"), ((blocked + 5) / (F.count("rule_verdict") + 10)).alias("suffix_blocked")),
+        f"{new_work_dir(spark, 'url_filter')}/suffixes")
+    pages = counts.agg(F.sum("pages")).first()[0] or 1
+    return counts.select("_suffix", (F.col("pages") / F.lit(pages)).alias("suffix_share"), "suffix_blocked")
+
+
+def _with_suffixes(ruled: DataFrame, suffixes: DataFrame, most_sent: int) -> DataFrame:
+    """The pages with the statistics of their suffix.
+
+    Up to ``most_sent`` suffixes are sent to every executor. More are joined by a
+    shuffle in which each suffix's pages are dealt over ``SALTS`` tasks, as one
+    suffix may hold most pages.
+    """
+    same = _suffix(F.col("host")) == F.col("_suffix")
+    if suffixes.count() <= most_sent:
+        return ruled.join(F.broadcast(suffixes), same, "left").drop("_suffix")
+    copies = suffixes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int")
+    return ruled.join(copies, same & (salt == F.col("_salt")), "left").drop("_suffix", "_salt")
 
 
-def lexical_features(ruled: DataFrame, suffixes: DataFrame) -> DataFrame:
+def lexical_features(ruled: DataFrame, suffixes: DataFrame, most_sent: int = 100_000) -> DataFrame:
     """The pages with the columns in ``FEATURES``, all double and never null."""
     url = F.coalesce("url", F.lit(""))
     features = {
@@ -102,8 +125,8 @@ def lexical_features(ruled: DataFrame, suffixes: DataFrame) -> DataFrame:
         "suffix_share": F.coalesce("suffix_share", F.lit(0.0)),
         "suffix_blocked": F.coalesce("suffix_blocked", F.lit(0.5)),
     }
-    joined = ruled.drop("suffix_share", "suffix_blocked").join(suffixes, _suffix(F.col("host")) == F.col("_suffix"), "left")
-    return joined.withColumns({k: v.cast("double") for k, v in features.items()}).drop("_suffix")
+    joined = _with_suffixes(ruled.drop("suffix_share", "suffix_blocked"), suffixes, most_sent)
+    return joined.withColumns({k: v.cast("double") for k, v in features.items()})
 
 
 def train_url_model(featured: DataFrame, sample_rows: int = 20_000) -> PipelineModel | None:
