@@ -90,9 +90,17 @@ MIXTURE_WEIGHTS = {
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """Documents mixed from the web crawl and curated sources, each with its share of languages."""
-    domain = F.when(F.col("source") == WEB_SOURCE, "web").otherwise("curated")
-    return mixture.mix_sources(documents.withColumn("domain", domain), MIXTURE_LEVELS, MIXTURE_WEIGHTS)
+    """Documents mixed from the web crawl and curated sources, each with its share of languages.
+
+    The result names each document's side of that split in ``domain``; where the
+    documents have such a column already, theirs stays and underscores lead the new one.
+    """
+    taken = {c.lower() for c in documents.columns}
+    domain = MIXTURE_LEVELS[0]
+    while domain in taken:
+        domain = f"_{domain}"
+    side = F.when(F.col("source") == WEB_SOURCE, "web").otherwise("curated")
+    return mixture.mix_sources(documents.withColumn(domain, side), (domain, *MIXTURE_LEVELS[1:]), MIXTURE_WEIGHTS)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
