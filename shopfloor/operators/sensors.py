@@ -104,21 +104,29 @@ def approx_sensor_quantiles(readings: DataFrame, accuracy: int = 500) -> DataFra
     )
 
 
+def reading_day() -> Column:
+    """The date of a reading written YYYY-MM-DD or YYYY/MM/DD; null for other texts."""
+    text = F.col("reading_date")
+    written = text.rlike(r"\A[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}\z")
+    return F.when(written, F.translate(text, "/", "-")).try_cast("date")
+
+
 def hot_spells(readings: DataFrame, threshold: float = HOT_THRESHOLD) -> DataFrame:
     """Longest runs of consecutive days on which a sensor read above ``threshold``.
 
-    Days are dates written YYYY-MM-DD or YYYY/MM/DD; other texts are left out.
-    Readings collapse to one row per sensor and day before the days are ordered.
+    Readings without a known day (``reading_day``) are left out. They collapse to
+    one row per sensor and day before the days are ordered.
     """
-    text = F.col("reading_date")
-    written = text.rlike(r"\A[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}\z")
-    day = F.when(written, F.translate(text, "/", "-")).try_cast("date")
-    days = (
+    return join_hot_days(
         readings.where(F.col("temp") > threshold)
-        .groupBy("sensor_id", day.alias("day"))
+        .groupBy("sensor_id", reading_day().alias("day"))
         .agg(F.count(F.lit(1)).alias("hot_readings"), F.max("temp").alias("max_temp"))
         .where(F.col("day").isNotNull())
     )
+
+
+def join_hot_days(days: DataFrame) -> DataFrame:
+    """Spells from one row per sensor and hot day: sensor_id, day, hot_readings, max_temp."""
     # Within a run, the day's number less its rank stays the same.
     rank = F.row_number().over(W.partitionBy("sensor_id").orderBy("day"))
     return (

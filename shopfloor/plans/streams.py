@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shopfloor import schemas
 from shopfloor.session import new_work_dir
 from shopfloor.sources.tables import read_table
 from shopfloor.streaming import checkout as checkout_stream_ops
@@ -19,8 +18,8 @@ from shopfloor.streaming import sensors as sensor_streams
 from shopfloor.streaming import stock as stock_streams
 from shopfloor.streaming.sinks import latest_rows, stream_table
 
-# Bytes of request files served at a time; one item's share of it must fit in a task.
-REQUEST_BATCH = 256 << 20
+# Bytes of request files served at a time.
+REQUEST_BATCH = 8 << 30
 
 SPEND = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("total_amount", T.LongType())])
 SENSOR_MAX = T.StructType([T.StructField("sensor_id", T.StringType()), T.StructField("max_temp", T.DoubleType())])
@@ -52,12 +51,20 @@ def hot_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     return latest_rows(spark, f"{work}/counts", HOT_COUNTS, ["sensor_id"])
 
 
+def hot_spells_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of consecutive hot days per sensor, over log lines arriving as a stream."""
+    work = new_work_dir(spark, "hot_spells_stream")
+    sensor_streams.start_hot_days(
+        stream_table(spark, folder, "sensor_lines"), f"{work}/days", f"{work}/checkpoint").awaitTermination()
+    return sensor_streams.hot_spells_so_far(spark, f"{work}/days")
+
+
 def checkout_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "checkout_stream")
     checkout_stream_ops.start_checkout_stream(
         stream_table(spark, folder, "cart_requests", max_bytes_per_trigger=REQUEST_BATCH), read_table(spark, folder, "stock_items"),
-        f"{work}/outcomes", f"{work}/checkpoint").awaitTermination()
-    return spark.read.schema(schemas.CHECKOUT_OUTCOMES).parquet(f"{work}/outcomes")
+        f"{work}/served", f"{work}/checkpoint").awaitTermination()
+    return checkout_stream_ops.served_requests(spark, f"{work}/served")
 
 
 def stock_changes_stream(spark: SparkSession, folder: str) -> DataFrame:

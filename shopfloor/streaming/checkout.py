@@ -1,48 +1,57 @@
 """Checkout over an unbounded feed of cart requests, with stock kept per item.
 
-Requests arrive in ascending ``seq``. Each item's remaining stock lives in
-Spark's state store, seeded from the stock table the first time the item is
-seen. Within a micro-batch an item's requests are served in ``seq`` order;
-outcomes are appended to a file sink and never changed. The checkpoint holds
-the source offsets, the state and the sink log together, so a restart neither
-loses nor repeats a request, and the outcomes equal the batch ``checkout``
-however the feed was split.
-
-Requests for unknown items and bad quantities are labelled beside the stateful
-step and never reach it, so bad ids cannot become a hot key. One item's requests
-of a micro-batch are held in one task: bound the batches where the stream is read
-(``stream_table``'s ``max_bytes_per_trigger``).
+Requests arrive in ascending ``seq``. Each micro-batch is served by the batch
+``checkout`` against the stock that earlier batches left, so an item that most
+requests want spreads over many tasks here too. A batch's outcomes are appended
+to ``<sink>/outcomes`` and never changed; the stock of the items it touched goes
+to ``<sink>/stock``, which the stock table seeds once. A batch replayed after a
+restart starts from the same stock and gives the same outcomes, and readers take
+one attempt per batch, so a restart neither loses nor repeats a request.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from shopfloor.functions.folds import serve_item
-from shopfloor.operators.checkout import precheck
+from shopfloor import schemas
+from shopfloor.operators.checkout import checkout
+from shopfloor.sources.tables import write_table
+from shopfloor.streaming.sinks import attempt_path, finished_attempts, keyed_batch_writer, latest_rows
 
-OUTCOME_SCHEMA = "seq long, cart_id long, item_id long, quantity int, status string, stock_after int"
-STATE_SCHEMA = "remaining long"
+SEED = -1
+STOCK = StructType().add("item_id", "long").add("total_quantity", "integer")
 
 
 def start_checkout_stream(requests: DataFrame, items: DataFrame, sink: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Start serving the request stream; outcomes are appended to Parquet at ``sink``."""
-    stock = items.select("item_id", F.col("total_quantity").alias("_opening"), F.lit(True).alias("_known"))
-    arrived = requests.select("seq", "cart_id", "item_id", "quantity").join(stock, "item_id", "left")
-    refused = precheck(F.col("_known"), F.col("quantity"))
-    labelled = arrived.where(refused.isNotNull()).select(
-        "seq", "cart_id", "item_id", "quantity", refused.alias("status"), F.lit(None).cast("int").alias("stock_after"))
-    served = (
-        arrived.where(refused.isNull())
-        .groupBy("item_id")
-        .applyInPandasWithState(serve_item, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
-    writer = (served.unionByName(labelled).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", sink))
+    """Start serving the request stream; ``items`` seeds the stock on the first run."""
+    spark, stock = items.sparkSession, f"{sink}/stock"
+    if not finished_attempts(spark, stock, before=SEED + 1):
+        items.select(*STOCK.fieldNames()).write.parquet(attempt_path(stock, SEED))
+    write_stock = keyed_batch_writer(stock, ["item_id"])
+
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        # checkout reads the requests more than once; keep them for this call
+        batch = batch.persist()
+        left = latest_rows(spark, stock, STOCK, ["item_id"], before=batch_id)
+        outcomes = write_table(checkout(left, batch), attempt_path(f"{sink}/outcomes", batch_id))
+        touched = outcomes.where("stock_after is not null").groupBy("item_id").agg(
+            F.min("stock_after").alias("total_quantity"))
+        write_stock(touched, batch_id)
+        batch.unpersist()
+
+    writer = requests.writeStream.foreachBatch(serve).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def served_requests(spark: SparkSession, sink: str) -> DataFrame:
+    """The outcome of every request served so far, as ``checkout`` has them."""
+    finished = finished_attempts(spark, f"{sink}/outcomes")
+    if not finished:
+        return spark.createDataFrame([], schemas.CHECKOUT_OUTCOMES)
+    return spark.read.schema(schemas.CHECKOUT_OUTCOMES).parquet(*finished.values())

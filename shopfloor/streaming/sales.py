@@ -20,7 +20,7 @@ def start_spend_stream(purchases: DataFrame, menu: DataFrame, sink: str, checkpo
     writer = (
         customer_spend(purchases, menu)
         .writeStream.outputMode("update")
-        .foreachBatch(keyed_batch_writer(sink))
+        .foreachBatch(keyed_batch_writer(sink, ["customer_id"]))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

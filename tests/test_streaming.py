@@ -21,7 +21,7 @@ from shopfloor.streaming import sales as sales_streams
 from shopfloor.streaming import sensors as sensor_streams
 from shopfloor.streaming import stock as stock_streams
 from shopfloor.streaming.files import start_csv_ingest
-from shopfloor.streaming.sinks import latest_rows, stream_table
+from shopfloor.streaming.sinks import keyed_batch_writer, latest_rows, stream_table
 
 
 def land(source: str, name: str, table, start: int, stop: int, parts: int) -> None:
@@ -81,12 +81,36 @@ def test_sensor_streams_survive_restart(spark, odd, scratch):
     assert spark.read.parquet(f"{scratch}/bad").count() == sensors.bad_lines(lines).count()
 
 
+@pytest.mark.parametrize("lateness", [None, "2000 days"])
+def test_hot_spells_stream_survives_restart(spark, odd, scratch, lateness):
+    run_in_two_legs(spark, odd, scratch, "sensor_lines",
+                    lambda s: sensor_streams.start_hot_days(s, f"{scratch}/days", f"{scratch}/ck", lateness=lateness))
+    got = sensor_streams.hot_spells_so_far(spark, f"{scratch}/days").toPandas()
+    want = sensors.hot_spells(sensors.read_sensor_log(read_table(spark, odd, "sensor_lines"))).toPandas()
+    assert rows(got) == rows(want) and len(got)
+
+
+def test_merged_batches_are_not_read_again(spark, scratch):
+    """After a merge only the snapshot and later batches count; a replay still sees what was before it."""
+    write = keyed_batch_writer(f"{scratch}/sink", ["customer_id"], merge_every=3)
+    for batch, values in enumerate([[("A", 1), ("B", 1)], [("A", 2)], [("C", 3), (None, 3)], [("B", 4)]]):
+        write(spark.createDataFrame(values, streams.SPEND), batch)
+
+    def totals(**limits):
+        return {tuple(r) for r in latest_rows(spark, f"{scratch}/sink", streams.SPEND, ["customer_id"], **limits).collect()}
+
+    assert totals() == {("A", 2), ("B", 4), ("C", 3), (None, 3)}
+    assert totals(before=2) == {("A", 2), ("B", 1)}
+    read = latest_rows(spark, f"{scratch}/sink", streams.SPEND, ["customer_id"]).inputFiles()
+    assert all("snapshot=2" in f or "batch=3" in f for f in read)
+
+
 def test_checkout_stream_equals_batch_checkout(spark, odd, scratch):
     items = read_table(spark, odd, "stock_items")
     run_in_two_legs(spark, odd, scratch, "cart_requests",
                     lambda s: checkout_streams.start_checkout_stream(s, items, f"{scratch}/out", f"{scratch}/ck"),
                     order="seq")
-    got = spark.read.schema(schemas.CHECKOUT_OUTCOMES).parquet(f"{scratch}/out").toPandas()
+    got = checkout_streams.served_requests(spark, f"{scratch}/out").toPandas()
     want = checkout.checkout(items, read_table(spark, odd, "cart_requests")).toPandas()
     assert len(got) == len(want)
     assert rows(got) == rows(want)
