@@ -9,6 +9,7 @@ import subprocess
 import sys
 import time
 import uuid
+from collections import Counter
 
 import pytest
 from oracle import assert_same, rows
@@ -20,7 +21,7 @@ from shopfloor.operators import validation, validation_sql
 from shopfloor.plans import forms
 from shopfloor.sources.csv_export import export_changes, export_csv_parts, latest_copies, read_csv_parts
 from shopfloor.sources.ingest_sql import STAFF_AS_CSV_SQL
-from shopfloor.sources.jdbc import read_jdbc_table, write_jdbc_table
+from shopfloor.sources.jdbc import append_once, read_jdbc_table, write_jdbc_table
 from shopfloor.sources.tables import read_table
 
 FIELDS = {"v": "int", "w": "double", "y": "yes_no"}
@@ -213,6 +214,32 @@ def test_jdbc_ranges_are_found_when_none_are_given(spark):
     assert len(sizes) == 8 and max(n for _, n in sizes) < 60
 
 
+def test_jdbc_ranges_are_even_despite_gaps(spark):
+    """Ids in two far-apart clusters, one of them dense, with repeats and nulls."""
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    ids = [*range(-50, 2000), *range(10**12, 10**12 + 40_000, 40), *[7] * 30, *[None] * 5]
+    write_jdbc_table(spark.createDataFrame([(i,) for i in ids], "id long"), url, "T")
+    back = read_jdbc_table(spark, url, "T", partition_column="id", num_partitions=6)
+    assert Counter(r.id for r in back.collect()) == Counter(ids)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 1.3 * len(ids) / 6
+
+
+def test_repeated_load_leaves_every_row_once(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    rows = spark.range(0, 100, 1, 4).selectExpr("id", "cast(id % 3 as string) as name").unionAll(
+        spark.createDataFrame([(1, "1"), (None, None)], "id long, name string"))
+    killed = rows.withColumn("id", F.when(F.col("id") == 99, F.raise_error(F.lit("load stopped"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="load stopped"):
+        append_once(killed, url, "T", "monday")
+    assert read_jdbc_table(spark, url, "T").count() == 0
+    assert append_once(rows, url, "T", "monday")
+    assert not append_once(rows, url, "T", "monday")
+    got = read_jdbc_table(spark, url, "T")
+    assert got.count() == 102 and got.exceptAll(rows).isEmpty()
+    assert append_once(rows, url, "T", "tuesday") and read_jdbc_table(spark, url, "T").count() == 204
+
+
 def test_jdbc_write_keeps_text_and_nulls(spark, sf_small):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
     # Made-up ledger rows with an empty name, a null name and accented text.
