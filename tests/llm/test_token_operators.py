@@ -127,6 +127,15 @@ def test_alignment(spark, documents, no_documents, texts, scratch):
     assert token_alignment.rate_links(nothing).count() == 0
 
 
+def test_alignment_of_texts_that_end_in_a_space(spark):
+    byte_bpe, piece_bpe = ((FOLDER / n).read_bytes() for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    a, b = Tokenizer.from_str(byte_bpe.decode()), SentencePieceProcessor(model_proto=piece_bpe)
+    texts = ["end ", "one end ", "."]
+    got = token_alignment.align_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), byte_bpe, piece_bpe)
+    assert {(r.doc_id, r.n_a, r.n_b) for r in got.collect()} == {
+        (i, len(a.encode(" " + t).ids), len(b.encode(t))) for i, t in enumerate(texts)}
+
+
 def test_ranked_search(spark, documents, no_documents, texts):
     def terms(text):
         return Counter(TERM.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")))
