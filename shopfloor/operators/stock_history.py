@@ -61,24 +61,65 @@ def daily_stock_levels(items: DataFrame, changes: DataFrame, width: int = DEFAUL
 
     A day closes after the change with the highest ``seq`` among those of that day or
     earlier ones, so late entries count for the day on which the feed had them.
+
+    Restocks and depletes reach every item of a name, so items times changes grows much
+    faster than either. Here they are first put together per name and day: whatever a
+    day's changes are, they add a number to a quantity and then lift it to a least value.
     """
     checkpoint_root(items.sparkSession)
     closes = _day_closes(changes).checkpoint(eager=True)
     ending = closes.groupBy(F.col("close").alias("seq")).agg(F.count("*").alias("_closing"))
     # the number of the first day that closes at or after each change
-    first_close = running_aggregate(
+    day_of = running_aggregate(
         changes.select("seq").distinct().join(F.broadcast(ending), "seq", "left").withColumn("_closing", F.coalesce("_closing", F.lit(0))),
         [], "seq", F.col("_closing"), "_upto", "sum", False, width,
-    ).select("seq", (F.col("_upto") - F.col("_closing")).cast("int").alias("_day"))
-    removals = first_close.select(F.col("seq").alias("removed_at"), F.col("_day").alias("_gone"))
-    last = F.max_by("quantity", "seq").alias("quantity")
-    by_day = (
-        stock_history(items, changes, width).join(first_close, "seq", "left").join(removals, "removed_at", "left")
-        .groupBy("item_id", "born", "_gone", F.coalesce("_day", F.lit(0)).alias("_day")).agg(last)
+    ).select("seq", (F.col("_upto") - F.col("_closing")).cast("int").alias("_day")).checkpoint(eager=True)
+    removals = day_of.select(F.col("seq").alias("_death"), F.col("_day").alias("_gone"))
+    lives = item_lifetimes(items, changes, width).join(removals, "_death", "left").select(
+        "_item", "item_id", "item_name", "born", "base_quantity", "_death", "_gone").checkpoint(eager=True)
+
+    # an item's last known quantity of each day on which it was created or set
+    own = ["_item", "item_id", "item_name", "_gone"]
+    sets = changes_of(changes, "set", "item_id", "quantity").select("item_id", "seq", "quantity")
+    during = (F.col("seq") > F.col("born")) & (F.col("_death").isNull() | (F.col("seq") < F.col("_death")))
+    known = (
+        lives.select(*own, F.col("born").alias("seq"), F.col("base_quantity").alias("quantity"))
+        .unionByName(lives.join(sets, "item_id").where(during).select(*own, "seq", "quantity"))
+        .join(day_of, "seq", "left")
+        .groupBy(*own, F.coalesce("_day", F.lit(0)).alias("_day"))
+        .agg(F.max("seq").alias("seq"), F.max_by("quantity", "seq").cast("long").alias("_start"))
+    )
+    # it holds until the next such day, or until the item is gone
+    following = F.lead("_day").over(Window.partitionBy("_item").orderBy("_day"))
+    lasting = known.join(F.broadcast(closes.agg(F.count("*").cast("int").alias("_days"))), F.lit(True)).withColumn(
+        "_until", F.coalesce(following, "_gone", "_days")).where("_until > _day").drop("_days", "_gone").checkpoint(eager=True)
+
+    # what each name's restocks and depletes do in a whole day, and in the rest of a day after a known quantity
+    moves = quantity_steps(changes).join(day_of, "seq").withColumn("_item", F.lit(None).cast("string")).unionByName(
+        lasting.where("item_name is not null").select(
+            "item_name", "seq", F.lit(0).cast("long").alias("_c"), F.lit(False).alias("_floor"), "_day", "_item"))
+    within = ["item_name", "_day"]
+    summed = running_aggregate(moves, within, "seq", F.col("_c"), "_sum", "sum", False, width)
+    lowest = running_aggregate(summed, within, "seq", F.when(F.col("_floor"), F.col("_sum")), "_lowest", "min", True, width).checkpoint(eager=True)
+    whole = lowest.where("_item is null").groupBy(*within).agg(
+        F.sum("_c").alias("_shift"), F.min("_lowest").alias("_least"))
+    rest = lowest.where("_item is not null").join(whole.select(*within, "_shift"), within).select(
+        "_item", "_day", (F.col("_shift") - F.col("_sum")).alias("_moved"), (F.col("_shift") - F.col("_lowest")).alias("_at_least"))
+    first = F.greatest(F.col("_start") + F.coalesce("_moved", F.lit(0)), "_at_least")
+    opening = lasting.join(rest, ["_item", "_day"], "left").select(
+        "_item", "item_id", "item_name", "_day", "_until", first.alias("_start"))
+
+    # a name's days, put together, meet its items once; then each item goes through its own days
+    days = whole.groupBy("item_name").agg(F.map_from_entries(F.collect_list(F.struct(
+        "_day", F.struct("_shift", (F.col("_shift") - F.col("_least")).alias("_at_least"))))).alias("_moves"))
+    move = F.when(F.col("number") > F.col("_day"), F.col("_moves")[F.col("number")])
+    daily = (
+        opening.join(days, "item_name", "left")
+        .select("item_name", "_item", "item_id", "_day", "_start", "_moves", F.explode(F.sequence("_day", F.col("_until") - 1)).alias("number"))
+        .select("item_name", "_item", "item_id", "_day", "_start", "number", move.alias("_move"))
     )
-    # a level holds until the item's next one, or until the item is gone; an item has one row a day at most
-    following = F.lead("_day").over(Window.partitionBy("item_id", "born").orderBy("_day"))
-    lasting = by_day.join(F.broadcast(closes.agg(F.count("*").cast("int").alias("_days"))), F.lit(True)).withColumn(
-        "_until", F.coalesce(following, "_gone", "_days")).where("_until > _day")
-    return lasting.select("item_id", "quantity", F.explode(F.sequence("_day", F.col("_until") - 1)).alias("number")).join(
-        F.broadcast(closes.select("day", "number")), "number").select("day", "item_id", "quantity")
+    so_far = Window.partitionBy("item_name", "_item", "_day").orderBy("number")
+    levels = daily.withColumn("_sum", F.sum(F.coalesce("_move._shift", F.lit(0))).over(so_far)).withColumn(
+        "_lift", F.max(F.col("_move._at_least") - F.col("_sum")).over(so_far))
+    return levels.join(F.broadcast(closes.select("day", "number")), "number").select(
+        "day", "item_id", (F.col("_sum") + F.greatest("_start", "_lift")).cast("int").alias("quantity"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopfloor import schemas
 from shopfloor.operators import shop_sql
+from shopfloor.operators import stock_history as stock_history_module
 from shopfloor.operators.baskets import _pairs, bought_together
 from shopfloor.operators.stock_history import daily_stock_levels, stock_history
 from shopfloor.operators.stock_manager import stock_manager_apply
@@ -98,6 +99,27 @@ def test_levels_equal_a_replay(spark, seed, n):
     assert sorted(tuple(r) for r in daily_stock_levels(items_df, changes_df, width=8).collect()) == want
 
 
+def test_levels_never_list_every_change_of_every_item(spark, monkeypatch):
+    # Made-up feed: all items share a name, so each of the changes reaches all of them.
+    items = spark.createDataFrame([(i, "tea", i, None) for i in range(1, 101)], schemas.STOCK_ITEMS)
+    feed = [(s, "deplete" if s % 3 else "restock", None, "tea", 7, None, dt.datetime(2024, 2, 1 + s // 50)) for s in range(100)]
+    real, sizes = stock_history_module.running_aggregate, []
+
+    def counted(rows, *args):
+        sizes.append(rows.count())
+        return real(rows, *args)
+
+    monkeypatch.setattr(stock_history_module, "running_aggregate", counted)
+    levels = daily_stock_levels(items, spark.createDataFrame(feed, schemas.STOCK_CHANGES))
+    want, stock = [], {i: i for i in range(1, 101)}
+    for seq, op, *_ in feed:
+        stock = {i: q + 7 if op == "restock" else max(q - 7, 0) for i, q in stock.items()}
+        if seq % 50 == 49:
+            want += [(dt.date(2024, 2, 1 + seq // 50), i, q) for i, q in stock.items()]
+    assert sorted(map(tuple, levels.collect())) == want
+    assert max(sizes) <= 200
+
+
 def test_last_day_equals_the_final_stock(spark, odd):
     levels = shop.daily_stock_levels(spark, odd).cache()
     assert levels.groupBy("day", "item_id").count().where("count > 1").isEmpty()
