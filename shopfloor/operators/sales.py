@@ -6,8 +6,10 @@ row per unit sold, so identical rows are real repeat sales; ``menu``
 Customer ids and product names are compared exactly, case and spaces included.
 
 Scale notes. ``purchases`` is the big table and one customer may hold a large
-share of it. Every query here is an aggregation, so Spark's partial (map-side)
-aggregation collapses a hot customer's rows before the shuffle. Picks such as
+share of it. Most queries are aggregations, so Spark's partial (map-side)
+aggregation collapses a hot customer's rows before the shuffle. Grouping by
+customer and day hardly collapses anything, so there a large table is dealt out
+by both, into as many tasks as its rows need (``ROWS_PER_TASK``). Picks such as
 "earliest date, then lowest product" are ``min`` over a struct, an ordinary
 aggregate, not a window over the customer's rows. Member queries first collapse
 purchases to one row per (customer, date, product) with a count, which bounds a
@@ -35,6 +37,9 @@ BONUS_MULTIPLIER = 2
 WELCOME_DAYS = 7
 PROMO_CUTOFF = "2021-01-31"
 
+# About how many purchases one task groups or joins; larger tables take more tasks.
+ROWS_PER_TASK = 500_000
+
 # How many 64-bit ids there are, and what makes each of them non-negative.
 _ID_SPAN = Decimal(1 << 64)
 _ID_SHIFT = Decimal(1 << 63)
@@ -45,6 +50,23 @@ def _on_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return purchases.join(menu.select("product_id", "product_name", "price"), "product_id")
 
 
+def _tasks(purchases: DataFrame) -> int:
+    """How many tasks the rows of ``purchases`` need, or 0 where the session's usual number will do."""
+    tasks = -(-purchases.count() // ROWS_PER_TASK)
+    return tasks if tasks > purchases.sparkSession.sparkContext.defaultParallelism else 0
+
+
+def _by_customer_day(purchases: DataFrame) -> DataFrame:
+    """Purchases of known customers, those of one customer and day in one task."""
+    known, tasks = purchases.where(F.col("customer_id").isNotNull()), _tasks(purchases)
+    return known.repartition(tasks, "customer_id", "order_date") if tasks else known
+
+
+def customer_days(purchases: DataFrame) -> DataFrame:
+    """Each known customer's distinct order dates, null included."""
+    return _by_customer_day(purchases.select("customer_id", "order_date")).distinct()
+
+
 def join_dates(members: DataFrame) -> DataFrame:
     """One row per member: the earliest non-null join date of their sign-ups."""
     return (
@@ -60,7 +82,7 @@ def daily_purchase_counts(purchases: DataFrame) -> DataFrame:
     Collapsing repeats before any join bounds a hot customer by days x products.
     """
     return (
-        purchases.where(F.col("customer_id").isNotNull())
+        _by_customer_day(purchases)
         .groupBy("customer_id", "order_date", "product_id")
         .agg(F.count(F.lit(1)).alias("units"))
     )
@@ -91,11 +113,7 @@ def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def visit_days(purchases: DataFrame) -> DataFrame:
     """Distinct non-null order dates per customer."""
-    return (
-        purchases.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count_distinct("order_date").alias("visit_days"))
-    )
+    return customer_days(purchases).groupBy("customer_id").agg(F.count("order_date").alias("visit_days"))
 
 
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from brute_force import points
 from oracle import assert_same
+from pyspark.sql import functions as F
 
 from shopfloor import schemas
 from shopfloor.operators import sales, sales_sql
@@ -168,3 +169,23 @@ def test_load_sales_tables_appends_each_run(spark, sf_small):
     assert purchases.schema == schemas.PURCHASES
     source = read_table(spark, sf_small, "purchases")
     assert purchases.exceptAll(source.unionAll(source)).count() == 0
+
+
+def _largest_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.fixture
+def busy_sales(spark, monkeypatch):
+    """4,000 purchases, half of them by one customer, where a task should take about 100."""
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 100)
+    return spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, "busy").otherwise(F.concat(F.lit("c"), (F.col("id") % 97).cast("string"))).alias("customer_id"),
+        F.date_add(F.lit("2021-01-01").cast("date"), (F.col("id") % 1000).cast("int")).alias("order_date"),
+        (F.col("id") % 7).alias("product_id")).localCheckpoint()
+
+
+def test_days_of_a_large_table_spread_over_tasks(busy_sales):
+    days = sales.customer_days(busy_sales)
+    assert _largest_task(days) < 300
+    assert {r.customer_id: r.visit_days for r in sales.visit_days(busy_sales).collect()}["busy"] == 500
