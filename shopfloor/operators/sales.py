@@ -454,11 +454,36 @@ def monthly_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def _with_join_dates(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """Every purchase with the buyer's join date, null where there is none.
+
+    In a large table the purchases of a busy customer are cut into pieces of about
+    ``ROWS_PER_TASK`` rows, and each piece meets a copy of that customer's join date.
+    There are at most as many busy customers as tasks.
+    """
+    dates, tasks = join_dates(members), _tasks(purchases)
+    if not tasks:
+        return purchases.join(dates, "customer_id", "left")
+    busy = F.broadcast(
+        purchases.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_TASK).alias("_pieces"))
+        .where(F.col("customer_id").isNotNull() & (F.col("_pieces") > 1)))
+    # Unknown customers match nobody, so their rows may go anywhere.
+    pieces = F.coalesce("_pieces", F.when(F.col("customer_id").isNull(), tasks), F.lit(1))
+    piece = F.pmod(F.xxhash64("order_date", "product_id"), pieces)
+    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("_pieces", F.lit(1)) - 1))
+    return (
+        purchases.join(busy, "customer_id", "left").withColumn("_piece", piece).drop("_pieces")
+        .repartition(tasks, "customer_id", "_piece")
+        .join(dates.join(busy, "customer_id", "left").withColumn("_piece", copies).drop("_pieces"),
+              ["customer_id", "_piece"], "left")
+        .drop("_piece")
+    )
+
+
 def sales_facts(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every menu purchase with its item, price and whether the buyer was a member that day."""
     return (
-        _on_menu(purchases, menu)
-        .join(join_dates(members), "customer_id", "left")
+        _on_menu(_with_join_dates(purchases, members), menu)
         .select("customer_id", "order_date", "product_id", "product_name", "price",
                 F.coalesce(F.col("order_date") >= F.col("join_date"), F.lit(False)).alias("is_member"))
     )

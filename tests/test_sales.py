@@ -189,3 +189,13 @@ def test_days_of_a_large_table_spread_over_tasks(busy_sales):
     days = sales.customer_days(busy_sales)
     assert _largest_task(days) < 300
     assert {r.customer_id: r.visit_days for r in sales.visit_days(busy_sales).collect()}["busy"] == 500
+
+
+def test_facts_of_a_busy_customer_spread_over_tasks(spark, busy_sales):
+    menu = spark.createDataFrame([(i, f"dish {i}", i) for i in range(6)], schemas.MENU)
+    members = spark.createDataFrame([("busy", dt.date(2022, 1, 1)), ("c5", dt.date(2021, 6, 1))], schemas.MEMBERS)
+    facts = sales.sales_facts(busy_sales, menu, members)
+    assert _largest_task(facts) < 400
+    joined = busy_sales.where("product_id < 6").join(members, "customer_id", "left")
+    expected = joined.selectExpr("customer_id", "order_date", "product_id", "coalesce(order_date >= join_date, false)")
+    assert sorted(map(tuple, facts.drop("product_name", "price").collect())) == sorted(map(tuple, expected.collect()))
