@@ -116,14 +116,23 @@ def visit_days(purchases: DataFrame) -> DataFrame:
     return customer_days(purchases).groupBy("customer_id").agg(F.count("order_date").alias("visit_days"))
 
 
-def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each customer's earliest menu purchase; ties on the date go to the lowest product id.
+def _dated_product(date: Column, product: Column) -> Column:
+    """One number that orders by date, then product id, and is null if either is.
 
-    Date and product are packed into one number, because Spark aggregates
-    numbers by hash but sorts all rows first to find the least struct.
+    Spark aggregates numbers by hash but sorts all rows first to find the least struct.
     """
-    packed = (F.unix_date("order_date").cast("decimal(20,0)") * _ID_SPAN
-              + F.col("product_id").cast("decimal(20,0)") + _ID_SHIFT).cast("decimal(38,0)")
+    return (F.unix_date(date).cast("decimal(20,0)") * _ID_SPAN
+            + product.cast("decimal(20,0)") + _ID_SHIFT).cast("decimal(38,0)")
+
+
+def _picked_product(packed: Column) -> Column:
+    """The product id in a number made by ``_dated_product``."""
+    return (F.pmod(packed, F.lit(_ID_SPAN)) - _ID_SHIFT).cast("bigint")
+
+
+def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Each customer's earliest menu purchase; ties on the date go to the lowest product id."""
+    packed = _dated_product(F.col("order_date"), F.col("product_id"))
     first = (
         _on_menu(
             purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()),
@@ -136,7 +145,7 @@ def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return (
         first.select(
             "customer_id",
-            (product - _ID_SHIFT).cast("bigint").alias("product_id"),
+            _picked_product(F.col("_first")).alias("product_id"),
             F.date_from_unix_date(((F.col("_first") - product) / _ID_SPAN).cast("int")).alias("order_date"))
         .join(menu.select("product_id", "product_name"), "product_id")
         .select("customer_id", "product_name", "order_date")
@@ -300,6 +309,11 @@ def member_conversion(purchases: DataFrame, menu: DataFrame, members: DataFrame)
     )
 
 
+def _on_days(days: DataFrame, dates: DataFrame, tasks: int) -> DataFrame:
+    """Each customer's days with their join date, null where there is none."""
+    return (days.repartition(tasks, "customer_id") if tasks else days).join(dates, "customer_id", "left")
+
+
 def loyalty_report(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                    bonus_products: Sequence[str] = BONUS_PRODUCTS, rate: int = POINTS_RATE,
                    multiplier: int = BONUS_MULTIPLIER, days_after_join: int = WELCOME_DAYS,
@@ -309,53 +323,60 @@ def loyalty_report(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     Customers come from purchases and members; each answer equals its own
     query's value and is null where that query has no row for the customer.
     The big table is read once: purchases collapse to one row per (customer,
-    day, product) with a count, meet the menu and the join date, and one
-    aggregation with conditional aggregates produces every column.
+    day, product) with a count, then to one per (customer, day). Only those meet
+    the join date, so a hot customer is bounded by days.
     """
     price = F.col("price").cast("bigint")
     units = F.col("units")
     date, joined = F.col("order_date"), F.col("join_date")
     on_menu = F.col("_on_menu")
-    before = on_menu & (date < joined)
-    welcome = date.between(joined, F.date_add(joined, days_after_join))
     points = _points(F.col("price"), F.col("product_name"), bonus_products, rate, multiplier) * units
-    promo = _points(F.col("price"), F.col("product_name"), bonus_products, rate, multiplier, welcome) * units
+    welcome_points = price * F.lit(rate * multiplier) * units
     menu_side = menu.select("product_id", "product_name", "price", F.lit(True).alias("_on_menu"))
-    rows = (
+    days = (
         daily_purchase_counts(purchases)
-        .join(join_dates(members), "customer_id", "left")
         .join(menu_side, "product_id", "left")
-        .withColumn("_on_menu", F.coalesce(on_menu, F.lit(False)))
-    )
-    dated = date.isNotNull()
-    per_customer = rows.groupBy("customer_id").agg(
-        F.sum(F.when(on_menu, price * units)).alias("total_amount"),
-        F.count_distinct("order_date").alias("visit_days"),
-        F.min(F.when(on_menu & dated, F.struct("order_date", "product_id", "product_name"))).alias("_first"),
-        F.min(F.when(dated & F.col("product_id").isNotNull() & (date >= joined),
-                     F.struct("order_date", "product_id", "_on_menu", "product_name"))).alias("_member_first"),
-        F.max(F.when(before, F.struct("order_date", (-F.col("product_id")).alias("neg_product"),
-                                      "product_name"))).alias("_last"),
-        F.sum(F.when(before, units)).alias("items_before_joining"),
-        F.sum(F.when(before, price * units)).alias("amount_before_joining"),
-        F.sum(F.when(before, points)).alias("points"),
-        F.sum(F.when(on_menu & joined.isNotNull() & (date <= F.lit(cutoff).cast("date")), promo))
-        .alias("promo_points"),
+        .groupBy("customer_id", "order_date")
+        .agg(
+            F.sum(F.when(on_menu, units)).alias("_items"),
+            F.sum(F.when(on_menu, price * units)).alias("_amount"),
+            F.sum(F.when(on_menu, points)).alias("_points"),
+            F.sum(F.when(on_menu, welcome_points)).alias("_welcome_points"),
+            F.min(F.when(on_menu, F.col("product_id"))).alias("_menu_product"),
+            F.min("product_id").alias("_product"),
+        )
     )
+    before = date < joined
+    welcome = date.between(joined, F.date_add(joined, days_after_join))
+    menu_pick = _dated_product(date, F.col("_menu_product"))
+    per_customer = _on_days(days, join_dates(members), _tasks(purchases)).groupBy("customer_id").agg(
+        F.sum("_amount").alias("total_amount"),
+        F.count("order_date").alias("visit_days"),
+        F.min(menu_pick).alias("_first"),
+        F.min(F.when(date >= joined, _dated_product(date, F.col("_product")))).alias("_member_first"),
+        # Of the latest day, the lowest product.
+        F.max(F.when(before, _dated_product(date, -F.col("_menu_product")))).alias("_last"),
+        F.sum(F.when(before, F.col("_items"))).alias("items_before_joining"),
+        F.sum(F.when(before, F.col("_amount"))).alias("amount_before_joining"),
+        F.sum(F.when(before, F.col("_points"))).alias("points"),
+        F.sum(F.when(joined.isNotNull() & (date <= F.lit(cutoff).cast("date")),
+                     F.when(welcome, F.col("_welcome_points")).otherwise(F.col("_points")))).alias("promo_points"),
+    )
+    for pick, name, sign, choose in (("_first", "first_product", 1, F.min), ("_member_first", "first_member_product", 1, F.min),
+                                     ("_last", "last_product_before_joining", -1, F.max)):
+        names = menu.groupBy(F.col("product_id").alias("_id")).agg(choose(F.struct("product_name"))["product_name"].alias(name))
+        per_customer = per_customer.join(names, _picked_product(F.col(pick)) * sign == F.col("_id"), "left").drop("_id", pick)
     listed = (
         members.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.max(F.col("join_date").isNotNull()).alias("_member"))
     )
-    member_first = F.col("_member_first")
     return per_customer.join(listed, "customer_id", "full").select(
         "customer_id",
         F.coalesce(F.col("_member"), F.lit(False)).alias("is_member"),
         "total_amount",
         "visit_days",
-        F.col("_first.product_name").alias("first_product"),
-        F.when(member_first["_on_menu"], member_first["product_name"]).alias("first_member_product"),
-        F.col("_last.product_name").alias("last_product_before_joining"),
+        "first_product", "first_member_product", "last_product_before_joining",
         "items_before_joining", "amount_before_joining", "points", "promo_points",
     )
 

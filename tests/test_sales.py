@@ -199,3 +199,13 @@ def test_facts_of_a_busy_customer_spread_over_tasks(spark, busy_sales):
     joined = busy_sales.where("product_id < 6").join(members, "customer_id", "left")
     expected = joined.selectExpr("customer_id", "order_date", "product_id", "coalesce(order_date >= join_date, false)")
     assert sorted(map(tuple, facts.drop("product_name", "price").collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_report_on_a_large_table_spreads_and_keeps_its_answers(spark, busy_sales, monkeypatch):
+    menu = spark.createDataFrame([(i, f"dish {i}", i) for i in range(6)], schemas.MENU)
+    members = spark.createDataFrame([("busy", dt.date(2021, 1, 5)), ("c5", dt.date(2021, 6, 1))], schemas.MEMBERS)
+    assert _largest_task(sales.daily_purchase_counts(busy_sales)) < 300
+    report = as_dict(sales.loyalty_report(busy_sales, menu, members))
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 1_000_000)
+    assert report == as_dict(sales.loyalty_report(busy_sales, menu, members))
+    assert report["busy"][:2] == (True, sum(i % 7 for i in range(0, 4000, 2) if i % 7 < 6))
